@@ -194,3 +194,88 @@ def file_audit(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         (F.col("declared_lines").isNotNull() & (F.col("declared_lines") != F.coalesce(F.col("n_lines"), zero)))
         .alias("count_mismatch"),
     )
+
+
+# Reference SQL (DuckDB) over seg_lines / export_files.
+_WS = "' ' || chr(9) || chr(13) || chr(10) || chr(12) || chr(11)"
+_NUM = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+READ_RAW_EXPORT_SQL = """
+WITH f AS (SELECT file_id, line_no, string_split(line, chr(9)) AS f FROM seg_lines)
+SELECT file_id, line_no, len(f)::INTEGER AS n_fields, """ + ", ".join(
+    f"f[{i + 1}] AS c{i:02d}" for i in range(25)) + """,
+       CASE WHEN len(f) > 25 THEN array_to_string(f[26:], chr(9)) END AS extra
+FROM f"""
+
+TAG_BY_FOLDER_SQL = """
+SELECT l.file_id, l.line_no, string_split(m.path, '/')[-2] AS folder
+FROM seg_lines l JOIN export_files m ON m.file_id = l.file_id"""
+
+TRIM_EXPORT_SQL = f"""
+WITH f AS (SELECT file_id, line_no, string_split(line, chr(9)) AS f FROM seg_lines)
+SELECT file_id, line_no,
+       array_to_string(f[1:3] || f[5:9] || f[11:13] || f[19:22] || f[26:] || [f[25]], chr(9)) AS prepared
+FROM f
+WHERE len(f) >= 25 AND regexp_full_match(trim(f[1], {_WS}), {_NUM})
+  AND TRY_CAST(trim(f[1], {_WS}) AS DOUBLE) <> 0"""
+
+# Per line: split fields, trimmed fields and the validity class.
+CLASSIFIED_CTE = f"""
+WITH f AS (
+  SELECT file_id, line_no, line, string_split(line, chr(9)) AS raw,
+         list_transform(string_split(line, chr(9)), lambda x: trim(x, {_WS})) AS t
+  FROM seg_lines
+), c AS (
+  SELECT *,
+    CASE
+      WHEN trim(line, {_WS}) = '' THEN 'empty'
+      WHEN len(raw) < 25 THEN 'short'
+      WHEN NOT list_bool_and(list_transform([1, 2, 3, 5, 6, 7, 8, 9, 11, 12, 13, 19, 20, 21, 22, 25],
+                                            lambda i: regexp_full_match(t[i], {_NUM}))) THEN 'bad_number'
+      WHEN NOT list_bool_and(list_transform([1, 19, 20, 21, 22],
+                                            lambda i: TRY_CAST(t[i] AS DECIMAL(38, 18)) IS NOT NULL
+                                                 AND TRY_CAST(t[i] AS DECIMAL(38, 18)) = floor(TRY_CAST(t[i] AS DECIMAL(38, 18)))
+                                                 AND TRY_CAST(t[i] AS DOUBLE) = floor(TRY_CAST(t[i] AS DOUBLE)))) THEN 'fractional_id'
+    END AS reason
+  FROM f
+), v AS (
+  SELECT *, reason IS NULL AND TRY_CAST(t[1] AS DECIMAL(38, 18)) = 0 AS zero_id FROM c
+)
+"""
+
+_Z = "CASE WHEN x = 0 THEN 0.0::FLOAT ELSE x END"
+
+
+def _typed(i: int, whole: bool) -> str:
+    if whole:
+        return f"CAST(CAST(t[{i + 1}] AS DECIMAL(38, 18)) AS BIGINT)"
+    return _Z.replace("x", f"CAST(t[{i + 1}] AS FLOAT)")
+
+
+_TYPED = ", ".join(
+    f"{_typed(pos, name in ('id', 'd1', 'd2', 'd3', 'd4'))} AS {name}"
+    for name, pos in [("id", 0), ("a1", 1), ("ord", 2), ("a3", 4), ("a4", 5), ("sx", 6), ("sy", 7), ("sz", 8),
+                      ("ex", 10), ("ey", 11), ("ez", 12), ("d1", 18), ("d2", 19), ("d3", 20), ("d4", 21),
+                      ("tail", 24)])
+
+INGEST_EXPORT_SQL = CLASSIFIED_CTE + f"""
+SELECT file_id, line_no, {_TYPED} FROM v WHERE reason IS NULL AND NOT zero_id"""
+
+QUARANTINED_LINES_SQL = CLASSIFIED_CTE + """
+SELECT file_id, line_no, line, reason FROM v WHERE reason IS NOT NULL"""
+
+FILE_AUDIT_SQL = CLASSIFIED_CTE + """, o AS (
+  SELECT file_id, COALESCE(reason, CASE WHEN zero_id THEN 'zero_id' ELSE 'segment' END) AS o FROM v
+), per AS (
+  SELECT file_id, COUNT(*) AS n_lines, SUM((o = 'empty')::INT) AS n_empty, SUM((o = 'short')::INT) AS n_short,
+         SUM((o = 'bad_number')::INT) AS n_bad_number, SUM((o = 'fractional_id')::INT) AS n_fractional_id,
+         SUM((o = 'zero_id')::INT) AS n_zero_id, SUM((o = 'segment')::INT) AS n_segments
+  FROM o GROUP BY file_id
+)
+SELECT COALESCE(m.file_id, per.file_id) AS file_id, m.path, m.declared_lines,
+       COALESCE(n_lines, 0)::BIGINT AS n_lines, COALESCE(n_empty, 0)::BIGINT AS n_empty,
+       COALESCE(n_short, 0)::BIGINT AS n_short, COALESCE(n_bad_number, 0)::BIGINT AS n_bad_number,
+       COALESCE(n_fractional_id, 0)::BIGINT AS n_fractional_id, COALESCE(n_zero_id, 0)::BIGINT AS n_zero_id,
+       COALESCE(n_segments, 0)::BIGINT AS n_segments,
+       (m.declared_lines IS NOT NULL AND m.declared_lines <> COALESCE(n_lines, 0)) AS count_mismatch
+FROM export_files m FULL JOIN per ON per.file_id = m.file_id"""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ramify.functions.points import complete, point_key
 from ramify.functions.text import float32_text
+from ramify.operators.segments import SEGMENT_SET_SQL
 from ramify.session import shuffle_partitions
 
 _NUMERIC = ("byte", "short", "integer", "long", "float", "double", "decimal")
@@ -184,3 +185,47 @@ def node_dictionary(segments: DataFrame, buckets: int | None = None) -> DataFram
     bounds = key_bounds(keyed, "_key", buckets)
     ranked = gap_free_rank(keyed, "_key", bounds, name="_r")
     return ranked.select("ex", "ey", "ez", F.concat(F.lit("@"), F.col("_r").cast("string")).alias("label"))
+
+
+# Reference SQL (DuckDB) over the segment set `s`.
+NUMBERED_CTE = """, numbered AS (
+  SELECT *, (row_number() OVER (ORDER BY id) + 1)::BIGINT AS end_node FROM s
+), best AS (
+  SELECT CASE WHEN ex = 0 THEN 0.0::FLOAT ELSE ex END AS x, CASE WHEN ey = 0 THEN 0.0::FLOAT ELSE ey END AS y,
+         CASE WHEN ez = 0 THEN 0.0::FLOAT ELSE ez END AS z, MAX(end_node) AS node
+  FROM numbered WHERE ex IS NOT NULL AND ey IS NOT NULL AND ez IS NOT NULL GROUP BY 1, 2, 3
+), network AS (
+  SELECT numbered.id, a1, ord, a3, a4, sx, sy, sz, ex, ey, ez, d1, d2, d3, d4, tail,
+         COALESCE(best.node, 1)::BIGINT AS start_node, end_node
+  FROM numbered LEFT JOIN best
+    ON best.x = (CASE WHEN sx = 0 THEN 0.0::FLOAT ELSE sx END) AND best.y = (CASE WHEN sy = 0 THEN 0.0::FLOAT ELSE sy END)
+   AND best.z = (CASE WHEN sz = 0 THEN 0.0::FLOAT ELSE sz END)
+)
+"""
+
+NUMBER_END_NODES_SQL = SEGMENT_SET_SQL + NUMBERED_CTE + "SELECT ex, ey, ez, end_node AS node FROM numbered"
+
+APPEND_END_NODE_SQL = SEGMENT_SET_SQL + NUMBERED_CTE + "SELECT * FROM numbered ORDER BY id"
+
+ATTACH_START_NODE_SQL = SEGMENT_SET_SQL + NUMBERED_CTE + """
+SELECT id, a1, ord, a3, a4, sx, sy, sz, ex, ey, ez, d1, d2, d3, d4, tail, start_node FROM network"""
+
+NUMBER_NETWORK_SQL = SEGMENT_SET_SQL + NUMBERED_CTE + "SELECT * FROM network ORDER BY id"
+
+NODE_DEGREES_SQL = SEGMENT_SET_SQL + NUMBERED_CTE + """, o AS (
+  SELECT start_node AS node, COUNT(*)::BIGINT AS n_out FROM network GROUP BY 1
+), i AS (SELECT end_node AS node, COUNT(*)::BIGINT AS n_in FROM network GROUP BY 1)
+SELECT COALESCE(o.node, i.node) AS node, COALESCE(n_out, 0)::BIGINT AS n_out, COALESCE(n_in, 0)::BIGINT AS n_in
+FROM o FULL JOIN i ON o.node = i.node"""
+
+# Labels compare the points' text keys by character code. Coordinates here lie
+# on a quarter-unit grid in plain-notation range, where DuckDB's float text is
+# the same shortest spelling the job uses.
+NODE_DICTIONARY_SQL = SEGMENT_SET_SQL + """, p AS (
+  SELECT DISTINCT CASE WHEN ex = 0 THEN 0.0::FLOAT ELSE ex END AS ex, CASE WHEN ey = 0 THEN 0.0::FLOAT ELSE ey END AS ey,
+         CASE WHEN ez = 0 THEN 0.0::FLOAT ELSE ez END AS ez
+  FROM s WHERE ex IS NOT NULL AND ey IS NOT NULL AND ez IS NOT NULL
+)
+SELECT ex, ey, ez, '@' || row_number() OVER (ORDER BY
+  (CAST(ex AS VARCHAR) || chr(9) || CAST(ey AS VARCHAR) || chr(9) || CAST(ez AS VARCHAR)) COLLATE C) AS label
+FROM p"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ramify.functions.points import complete, point_key
-from ramify.functions.text import positive_zero
+from ramify.operators.segments import SEGMENT_SET_SQL
 
 _KEY = ["px", "py", "pz"]
 
@@ -146,7 +146,51 @@ def geometry_links(segments: DataFrame) -> DataFrame:
     return from_starts.unionByName(from_ends).where(F.col("src") != F.col("dst"))
 
 
-__all__ = [
-    "start_points", "end_points", "all_points", "find_parents", "parent_table", "largest_parent",
-    "distinct_end_points", "shared_end_points", "zero_length_segments", "geometry_links", "positive_zero",
-]
+# Reference SQL (DuckDB) for the queries above, over the segment set `s`.
+# Coordinates are compared after mapping -0.0 to 0.0, and points with a null
+# coordinate are left out of every match.
+_NORMALISED_ENDS = """, e AS (
+  SELECT id, CASE WHEN ex = 0 THEN 0.0::FLOAT ELSE ex END AS x, CASE WHEN ey = 0 THEN 0.0::FLOAT ELSE ey END AS y,
+         CASE WHEN ez = 0 THEN 0.0::FLOAT ELSE ez END AS z
+  FROM s WHERE ex IS NOT NULL AND ey IS NOT NULL AND ez IS NOT NULL
+), st AS (
+  SELECT id, CASE WHEN sx = 0 THEN 0.0::FLOAT ELSE sx END AS x, CASE WHEN sy = 0 THEN 0.0::FLOAT ELSE sy END AS y,
+         CASE WHEN sz = 0 THEN 0.0::FLOAT ELSE sz END AS z
+  FROM s
+)
+"""
+
+START_POINTS_SQL = SEGMENT_SET_SQL + "SELECT 'from' AS tag, id, sx AS x, sy AS y, sz AS z FROM s"
+END_POINTS_SQL = SEGMENT_SET_SQL + "SELECT 'To' AS tag, id, ex AS x, ey AS y, ez AS z FROM s"
+ALL_POINTS_SQL = SEGMENT_SET_SQL + """
+SELECT 'from' AS tag, id, sx AS x, sy AS y, sz AS z FROM s
+UNION ALL SELECT 'To' AS tag, id, ex AS x, ey AS y, ez AS z FROM s"""
+
+PARENT_TABLE_SQL = SEGMENT_SET_SQL + _NORMALISED_ENDS + """
+SELECT st.id, COALESCE(list_sort(list_distinct(list(e.id) FILTER (WHERE e.id IS NOT NULL))), []::BIGINT[]) AS parents
+FROM st LEFT JOIN e ON e.x = st.x AND e.y = st.y AND e.z = st.z
+GROUP BY st.id ORDER BY st.id"""
+
+FIND_PARENTS_SQL = """
+WITH p AS (SELECT DISTINCT tag, id, x, y, z FROM seg_points),
+n AS (
+  SELECT lower(tag) = 'from' AS is_start, id, CASE WHEN x = 0 THEN 0.0::FLOAT ELSE x END AS x,
+         CASE WHEN y = 0 THEN 0.0::FLOAT ELSE y END AS y, CASE WHEN z = 0 THEN 0.0::FLOAT ELSE z END AS z
+  FROM p
+), starts AS (SELECT DISTINCT id, x, y, z FROM n WHERE is_start),
+ends AS (SELECT id, x, y, z FROM n WHERE NOT is_start AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL)
+SELECT starts.id, starts.x, starts.y, starts.z,
+       COALESCE(list_sort(list_distinct(list(ends.id) FILTER (WHERE ends.id IS NOT NULL))), []::BIGINT[]) AS parents
+FROM starts LEFT JOIN ends ON ends.x = starts.x AND ends.y = starts.y AND ends.z = starts.z
+GROUP BY starts.id, starts.x, starts.y, starts.z"""
+
+DISTINCT_END_POINTS_SQL = SEGMENT_SET_SQL + _NORMALISED_ENDS + "SELECT DISTINCT x AS ex, y AS ey, z AS ez FROM e"
+
+SHARED_END_POINTS_SQL = SEGMENT_SET_SQL + _NORMALISED_ENDS + """
+SELECT x AS ex, y AS ey, z AS ez, COUNT(*)::BIGINT AS n_segments, list_sort(list(id)) AS ids
+FROM e GROUP BY x, y, z HAVING COUNT(*) >= 2"""
+
+ZERO_LENGTH_SEGMENTS_SQL = SEGMENT_SET_SQL + """
+SELECT id, a1 FROM s
+WHERE sx IS NOT NULL AND sy IS NOT NULL AND sz IS NOT NULL AND ex IS NOT NULL AND ey IS NOT NULL AND ez IS NOT NULL
+  AND sx = ex AND sy = ey AND sz = ez"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ramify.functions.points import complete, point_key
 from ramify.functions.slots import count_nonzero, profile_label
 from ramify.operators.references import dangling_references, daughter_links
+from ramify.operators.segments import SEGMENT_SET_SQL
 
 _KEY = ["px", "py", "pz"]
 
@@ -170,3 +171,72 @@ def approx_points_per_network(segments: DataFrame, rsd: float = 0.01) -> DataFra
     """
     h = F.when(complete("ex", "ey", "ez"), F.xxhash64(*point_key(["ex", "ey", "ez"], _KEY)))
     return segments.groupBy("a1").agg(F.approx_count_distinct(h, rsd).cast("double").alias("n_points"))
+
+
+# Reference SQL (DuckDB) over the segment set `s`.
+_K4 = ("((COALESCE(d1, 0) <> 0)::INT + (COALESCE(d2, 0) <> 0)::INT + (COALESCE(d3, 0) <> 0)::INT"
+       " + (COALESCE(d4, 0) <> 0)::INT)")
+_K3 = "((COALESCE(d1, 0) <> 0)::INT + (COALESCE(d2, 0) <> 0)::INT + (COALESCE(d3, 0) <> 0)::INT)"
+
+ORDER_HISTOGRAM_SQL = SEGMENT_SET_SQL + "SELECT ord, COUNT(*)::BIGINT AS n FROM s GROUP BY ord ORDER BY ord"
+
+DAUGHTER_HISTOGRAM_SQL = SEGMENT_SET_SQL + f"""
+SELECT 'daughter num:' || {_K3} AS label, COUNT(*)::BIGINT AS n FROM s GROUP BY 1"""
+
+FILTER_BY_DAUGHTER_COUNT_SQL = SEGMENT_SET_SQL + f"SELECT * FROM s WHERE {_K4} = 0"
+
+ORDER_BY_DAUGHTER_COUNT_SQL = SEGMENT_SET_SQL + f"""
+SELECT ord, {_K4}::INTEGER AS k, COUNT(*)::BIGINT AS n FROM s GROUP BY 1, 2"""
+
+LARGEST_NETWORKS_SQL = SEGMENT_SET_SQL + """, c AS (SELECT a1, COUNT(*)::BIGINT AS n FROM s GROUP BY a1)
+SELECT (row_number() OVER (ORDER BY n DESC, a1 ASC NULLS LAST))::INTEGER AS rank, a1, n
+FROM c ORDER BY n DESC, a1 ASC NULLS LAST LIMIT 10"""
+
+_POINTS = """, e AS (
+  SELECT id, a1, CASE WHEN ex = 0 THEN 0.0::FLOAT ELSE ex END AS x, CASE WHEN ey = 0 THEN 0.0::FLOAT ELSE ey END AS y,
+         CASE WHEN ez = 0 THEN 0.0::FLOAT ELSE ez END AS z
+  FROM s WHERE ex IS NOT NULL AND ey IS NOT NULL AND ez IS NOT NULL
+), st AS (
+  SELECT id, a1, CASE WHEN sx = 0 THEN 0.0::FLOAT ELSE sx END AS x, CASE WHEN sy = 0 THEN 0.0::FLOAT ELSE sy END AS y,
+         CASE WHEN sz = 0 THEN 0.0::FLOAT ELSE sz END AS z
+  FROM s
+), pc AS (
+  SELECT st.id, st.a1, COUNT(e.id) AS k, list_sort(list(e.id) FILTER (WHERE e.id IS NOT NULL)) AS parents
+  FROM st LEFT JOIN e ON e.x = st.x AND e.y = st.y AND e.z = st.z GROUP BY st.id, st.a1
+)
+"""
+
+PARENT_COUNT_HISTOGRAM_SQL = SEGMENT_SET_SQL + _POINTS + """
+SELECT 'daughter num:' || k AS label, COUNT(*)::BIGINT AS n FROM pc GROUP BY k"""
+
+ROOTS_BY_GEOMETRY_SQL = SEGMENT_SET_SQL + _POINTS + "SELECT id, a1 FROM pc WHERE k = 0"
+
+MULTI_PARENT_SEGMENTS_SQL = SEGMENT_SET_SQL + _POINTS + """
+SELECT id, k::INTEGER AS n_parents, parents FROM pc WHERE k >= 2"""
+
+TOPOLOGY_MISMATCH_SQL = SEGMENT_SET_SQL + _POINTS + """, r AS (
+  SELECT DISTINCT s.id AS parent, d AS child FROM s, unnest([d1, d2, d3, d4]) AS t(d)
+  WHERE d IS NOT NULL AND d <> 0 AND d <> s.id AND d IN (SELECT id FROM s)
+), g AS (
+  SELECT DISTINCT e.id AS parent, st.id AS child FROM st JOIN e ON e.x = st.x AND e.y = st.y AND e.z = st.z
+  WHERE e.id <> st.id
+)
+SELECT parent, child, 'reference' AS source FROM (SELECT * FROM r EXCEPT SELECT * FROM g)
+UNION ALL SELECT parent, child, 'geometry' AS source FROM (SELECT * FROM g EXCEPT SELECT * FROM r)"""
+
+NETWORK_SUMMARY_SQL = SEGMENT_SET_SQL + _POINTS + f""", dang AS (
+  SELECT s.id, COUNT(*) AS nd FROM s, unnest([d1, d2, d3, d4]) AS t(d)
+  WHERE d IS NOT NULL AND d <> 0 AND d NOT IN (SELECT id FROM s) GROUP BY s.id
+), base AS (
+  SELECT s.a1, s.id, {_K4} AS k, pc.k AS np, COALESCE(dang.nd, 0) AS nd
+  FROM s JOIN pc ON pc.id = s.id LEFT JOIN dang ON dang.id = s.id
+), counts AS (
+  SELECT a1, COUNT(*)::BIGINT AS n_segments, SUM((k = 0)::INT)::BIGINT AS n_leaves,
+         SUM((k >= 2)::INT)::BIGINT AS n_branch, SUM((np = 0)::INT)::BIGINT AS n_roots,
+         SUM(nd)::BIGINT AS n_dangling
+  FROM base GROUP BY a1
+), pts AS (
+  SELECT a1, COUNT(*)::BIGINT AS n_end_points FROM (SELECT DISTINCT a1, x, y, z FROM e) GROUP BY a1
+)
+SELECT counts.*, COALESCE(pts.n_end_points, 0)::BIGINT AS n_end_points
+FROM counts LEFT JOIN pts ON pts.a1 IS NOT DISTINCT FROM counts.a1"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ramify.functions.slots import count_nonzero, padded, slot, slot_array
+from ramify.operators.segments import SEGMENT_SET_SQL
 from ramify.schemas import SEGMENT_COLUMNS, SLOT_COLUMNS
 
 
@@ -152,3 +153,61 @@ def daughter_links(segments: DataFrame, include_self: bool = False) -> DataFrame
 def daughter_count(slots: int = 4):
     """Number of nonzero values in the first ``slots`` slots (nulls as 0)."""
     return count_nonzero(slots)
+
+
+# Reference SQL (DuckDB) over the segment set `s`; null slots read as 0.
+_SLOTS = """, sl AS (
+  SELECT id, COALESCE(d1, 0) AS d1, COALESCE(d2, 0) AS d2, COALESCE(d3, 0) AS d3, COALESCE(d4, 0) AS d4 FROM s
+), refs AS (
+  SELECT id, k AS slot, [d1, d2, d3, d4][k] AS daughter FROM sl, range(1, 5) AS t(k)
+  WHERE [d1, d2, d3, d4][k] <> 0
+)
+"""
+
+DAUGHTER_SLOTS_SQL = SEGMENT_SET_SQL + _SLOTS + "SELECT id, d1, d2, d3 FROM sl"
+
+EXPLODE_DAUGHTERS_SQL = SEGMENT_SET_SQL + _SLOTS + "SELECT id, daughter FROM refs WHERE slot <= 3"
+
+VALID_EDGES_SQL = SEGMENT_SET_SQL + _SLOTS + """
+SELECT id, daughter FROM refs WHERE slot <= 3 AND daughter IN (SELECT id FROM s)
+UNION ALL SELECT id, 0::BIGINT AS daughter FROM s"""
+
+PACK_DAUGHTERS_SQL = SEGMENT_SET_SQL + _SLOTS + """, edges AS (
+  SELECT id, daughter FROM refs WHERE daughter IN (SELECT id FROM s)
+  UNION ALL SELECT id, 0::BIGINT FROM s
+), g AS (
+  SELECT id, COUNT(*) AS n, list_sort(list(daughter) FILTER (WHERE daughter <> 0)) AS kids FROM edges GROUP BY id
+)
+SELECT id, COALESCE(kids[1], 0)::BIGINT AS d1, COALESCE(kids[2], 0)::BIGINT AS d2,
+       COALESCE(kids[3], 0)::BIGINT AS d3, COALESCE(kids[4], 0)::BIGINT AS d4
+FROM g WHERE n <= 4"""
+
+DANGLING_REFERENCES_SQL = SEGMENT_SET_SQL + _SLOTS + """
+SELECT id, slot::INTEGER AS slot, daughter FROM refs WHERE daughter NOT IN (SELECT id FROM s)"""
+
+REFERENCE_ANOMALIES_SQL = SEGMENT_SET_SQL + _SLOTS + """, dn AS (
+  SELECT id, COUNT(*) AS nd FROM refs WHERE daughter NOT IN (SELECT id FROM s) GROUP BY id
+), f AS (
+  SELECT sl.id,
+         (d1 = sl.id OR d2 = sl.id OR d3 = sl.id OR d4 = sl.id) AS self_ref,
+         ((d1 <> 0 AND (d1 = d2 OR d1 = d3 OR d1 = d4)) OR (d2 <> 0 AND (d2 = d3 OR d2 = d4))
+           OR (d3 <> 0 AND d3 = d4)) AS repeated,
+         ((d1 = 0 AND (d2 <> 0 OR d3 <> 0 OR d4 <> 0)) OR (d2 = 0 AND (d3 <> 0 OR d4 <> 0))
+           OR (d3 = 0 AND d4 <> 0)) AS gap,
+         COALESCE(dn.nd, 0)::INTEGER AS n_dangling
+  FROM sl LEFT JOIN dn ON dn.id = sl.id
+)
+SELECT * FROM f WHERE self_ref OR repeated OR gap OR n_dangling > 0"""
+
+# Cleaned daughters with the default three slots, as a CTE `cleaned` of the 16 columns.
+CLEANED_CTE = _SLOTS + """, kids AS (
+  SELECT id, list_sort(list(daughter)) AS k FROM refs WHERE slot <= 3 AND daughter IN (SELECT id FROM s) GROUP BY id
+), cleaned AS (
+  SELECT s.id, a1, ord, a3, a4, sx, sy, sz, ex, ey, ez,
+         COALESCE(k[1], 0)::BIGINT AS d1, COALESCE(k[2], 0)::BIGINT AS d2, COALESCE(k[3], 0)::BIGINT AS d3,
+         COALESCE(k[4], 0)::BIGINT AS d4, tail
+  FROM s LEFT JOIN kids ON kids.id = s.id
+)
+"""
+
+CLEAN_NETWORK_SQL = SEGMENT_SET_SQL + CLEANED_CTE + "SELECT * FROM cleaned ORDER BY id"

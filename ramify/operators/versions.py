@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ramify.operators.ingest import INGEST_EXPORT_SQL
 from ramify.schemas import SEGMENT_COLUMNS, VALUE_COLUMNS
 
 ARRIVAL = ["received_at", "file_id", "line_no"]
@@ -105,3 +106,48 @@ def duplicate_deliveries(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 def as_segments(latest: DataFrame) -> DataFrame:
     """The 16 segment columns of a latest-version table."""
     return latest.select(*SEGMENT_COLUMNS)
+
+
+# Reference SQL (DuckDB): ingested rows of listed files, latest per id by arrival.
+
+_ARRIVED = "WITH ing AS (" + INGEST_EXPORT_SQL + """
+), arrived AS (
+  SELECT ing.*, m.received_at FROM ing JOIN export_files m ON m.file_id = ing.file_id
+)
+"""
+
+LATEST_CTE = _ARRIVED + """, latest AS (
+  SELECT id, arg_max(struct_pack(file_id, line_no, a1, ord, a3, a4, sx, sy, sz, ex, ey, ez, d1, d2, d3, d4, tail),
+                     struct_pack(received_at, file_id, line_no)) AS v
+  FROM arrived GROUP BY id
+), merged AS (
+  SELECT id, v.file_id AS file_id, v.line_no AS line_no, v.a1 AS a1, v.ord AS ord, v.a3 AS a3, v.a4 AS a4,
+         v.sx AS sx, v.sy AS sy, v.sz AS sz, v.ex AS ex, v.ey AS ey, v.ez AS ez, v.d1 AS d1, v.d2 AS d2,
+         v.d3 AS d3, v.d4 AS d4, v.tail AS tail
+  FROM latest
+)
+"""
+
+MERGE_EXPORT_UPDATES_SQL = LATEST_CTE + "SELECT * FROM merged"
+
+SEGMENT_VERSION_HISTORY_SQL = _ARRIVED + """
+SELECT id, COUNT(*)::BIGINT AS n_lines,
+       COUNT(DISTINCT (a1, ord, a3, a4, sx, sy, sz, ex, ey, ez, d1, d2, d3, d4, tail))::BIGINT AS n_versions,
+       MIN(received_at) AS first_received, MAX(received_at) AS last_received
+FROM arrived GROUP BY id
+HAVING COUNT(DISTINCT (a1, ord, a3, a4, sx, sy, sz, ex, ey, ez, d1, d2, d3, d4, tail)) >= 2"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH p AS (
+  SELECT path, COUNT(*) AS n, arg_min(file_id, (received_at, file_id)) AS first_file_id,
+         arg_max(file_id, (received_at, file_id)) AS last_file_id
+  FROM export_files GROUP BY path HAVING COUNT(*) >= 2
+), seqs AS (
+  SELECT m.path, m.file_id,
+         COALESCE((SELECT list(DISTINCT (l.line_no, l.line) ORDER BY (l.line_no, l.line))
+                   FROM seg_lines l WHERE l.file_id = m.file_id), []) AS seq
+  FROM export_files m WHERE m.path IN (SELECT path FROM p)
+)
+SELECT p.path, p.n::BIGINT AS n_deliveries, first_file_id, last_file_id,
+       (SELECT COUNT(DISTINCT seq) = 1 FROM seqs WHERE seqs.path = p.path) AS identical
+FROM p"""
