@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ramify.operators.points import geometry_links, largest_parent
 from ramify.operators.references import daughter_links
+from ramify.operators.segments import SEGMENT_SET_SQL
 from ramify.session import checkpoint_dir
 
 
@@ -300,3 +301,79 @@ def path_length_to_root(segments: DataFrame) -> DataFrame:
             F.when(open_, F.col("_tanc")).alias("anc"),
             F.when(open_, F.col("acc") + F.col("_tacc")).otherwise(F.col("acc")).alias("acc")))
     return state.select("id", F.when(F.col("anc").isNull(), F.col("acc")).alias("path_length"))
+
+
+# Reference SQL (DuckDB), by recursion over the segment set `s`. Links are the
+# distinct (src, dst) pairs of nonzero slot values that are segment ids.
+_RECURSIVE_SET = SEGMENT_SET_SQL.replace("WITH", "WITH RECURSIVE", 1)
+_LINKS = """, links_all AS (
+  SELECT DISTINCT s.id AS src, d AS dst FROM s, unnest([d1, d2, d3, d4]) AS t(d)
+  WHERE d IS NOT NULL AND d <> 0 AND d IN (SELECT id FROM s)
+), links AS (SELECT src, dst FROM links_all WHERE src <> dst)
+"""
+
+DEPTH_FROM_ROOT_SQL = _RECURSIVE_SET + _LINKS + """, walk(id, depth) AS (
+  SELECT id, 0 FROM s WHERE id NOT IN (SELECT dst FROM links)
+  UNION
+  SELECT l.dst, w.depth + 1 FROM walk w JOIN links l ON l.src = w.id WHERE w.depth < (SELECT COUNT(*) FROM s)
+)
+SELECT s.id, (SELECT MIN(depth) FROM walk WHERE walk.id = s.id)::INTEGER AS depth FROM s"""
+
+SUBTREE_SIZE_SQL = _RECURSIVE_SET + _LINKS + """, reach(v, u) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.v, l.dst FROM reach r JOIN links l ON l.src = r.u
+)
+SELECT s.id, (SELECT COUNT(DISTINCT u) FROM reach WHERE reach.v = s.id AND reach.u <> s.id)::BIGINT AS n_descendants
+FROM s"""
+
+REFERENCE_CYCLES_SQL = _RECURSIVE_SET + _LINKS + """, reach(v, u) AS (
+  SELECT src, dst FROM links_all
+  UNION
+  SELECT r.v, l.dst FROM reach r JOIN links_all l ON l.src = r.u
+)
+SELECT a.v AS id, MIN(a.u) AS cycle_min
+FROM reach a JOIN reach b ON a.u = b.v AND b.u = a.v
+WHERE a.v IN (SELECT v FROM reach WHERE v = u)
+GROUP BY a.v"""
+
+_COMPONENTS = """, both_ways AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+reach(v, u) AS (
+  SELECT src, dst FROM both_ways
+  UNION
+  SELECT r.v, b.dst FROM reach r JOIN both_ways b ON b.src = r.u
+)
+SELECT s.id, LEAST(s.id, COALESCE((SELECT MIN(u) FROM reach WHERE reach.v = s.id), s.id)) AS component FROM s"""
+
+REFERENCE_COMPONENTS_SQL = _RECURSIVE_SET + _LINKS + ", edges AS (SELECT src, dst FROM links)" + _COMPONENTS
+
+_GEOMETRY = """, e AS (
+  SELECT id, CASE WHEN ex = 0 THEN 0.0::FLOAT ELSE ex END AS x, CASE WHEN ey = 0 THEN 0.0::FLOAT ELSE ey END AS y,
+         CASE WHEN ez = 0 THEN 0.0::FLOAT ELSE ez END AS z
+  FROM s WHERE ex IS NOT NULL AND ey IS NOT NULL AND ez IS NOT NULL
+), st AS (
+  SELECT id, CASE WHEN sx = 0 THEN 0.0::FLOAT ELSE sx END AS x, CASE WHEN sy = 0 THEN 0.0::FLOAT ELSE sy END AS y,
+         CASE WHEN sz = 0 THEN 0.0::FLOAT ELSE sz END AS z
+  FROM s WHERE sx IS NOT NULL AND sy IS NOT NULL AND sz IS NOT NULL
+), pairs AS (
+  SELECT e.id AS parent, st.id AS child FROM st JOIN e ON e.x = st.x AND e.y = st.y AND e.z = st.z
+)
+"""
+
+GEOMETRY_COMPONENTS_SQL = _RECURSIVE_SET + _GEOMETRY + """, edges AS (
+  SELECT DISTINCT parent AS src, child AS dst FROM pairs WHERE parent <> child
+)""" + _COMPONENTS
+
+PATH_LENGTH_TO_ROOT_SQL = _RECURSIVE_SET + _GEOMETRY + """, chosen AS (
+  SELECT child AS id, MAX(parent) AS parent FROM pairs WHERE parent <> child GROUP BY child
+), seg AS (
+  SELECT s.id, chosen.parent,
+         sqrt((ex::DOUBLE - sx) ^ 2 + (ey::DOUBLE - sy) ^ 2 + (ez::DOUBLE - sz) ^ 2) AS len
+  FROM s LEFT JOIN chosen ON chosen.id = s.id
+), walk(id, cur, total, steps) AS (
+  SELECT id, parent, len, 0 FROM seg
+  UNION ALL
+  SELECT w.id, g.parent, w.total + g.len, w.steps + 1
+  FROM walk w JOIN seg g ON g.id = w.cur WHERE w.steps <= (SELECT COUNT(*) FROM s)
+)
+SELECT s.id, (SELECT MAX(total) FROM walk WHERE walk.id = s.id AND walk.cur IS NULL) AS path_length FROM s"""

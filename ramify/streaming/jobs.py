@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ramify.operators.ingest import classify, typed_segments
+from ramify.operators.versions import LATEST_CTE
 from ramify.schemas import LINE_SCHEMA, MANIFEST_SCHEMA
 from ramify.session import checkpoint_dir
 from ramify.sources.text_io import latest_snapshot_path, new_snapshot_path
@@ -135,3 +136,14 @@ def arrival_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     start_arrival_counts(spark, _table_file(tables_dir, "export_files"), out, os.path.join(ws, "checkpoints"),
                          available_now=True).awaitTermination()
     return spark.read.parquet(latest_snapshot_path(spark, out))
+
+
+# Reference SQL (DuckDB) for the final results of the streaming jobs.
+ORDER_HISTOGRAM_STREAM_SQL = LATEST_CTE + "SELECT ord, COUNT(*)::BIGINT AS n FROM merged GROUP BY ord"
+
+ARRIVAL_COUNTS_STREAM_SQL = """
+SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER)) AS day,
+       COUNT(*)::BIGINT AS n_files, COALESCE(SUM(declared_lines), 0)::BIGINT AS declared,
+       SUM((exported_at IS NOT NULL AND epoch_us(received_at) - epoch_us(exported_at) > 172800000000)::INT)::BIGINT
+         AS n_late
+FROM export_files GROUP BY 1"""
