@@ -56,6 +56,12 @@ def latest_snapshot_path(spark: SparkSession, folder: str) -> str | None:
     return done[-1] if done else None
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write the ``_SUCCESS`` marker of a snapshot made of several sub-folders."""
+    fs, p = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"), False).close()
+
+
 def segment_line(df: DataFrame, columns: list[str] | None = None) -> F.Column:
     """One tab-separated line per row: integers plain, floats in shortest float32 spelling, null empty."""
     columns = columns or SEGMENT_COLUMNS

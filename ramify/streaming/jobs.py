@@ -33,22 +33,26 @@ from ramify.sources.text_io import latest_snapshot_path, new_snapshot_path
 _DAY_MICROS = 86_400_000_000
 
 
-def _stream(spark: SparkSession, table_file: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over one table: its folder, filtered to the table's file name."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(table_file))
+def _stream(spark: SparkSession, folder: str, schema, pattern: str | None = None,
+            max_files: int | None = None) -> DataFrame:
+    """A parquet file stream over a landing folder, optionally limited to file names matching ``pattern``."""
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(os.path.dirname(table_file))
+    return reader.parquet(folder)
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
-def start_ingest(spark: SparkSession, lines_file: str, prepared_dir: str, quarantine_dir: str,
-                 checkpoint_root: str, available_now: bool = False) -> list[StreamingQuery]:
+def start_ingest(spark: SparkSession, lines_dir: str, prepared_dir: str, quarantine_dir: str,
+                 checkpoint_root: str, available_now: bool = False, pattern: str | None = None,
+                 max_files: int | None = None) -> list[StreamingQuery]:
     """Validate export lines as they land; append prepared rows and quarantined lines."""
-    c = classify(_stream(spark, lines_file, LINE_SCHEMA))
+    c = classify(_stream(spark, lines_dir, LINE_SCHEMA, pattern, max_files))
     valid = c.where(F.col("reason").isNull() & ~F.col("zero_id")).select(
         "file_id", "line_no", *typed_segments(c))
     bad = c.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
@@ -67,13 +71,18 @@ def _publish(folder: str):
     return write
 
 
-def start_order_histogram(spark: SparkSession, lines_file: str, manifest_file: str, output_dir: str,
-                          checkpoint_root: str, available_now: bool = False) -> StreamingQuery:
-    """Order histogram of the latest version of every id, updated per micro-batch."""
-    c = classify(_stream(spark, lines_file, LINE_SCHEMA))
+def start_order_histogram(spark: SparkSession, lines_dir: str, manifest_path: str, output_dir: str,
+                          checkpoint_root: str, available_now: bool = False, pattern: str | None = None,
+                          max_files: int | None = None) -> StreamingQuery:
+    """Order histogram of the latest version of every id, updated per micro-batch.
+
+    The manifest is read as a table when each micro-batch runs, so lines are
+    matched with every file listed by then.
+    """
+    c = classify(_stream(spark, lines_dir, LINE_SCHEMA, pattern, max_files))
     valid = c.where(F.col("reason").isNull() & ~F.col("zero_id")).select(
         "file_id", "line_no", *typed_segments(c))
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_file).select("file_id", "received_at")
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select("file_id", "received_at")
     arrived = valid.join(manifest, "file_id")
     latest = arrived.groupBy("id").agg(F.max(F.struct("received_at", "file_id", "line_no", "ord")).alias("_v"))
     query = latest.writeStream.outputMode("complete").option(
@@ -93,10 +102,11 @@ def arrival_counts(manifest: DataFrame) -> DataFrame:
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("n_late"))
 
 
-def start_arrival_counts(spark: SparkSession, manifest_file: str, output_dir: str, checkpoint_root: str,
-                         available_now: bool = False) -> StreamingQuery:
+def start_arrival_counts(spark: SparkSession, manifest_dir: str, output_dir: str, checkpoint_root: str,
+                         available_now: bool = False, pattern: str | None = None,
+                         max_files: int | None = None) -> StreamingQuery:
     """Per-day arrival counts of the manifest, republished per micro-batch."""
-    counts = arrival_counts(_stream(spark, manifest_file, MANIFEST_SCHEMA))
+    counts = arrival_counts(_stream(spark, manifest_dir, MANIFEST_SCHEMA, pattern, max_files))
     query = counts.writeStream.outputMode("complete").option(
         "checkpointLocation", os.path.join(checkpoint_root, "arrival_counts")).foreachBatch(_publish(output_dir))
     return _trigger(query, available_now).start()
@@ -110,12 +120,16 @@ def _table_file(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def _pattern(name: str) -> str:
+    return f"{name}.parquet"
+
+
 def ingest_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming ingest over every landed line and return the appended prepared rows."""
     ws = _workspace(spark, "ingest")
     prepared, quarantine = os.path.join(ws, "prepared"), os.path.join(ws, "quarantine")
-    for q in start_ingest(spark, _table_file(tables_dir, "seg_lines"), prepared, quarantine,
-                          os.path.join(ws, "checkpoints"), available_now=True):
+    for q in start_ingest(spark, tables_dir, prepared, quarantine, os.path.join(ws, "checkpoints"),
+                          available_now=True, pattern=_pattern("seg_lines")):
         q.awaitTermination()
     return spark.read.parquet(prepared)
 
@@ -124,8 +138,9 @@ def order_histogram_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming order histogram to completion and return its latest snapshot."""
     ws = _workspace(spark, "order-histogram")
     out = os.path.join(ws, "histogram")
-    start_order_histogram(spark, _table_file(tables_dir, "seg_lines"), _table_file(tables_dir, "export_files"),
-                          out, os.path.join(ws, "checkpoints"), available_now=True).awaitTermination()
+    start_order_histogram(spark, tables_dir, _table_file(tables_dir, "export_files"), out,
+                          os.path.join(ws, "checkpoints"), available_now=True,
+                          pattern=_pattern("seg_lines")).awaitTermination()
     return spark.read.parquet(latest_snapshot_path(spark, out))
 
 
@@ -133,8 +148,8 @@ def arrival_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming arrival counts to completion and return the latest snapshot."""
     ws = _workspace(spark, "arrivals")
     out = os.path.join(ws, "counts")
-    start_arrival_counts(spark, _table_file(tables_dir, "export_files"), out, os.path.join(ws, "checkpoints"),
-                         available_now=True).awaitTermination()
+    start_arrival_counts(spark, tables_dir, out, os.path.join(ws, "checkpoints"), available_now=True,
+                         pattern=_pattern("export_files")).awaitTermination()
     return spark.read.parquet(latest_snapshot_path(spark, out))
 
 
