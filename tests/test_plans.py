@@ -28,9 +28,10 @@ def test_build_network_moves_wide_rows_twice(spark, data_root):
     # One range exchange for the final sort; every single-partition exchange feeds the window over
     # per-bucket counts (one row per numbering bucket), never a full table.
     assert text.count("rangepartitioning(id") == 1
-    for line in text.splitlines():
-        if "SinglePartition" in line:
-            assert "_bucket" in line or "_n" in line, line
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "keys=[_bucket" in lines[i + 1], lines[i + 1]
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
