@@ -43,8 +43,16 @@ def _field(i: int):
 
 
 def with_fields(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Add ``_f`` (the split fields) and ``n_fields``."""
-    return lines.withColumn("_f", split_fields(column)).withColumn("n_fields", F.size("_f"))
+    """Add ``_f`` (the split fields), ``_t`` (the same fields trimmed) and ``n_fields``.
+
+    The fields come out of a one-row generator (``inline``), which filters are
+    never pushed below; without it the optimizer would substitute the split
+    into every later field reference and split each line dozens of times.
+    """
+    fields = split_fields(column)
+    bound = lines.select("*", F.inline(F.array(F.struct(
+        fields.alias("_f"), F.transform(fields, lambda x: trim_space(x)).alias("_t")))))
+    return bound.withColumn("n_fields", F.size("_f"))
 
 
 def read_raw_export(lines: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def read_raw_export(lines: DataFrame) -> DataFrame:
 
 
 def _trimmed(i: int):
-    return trim_space(_field(i))
+    return F.get(F.col("_t"), i)
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -149,7 +157,8 @@ def cast_to_float(trimmed: DataFrame, column: str = "prepared") -> tuple[DataFra
     Returns (normalized rows (file_id, line_no, normalized), quarantined rows
     (file_id, line_no, <column>, reason 'bad_number')). Any field count works.
     """
-    f = trimmed.withColumn("_f", F.transform(split_fields(column), lambda x: trim_space(x)))
+    f = trimmed.select("*", F.inline(F.array(F.struct(
+        F.transform(split_fields(column), lambda x: trim_space(x)).alias("_f")))))
     bad = F.exists("_f", lambda x: ~is_decimal(x))
     ok = f.where(~bad).select(
         "file_id", "line_no",

@@ -195,7 +195,7 @@ def export_network_by_folder(spark, tables_dir):
 
 
 def write_segments_tsv(spark, tables_dir):
-    return text_io.segment_lines(tables.prepared(spark, tables_dir))
+    return text_io.segment_lines(tables.spread(tables.prepared(spark, tables_dir)))
 
 
 def write_sorted_shards(spark, tables_dir, n: int = 8):
