@@ -153,13 +153,14 @@ def _bottom_up(segments: DataFrame, max_rounds: int = 100000) -> tuple[DataFrame
                 m.alias("m"),
                 (F.when(F.col("p.m") == m, F.col("p.cm")).otherwise(0)
                  + F.when(F.col("c.m") == m, F.col("c.cm")).otherwise(0)).alias("cm"))
+        # Only the merged state is materialised; the newly resolved nodes and the
+        # still-waiting parents are cheap filters of it.
         state = _freeze(contrib.join(attrs.withColumnRenamed("id", "src"), "src"))
-        ready = state.where(F.col("n") == F.col("_k"))
-        frontier = _freeze(ready.select(
+        frontier = state.where(F.col("n") == F.col("_k")).select(
             F.col("src").alias("id"), F.col("s").cast("bigint").alias("size"),
             F.when(F.col("cm") >= 2, F.col("m") + 1).otherwise(F.col("m")).alias("strahler"),
-            (F.col("i") | F.col("_merge")).alias("impure")))
-        partial = _freeze(state.where(F.col("n") < F.col("_k")).select("src", "n", "s", "i", "m", "cm"))
+            (F.col("i") | F.col("_merge")).alias("impure"))
+        partial = state.where(F.col("n") < F.col("_k")).select("src", "n", "s", "i", "m", "cm")
         if frontier.isEmpty():
             break
         done.append(frontier)

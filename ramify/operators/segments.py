@@ -6,11 +6,11 @@ the distinct rows with a nonzero id, leaving out (and quarantining) every id
 that has two or more distinct rows.
 
 The set is computed with a single hash aggregation keyed by id. Per column it
-keeps min, max and the non-null count; an id has exactly one distinct row when,
-for every column, min equals max (null-safe, so -0.0 equals 0.0) and the
-column is either null in all rows or in none. The aggregation combines copies
-on the map side before the shuffle, so an id repeated in a third of all rows
-still moves only one partial row per input partition.
+keeps min and max, plus min and max of a per-row null mask; an id has exactly
+one distinct row when, for every column, min equals max (null-safe, so -0.0
+equals 0.0) and every row has the same columns null. The aggregation combines
+copies on the map side before the shuffle, so an id repeated in a third of all
+rows still moves only one partial row per input partition.
 """
 
 from __future__ import annotations
@@ -23,16 +23,25 @@ from ramify.schemas import SEGMENT_COLUMNS, VALUE_COLUMNS
 
 
 def _summarise_versions(segments: DataFrame) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """Per id: row count, min and max of every value column, and min and max of a null mask.
+
+    The mask has one bit per column that is null in the row, so all rows of an
+    id have the same nulls exactly when its min and max masks are equal; with
+    min equal to max (null-safe, -0.0 equal to 0.0) in every column, the id has
+    a single distinct row. Every buffer is fixed-width, so Spark uses its hash
+    aggregate with code generation and combines rows on the map side.
+    """
+    mask = None
+    for i, c in enumerate(VALUE_COLUMNS):
+        bit = F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        mask = bit if mask is None else mask + bit
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.min(mask).alias("_mask_min"), F.max(mask).alias("_mask_max")]
     for c in VALUE_COLUMNS:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_cnt_{c}")]
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
     summary = segments.where(F.col("id") != 0).groupBy("id").agg(*aggs)
-    single = None
+    single = F.col("_mask_min") == F.col("_mask_max")
     for c in VALUE_COLUMNS:
-        same = F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}")) & (
-            (F.col(f"_cnt_{c}") == 0) | (F.col(f"_cnt_{c}") == F.col("_rows"))
-        )
-        single = same if single is None else single & same
+        single = single & F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
     return summary.withColumn("_single", single)
 
 
