@@ -35,6 +35,31 @@ def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _pointer_jump(state: DataFrame, rounds: int) -> DataFrame:
+    """Follow single-parent chains to their ends, summing ``acc`` along the way.
+
+    ``state`` has (id, anc, acc): the next ancestor not yet added and the sum
+    so far. Each round adds the ancestor's own sum and jumps to its ancestor,
+    so the covered chain doubles. After ``rounds`` rounds a chain that is still
+    open never ends (it runs into a cycle); its ``anc`` stays non-null.
+    """
+    state = _freeze(state)
+    for _ in range(rounds):
+        if state.where(F.col("anc").isNotNull()).isEmpty():
+            break
+        t = state.select(F.col("id").alias("_tid"), F.col("anc").alias("_tanc"), F.col("acc").alias("_tacc"))
+        open_ = F.col("anc").isNotNull()
+        state = _freeze(state.join(t, state.anc == t._tid, "left").select(
+            "id",
+            F.when(open_, F.col("_tanc")).alias("anc"),
+            F.when(open_, F.col("acc") + F.col("_tacc")).otherwise(F.col("acc")).alias("acc")))
+    return state
+
+
+def _chain_rounds(n: int) -> int:
+    return int(math.ceil(math.log2(max(2, n)))) + 2
+
+
 # Connected components -------------------------------------------------------------------
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -60,9 +85,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .unionByName(joined.select("a", F.col("_m").alias("b"))).distinct()
         e = _freeze(small)
         # Converged when the edges form stars: one link per node, centres never linked upward.
-        multi = e.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
-        chained = e.select(F.col("b").alias("a")).distinct().join(e.select("a"), "a", "left_semi").limit(1).count()
-        if multi == 0 and chained == 0:
+        multi = e.groupBy("a").count().where(F.col("count") > 1).select("a")
+        chained = e.select(F.col("b").alias("a")).distinct().join(e.select("a"), "a", "left_semi")
+        if multi.unionByName(chained).isEmpty():
             break
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return nodes.select("id").join(labels, "id", "left").select(
@@ -84,13 +109,20 @@ def geometry_components(segments: DataFrame) -> DataFrame:
 def depth_from_root(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
     """(id, depth): fewest daughter links from any top segment; null when no top reaches it.
 
-    Breadth-first: each round expands the newest frontier along the links. When
-    some segment has two parents, a node reached earlier is never reached
-    again (anti-join against the visited set); when none has, that check is
-    skipped because each node has a single way in.
+    When no segment is the daughter of two others, every segment has at most
+    one parent and its depth is the length of its parent chain: pointer
+    jumping finds it in about log2(depth) rounds, and a chain that never
+    reaches a top (it runs into a cycle) gets null. Otherwise a breadth-first
+    search expands one level per round and never revisits a node.
     """
     links = _freeze(daughter_links(segments))
-    shared = links.groupBy("dst").count().where(F.col("count") > 1).limit(1).count() > 0
+    shared = not links.groupBy("dst").count().where(F.col("count") > 1).isEmpty()
+    if not shared:
+        state = segments.select("id").join(links.select(F.col("dst").alias("id"), F.col("src").alias("anc")),
+                                           "id", "left").select(
+            "id", "anc", F.when(F.col("anc").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("acc"))
+        done = _pointer_jump(state, _chain_rounds(segments.count()))
+        return done.select("id", F.when(F.col("anc").isNull(), F.col("acc")).cast("int").alias("depth"))
     frontier = _freeze(segments.select("id").join(links.select(F.col("dst").alias("id")), "id", "left_anti")
                        .select("id", F.lit(0).alias("depth")))
     levels = [frontier]
@@ -98,14 +130,11 @@ def depth_from_root(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
     for _ in range(max_rounds):
         nxt = frontier.join(links, frontier.id == links.src).select(
             F.col("dst").alias("id"), (F.col("depth") + 1).alias("depth")).distinct()
-        if shared:
-            nxt = nxt.join(visited.select("id"), "id", "left_anti")
-        nxt = _freeze(nxt)
+        nxt = _freeze(nxt.join(visited.select("id"), "id", "left_anti"))
         if nxt.isEmpty():
             break
         levels.append(nxt)
-        if shared:
-            visited = _freeze(visited.unionByName(nxt))
+        visited = _freeze(visited.unionByName(nxt))
         frontier = nxt
     reached = levels[0]
     for lv in levels[1:]:
@@ -280,28 +309,16 @@ def path_length_to_root(segments: DataFrame) -> DataFrame:
     """(id, path_length): own length plus every length up the chosen-parent chain.
 
     The chosen parent is the largest other id ending at the segment's start
-    point. Pointer jumping: each row holds the next ancestor not yet added and
-    the length summed so far; every round adds the ancestor's own sum and
-    jumps to its ancestor, doubling the covered chain. A chain still open
-    after more than log2(N) rounds repeats a segment and gets null, as does a
-    chain with a null length.
+    point, so every segment has at most one and pointer jumping sums each
+    chain in about log2(chain length) rounds. A chain that repeats a segment
+    gets null, as does a chain with a null length.
     """
     length = F.sqrt((F.col("ex") - F.col("sx")) ** 2 + (F.col("ey") - F.col("sy")) ** 2
                     + (F.col("ez") - F.col("sz")) ** 2)
     base = segments.select("id", length.cast("double").alias("acc"))
-    state = _freeze(base.join(largest_parent(segments), "id", "left").select(
-        "id", F.col("parent").alias("anc"), "acc"))
-    rounds = int(math.ceil(math.log2(max(2, state.count())))) + 2
-    for _ in range(rounds):
-        if state.where(F.col("anc").isNotNull()).isEmpty():
-            break
-        t = state.select(F.col("id").alias("_tid"), F.col("anc").alias("_tanc"), F.col("acc").alias("_tacc"))
-        open_ = F.col("anc").isNotNull()
-        state = _freeze(state.join(t, state.anc == t._tid, "left").select(
-            "id",
-            F.when(open_, F.col("_tanc")).alias("anc"),
-            F.when(open_, F.col("acc") + F.col("_tacc")).otherwise(F.col("acc")).alias("acc")))
-    return state.select("id", F.when(F.col("anc").isNull(), F.col("acc")).alias("path_length"))
+    state = base.join(largest_parent(segments), "id", "left").select("id", F.col("parent").alias("anc"), "acc")
+    done = _pointer_jump(state, _chain_rounds(segments.count()))
+    return done.select("id", F.when(F.col("anc").isNull(), F.col("acc")).alias("path_length"))
 
 
 # Reference SQL (DuckDB), by recursion over the segment set `s`. Links are the

@@ -164,3 +164,34 @@ def test_path_length(spark, seed):
     got = {r.id: None if r.path_length is None else round(r.path_length, 6)
            for r in graph.path_length_to_root(frame(spark, rows)).collect()}
     assert got == want
+
+
+def test_depth_single_parent_chains_with_a_loop(spark):
+    # Made-up network: a forest (every segment has at most one parent) plus two
+    # segments that only reference each other, so no top reaches them.
+    rows = make_network(11, n=50, extra=0)
+    links = links_of(rows)
+    roots = [v for v in links if not any(v in links[u] for u in links)]
+    a, b = roots[-2], roots[-1]
+    fixed = []
+    for r in rows:
+        r = list(r)
+        if r[0] == a:
+            r[11:15] = [b, 0, 0, 0] if not links[a] else [b] + r[11:14]
+        if r[0] == b:
+            r[11:15] = [a, 0, 0, 0] if not links[b] else [a] + r[11:14]
+        fixed.append(tuple(r))
+    links = links_of(fixed)
+    assert max(sum(v in links[u] for u in links) for v in links) == 1
+    tops = [v for v in links if not any(v in links[u] for u in links)]
+    depth, frontier, d = {}, list(tops), 0
+    while frontier:
+        nxt = []
+        for v in frontier:
+            if v not in depth:
+                depth[v] = d
+                nxt.extend(links[v])
+        frontier, d = nxt, d + 1
+    got = {r.id: r.depth for r in graph.depth_from_root(frame(spark, fixed)).collect()}
+    assert got == {v: depth.get(v) for v in links}
+    assert got[a] is None and got[b] is None
