@@ -3,9 +3,8 @@ reference cycles and path lengths.
 
 All algorithms are iterative DataFrame plans. Each round is a few joins and
 grouped aggregations over (id, ...) columns, and every round's state is
-materialised with ``DataFrame.checkpoint()`` into the session's reliable
-checkpoint folder, so plans stay short and a lost executor costs at most one
-round. Round counts:
+materialised in the session's checkpoint folder, so plans stay short and a
+lost executor costs at most one round. Round counts:
 
 * connected components: alternating large-star / small-star rounds
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
@@ -21,6 +20,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +31,17 @@ from ramify.session import checkpoint_dir
 
 
 def _freeze(df: DataFrame) -> DataFrame:
+    """Materialise one round's state and cut its lineage with a reliable checkpoint.
+
+    The rows are cached first, so the checkpoint job saves the cached rows
+    instead of computing the round a second time; the saved copy lives in
+    ``spark.checkpoint.dir`` and survives lost executors.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return frozen
 
 
 def _pointer_jump(state: DataFrame, rounds: int) -> DataFrame:
@@ -40,12 +49,15 @@ def _pointer_jump(state: DataFrame, rounds: int) -> DataFrame:
 
     ``state`` has (id, anc, acc): the next ancestor not yet added and the sum
     so far. Each round adds the ancestor's own sum and jumps to its ancestor,
-    so the covered chain doubles. After ``rounds`` rounds a chain that is still
-    open never ends (it runs into a cycle); its ``anc`` stays non-null.
+    so the covered chain doubles. Every suffix of a finite chain is itself a
+    shorter chain, so some chain closes in every round until all finite chains
+    are closed; a round that closes none proves the chains still open run into
+    a cycle, and those keep a non-null ``anc``. ``rounds`` bounds the loop.
     """
     state = _freeze(state)
+    still_open = state.where(F.col("anc").isNotNull()).count()
     for _ in range(rounds):
-        if state.where(F.col("anc").isNotNull()).isEmpty():
+        if still_open == 0:
             break
         t = state.select(F.col("id").alias("_tid"), F.col("anc").alias("_tanc"), F.col("acc").alias("_tacc"))
         open_ = F.col("anc").isNotNull()
@@ -53,6 +65,10 @@ def _pointer_jump(state: DataFrame, rounds: int) -> DataFrame:
             "id",
             F.when(open_, F.col("_tanc")).alias("anc"),
             F.when(open_, F.col("acc") + F.col("_tacc")).otherwise(F.col("acc")).alias("acc")))
+        now_open = state.where(F.col("anc").isNotNull()).count()
+        if now_open == still_open:
+            break
+        still_open = now_open
     return state
 
 
@@ -94,14 +110,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         "id", F.coalesce("component", "id").alias("component"))
 
 
+def _narrow(segments: DataFrame, *cols: str) -> DataFrame:
+    """Materialise the id and the given columns once, so later rounds never recompute the input plan."""
+    return _freeze(segments.select("id", *cols))
+
+
+_SLOTS = ("d1", "d2", "d3", "d4")
+_POINTS = ("sx", "sy", "sz", "ex", "ey", "ez")
+
+
 def reference_components(segments: DataFrame) -> DataFrame:
     """Components of the undirected daughter-reference graph (valid references, four slots)."""
-    return connected_components(segments.select("id"), daughter_links(segments))
+    segs = _narrow(segments, *_SLOTS)
+    return connected_components(segs.select("id"), daughter_links(segs))
 
 
 def geometry_components(segments: DataFrame) -> DataFrame:
     """Components of the geometric graph (a segment touches each segment ending at its start)."""
-    return connected_components(segments.select("id"), geometry_links(segments))
+    segs = _narrow(segments, *_POINTS)
+    return connected_components(segs.select("id"), geometry_links(segs))
 
 
 # Depth ------------------------------------------------------------------------------------
@@ -115,6 +142,7 @@ def depth_from_root(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
     reaches a top (it runs into a cycle) gets null. Otherwise a breadth-first
     search expands one level per round and never revisits a node.
     """
+    segments = _narrow(segments, *_SLOTS)
     links = _freeze(daughter_links(segments))
     shared = not links.groupBy("dst").count().where(F.col("count") > 1).isEmpty()
     if not shared:
@@ -205,6 +233,7 @@ def strahler_order(segments: DataFrame) -> DataFrame:
     Leaves have 1; a parent takes the largest child order m, plus one when two
     or more children have m. Segments on a cycle or above one get null.
     """
+    segments = _narrow(segments, "ord", *_SLOTS)
     resolved, _ = _bottom_up(segments)
     out = segments.select("id", "ord").join(resolved.select("id", "strahler"), "id", "left")
     matches = F.when(F.col("ord").isNull() | F.col("strahler").isNull(), F.lit(None).cast("boolean")) \
@@ -221,6 +250,7 @@ def subtree_size(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
     set of region nodes each reaches is grown to a fixpoint, and every reached
     node contributes itself plus its tree-shaped children's subtrees.
     """
+    segments = _narrow(segments, *_SLOTS)
     resolved, links = _bottom_up(segments, max_rounds)
     pure = resolved.where(~F.col("impure")).select("id", "size")
     region = _freeze(segments.select("id").join(pure.select("id"), "id", "left_anti"))
@@ -260,6 +290,7 @@ def reference_cycles(segments: DataFrame, max_rounds: int = 100000) -> DataFrame
     (each node takes the smallest id that reaches it) and a backward sweep
     from each colour's root. A self reference is a cycle of its own.
     """
+    segments = _narrow(segments, *_SLOTS)
     resolved, links = _bottom_up(segments, max_rounds)
     candidates = _freeze(segments.select("id").join(resolved.select("id"), "id", "left_anti"))
     found = []
@@ -313,6 +344,7 @@ def path_length_to_root(segments: DataFrame) -> DataFrame:
     chain in about log2(chain length) rounds. A chain that repeats a segment
     gets null, as does a chain with a null length.
     """
+    segments = _narrow(segments, *_POINTS)
     length = F.sqrt((F.col("ex") - F.col("sx")) ** 2 + (F.col("ey") - F.col("sy")) ** 2
                     + (F.col("ez") - F.col("sz")) ** 2)
     base = segments.select("id", length.cast("double").alias("acc"))
