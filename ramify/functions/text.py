@@ -179,14 +179,3 @@ def float32_text(c) -> Column:
 
     return _let(_col(c).cast("float"), spell)
 
-
-def spell_columns(df_schema, columns) -> list[Column]:
-    """Text of each column: integers plain, floats in the shortest float32 spelling."""
-    types = {f.name: f.dataType.typeName() for f in df_schema.fields}
-    out = []
-    for c in columns:
-        if types[c] in ("float", "double"):
-            out.append(float32_text(c))
-        else:
-            out.append(F.col(c).cast("string"))
-    return out

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ramify.functions.slots import count_nonzero, padded, slot, slot_array
+from ramify.functions.slots import padded, slot, slot_array
 from ramify.operators.segments import SEGMENT_SET_SQL
 from ramify.schemas import SEGMENT_COLUMNS, SLOT_COLUMNS
 
@@ -150,11 +150,6 @@ def daughter_links(segments: DataFrame, include_self: bool = False) -> DataFrame
     return pairs.join(_ids_as(segments, "dst"), "dst", "left_semi").select("src", "dst").distinct()
 
 
-def daughter_count(slots: int = 4):
-    """Number of nonzero values in the first ``slots`` slots (nulls as 0)."""
-    return count_nonzero(slots)
-
-
 # Reference SQL (DuckDB) over the segment set `s`; null slots read as 0.
 _SLOTS = """, sl AS (
   SELECT id, COALESCE(d1, 0) AS d1, COALESCE(d2, 0) AS d2, COALESCE(d3, 0) AS d3, COALESCE(d4, 0) AS d4 FROM s
