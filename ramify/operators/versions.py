@@ -85,7 +85,8 @@ def duplicate_deliveries(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         F.max(order).alias("_last"),
     ).where(F.col("n_deliveries") >= 2)
     files = manifest.select("file_id", "path").join(paths.select("path"), "path", "left_semi")
-    file_lines = lines.select("file_id", "line_no", "line").distinct().join(files, "file_id")
+    # Only lines of re-delivered files are compared, so restrict before removing copies.
+    file_lines = lines.select("file_id", "line_no", "line").join(files, "file_id").distinct()
     per_line = file_lines.groupBy("path", "line_no", "line").agg(F.count(F.lit(1)).alias("_in"))
     coverage = per_line.groupBy("path").agg(F.min("_in").alias("_min_in"))
     with_lines = file_lines.select("path", "file_id").distinct().groupBy("path").agg(
