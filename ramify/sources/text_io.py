@@ -78,6 +78,34 @@ def segment_lines(segments: DataFrame) -> DataFrame:
     return segments.select(segment_line(segments).alias("line"))
 
 
+def table_lines(df: DataFrame) -> DataFrame:
+    """(line) for every row of any table: floats in shortest float32 spelling, integers and
+    text as they are, lists joined by tabs, nulls as empty fields. Row order is kept."""
+    parts = []
+    for f in df.schema.fields:
+        kind = f.dataType.typeName()
+        if kind in ("float", "double"):
+            text = float32_text(f.name)
+        elif kind == "array":
+            text = F.array_join(F.transform(F.col(f.name), lambda x: x.cast("string")), "\t")
+        else:
+            text = F.col(f.name).cast("string")
+        parts.append(F.coalesce(text, F.lit("")))
+    return df.select(F.concat_ws("\t", *parts).alias("line"))
+
+
+def write_table_text(df: DataFrame, folder: str) -> str:
+    """Write any table as headerless tab-separated text (a new snapshot); sorted input stays sorted."""
+    return write_lines(table_lines(df), folder)
+
+
+def write_table(df: DataFrame, folder: str) -> str:
+    """Write a table as parquet (a new snapshot); returns the snapshot path."""
+    path = new_snapshot_path(df.sparkSession, folder)
+    df.write.parquet(path)
+    return path
+
+
 def write_lines(lines: DataFrame, folder: str, column: str = "line") -> str:
     """Write one text column as a new snapshot of ``folder``; returns the snapshot path."""
     path = new_snapshot_path(lines.sparkSession, folder)

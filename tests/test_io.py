@@ -79,3 +79,21 @@ def test_malformed_prepared_text_raises(spark, scratch_dir):
         fh.write("abc\t1\n")
     with pytest.raises(Exception):
         text_io.read_segments_tsv(spark, path).collect()
+
+
+def test_table_text_spells_every_type(spark, scratch_dir):
+    df = spark.createDataFrame([(1, 16777217.0, [2, 3], None), (2, 0.25, [], "x")],
+                               "id bigint, v float, parents array<bigint>, note string")
+    path = text_io.write_table_text(df.orderBy("id"), scratch_dir)
+    assert read_lines(path) == ["1\t1.6777216E7\t2\t3\t", "2\t0.25\t\tx"]
+
+
+def test_run_ingest_writes_both_outputs(spark, data_root, scratch_dir):
+    lines = tables.lines(spark, os.path.join(data_root, "sf0.001"))
+    prepared_path, bad_path = pipelines.run_ingest(lines, os.path.join(scratch_dir, "prepared"),
+                                                   os.path.join(scratch_dir, "quarantine"))
+    from ramify.operators import ingest
+    assert spark.read.parquet(prepared_path).count() == ingest.ingest_export(lines).count()
+    assert spark.read.parquet(bad_path).count() == ingest.quarantined_lines(lines).count()
+    assert text_io.latest_snapshot_path(spark, os.path.join(scratch_dir, "prepared")).endswith(
+        os.path.basename(prepared_path))
