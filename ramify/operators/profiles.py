@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ramify.functions.points import complete, point_key
 from ramify.functions.slots import count_nonzero, profile_label
-from ramify.operators.references import dangling_references, daughter_links
+from ramify.operators.references import CLEANED_CTE, dangling_references, daughter_links
 from ramify.operators.segments import SEGMENT_SET_SQL
 
 _KEY = ["px", "py", "pz"]
@@ -240,3 +240,6 @@ NETWORK_SUMMARY_SQL = SEGMENT_SET_SQL + _POINTS + f""", dang AS (
 )
 SELECT counts.*, COALESCE(pts.n_end_points, 0)::BIGINT AS n_end_points
 FROM counts LEFT JOIN pts ON pts.a1 IS NOT DISTINCT FROM counts.a1"""
+
+DAUGHTER_HISTOGRAM_CLEAN_SQL = SEGMENT_SET_SQL + CLEANED_CTE + f"""
+SELECT 'daughter num:' || {_K4} AS label, COUNT(*)::BIGINT AS n FROM cleaned GROUP BY 1"""

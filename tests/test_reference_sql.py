@@ -57,6 +57,8 @@ CASES = {
     "dangling_references": (jobs.dangling_references, references.DANGLING_REFERENCES_SQL),
     "reference_anomalies": (jobs.reference_anomalies, references.REFERENCE_ANOMALIES_SQL),
     "duplicate_segment_ids": (jobs.duplicate_segment_ids, segments.DUPLICATE_SEGMENT_IDS_SQL),
+    "parent_count_histogram": (jobs.parent_count_histogram, profiles.PARENT_COUNT_HISTOGRAM_SQL),
+    "daughter_histogram_clean": (jobs.daughter_histogram_clean, profiles.DAUGHTER_HISTOGRAM_CLEAN_SQL),
     "reference_components": (jobs.reference_components, graph.REFERENCE_COMPONENTS_SQL),
     "geometry_components": (jobs.geometry_components, graph.GEOMETRY_COMPONENTS_SQL),
     "depth_from_root": (jobs.depth_from_root, graph.DEPTH_FROM_ROOT_SQL),
