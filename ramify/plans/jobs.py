@@ -31,222 +31,274 @@ def _id_bounds(spark: SparkSession, tables_dir: str) -> list:
 # Segment set, points and references -------------------------------------------------
 
 def start_points(spark, tables_dir):
+    """Each segment's start point, tagged 'from'."""
     return points.start_points(_segment_set(spark, tables_dir))
 
 
 def end_points(spark, tables_dir):
+    """Each segment's end point, tagged 'To'."""
     return points.end_points(_segment_set(spark, tables_dir))
 
 
 def all_points(spark, tables_dir):
+    """Start and end points of every segment in one tagged table."""
     return points.all_points(_segment_set(spark, tables_dir))
 
 
 def daughter_slots(spark, tables_dir):
+    """Id and the first three daughter slots, the narrow profiling layout."""
     return references.daughter_slots(_segment_set(spark, tables_dir), 3)
 
 
 def explode_daughters(spark, tables_dir, slots: int = 3):
+    """One (id, daughter) pair per nonzero slot value."""
     return references.explode_daughters(_segment_set(spark, tables_dir), slots)
 
 
 def valid_edges(spark, tables_dir, slots: int = 3):
+    """Reference pairs whose daughter exists, plus one marker per segment."""
     return references.valid_edges(_segment_set(spark, tables_dir), slots)
 
 
 def valid_edges_narrow(spark, tables_dir):
+    """The same reference cleaning run on the narrow slot layout."""
     return references.valid_edges_narrow(references.daughter_slots(_segment_set(spark, tables_dir), 3))
 
 
 def pack_daughters(spark, tables_dir):
+    """Valid daughters packed back into four sorted slots; overflowing ids dropped."""
     return references.pack_daughters(references.valid_edges(_segment_set(spark, tables_dir), 4), 4)
 
 
 def dangling_references(spark, tables_dir):
+    """Every daughter reference that names no segment, with its slot."""
     return references.dangling_references(_segment_set(spark, tables_dir))
 
 
 def reference_anomalies(spark, tables_dir):
+    """Segments with self references, repeats, gaps or dangling slots."""
     return references.reference_anomalies(_segment_set(spark, tables_dir))
 
 
 def duplicate_segment_ids(spark, tables_dir):
+    """Ids with several rows in the prepared table and their distinct versions."""
     return segments.duplicate_segment_ids(tables.prepared(spark, tables_dir))
 
 
 def sort_by_id(spark, tables_dir):
+    """The whole prepared table in ascending id order."""
     return segments.sort_by_id(tables.prepared(spark, tables_dir))
 
 
 # Geometry ----------------------------------------------------------------------------
 
 def parent_table(spark, tables_dir):
+    """Each segment's geometric parents, ascending by id."""
     return points.parent_table(_segment_set(spark, tables_dir)).orderBy("id")
 
 
 def find_parents(spark, tables_dir):
+    """For each start row of the tagged point table, the ids ending at that point."""
     return points.find_parents(tables.points(spark, tables_dir))
 
 
 def distinct_end_points(spark, tables_dir):
+    """Distinct end points of the network."""
     return points.distinct_end_points(_segment_set(spark, tables_dir))
 
 
 def shared_end_points(spark, tables_dir):
+    """End points shared by two or more segments, with their ids."""
     return points.shared_end_points(_segment_set(spark, tables_dir))
 
 
 def zero_length_segments(spark, tables_dir):
+    """Segments whose start and end coincide."""
     return points.zero_length_segments(_segment_set(spark, tables_dir))
 
 
 def roots_by_geometry(spark, tables_dir):
+    """Segments whose start point is no segment's end point."""
     return profiles.roots_by_geometry(_segment_set(spark, tables_dir))
 
 
 def multi_parent_segments(spark, tables_dir):
+    """Segments with two or more geometric parents."""
     return profiles.multi_parent_segments(points.parent_table(_segment_set(spark, tables_dir)))
 
 
 def parent_count_histogram(spark, tables_dir):
+    """Segments per number of geometric parents."""
     return profiles.parent_count_histogram(_segment_set(spark, tables_dir))
 
 
 def topology_mismatch(spark, tables_dir):
+    """Parent-child pairs found by references or by geometry, but not both."""
     return profiles.topology_mismatch(_segment_set(spark, tables_dir))
 
 
 # Profiles ----------------------------------------------------------------------------
 
 def order_histogram(spark, tables_dir):
+    """Segments per order value."""
     return profiles.order_histogram(_segment_set(spark, tables_dir))
 
 
 def daughter_histogram(spark, tables_dir):
+    """Segments per number of daughters listed in the first three slots."""
     return profiles.daughter_histogram(_segment_set(spark, tables_dir), 3)
 
 
 def daughter_histogram_clean(spark, tables_dir):
+    """Segments per number of valid daughters after cleaning."""
     cleaned, _ = pipelines.clean_network(tables.prepared(spark, tables_dir), 3)
     return profiles.daughter_histogram(cleaned, 4)
 
 
 def filter_by_daughter_count(spark, tables_dir, k: int = 0):
+    """Segments listing exactly k daughters (k=0: the leaves)."""
     return profiles.filter_by_daughter_count(_segment_set(spark, tables_dir), k)
 
 
 def order_by_daughter_count(spark, tables_dir):
+    """Segments per order and number of listed daughters."""
     return profiles.order_by_daughter_count(_segment_set(spark, tables_dir))
 
 
 def largest_networks(spark, tables_dir, k: int = 10):
+    """The k networks with the most segments."""
     return profiles.largest_networks(_segment_set(spark, tables_dir), k)
 
 
 def network_summary(spark, tables_dir):
+    """Per network: segments, leaves, branch points, roots, dangling references, end points."""
     return profiles.network_summary(_segment_set(spark, tables_dir))
 
 
 def approx_distinct_end_points(spark, tables_dir):
+    """HyperLogLog estimate of the distinct end points."""
     return profiles.approx_distinct_end_points(_segment_set(spark, tables_dir))
 
 
 def approx_points_per_network(spark, tables_dir):
+    """HyperLogLog estimate of distinct end points per network."""
     return profiles.approx_points_per_network(_segment_set(spark, tables_dir))
 
 
 # Numbering and pipelines ---------------------------------------------------------------
 
 def number_end_nodes(spark, tables_dir):
+    """End points numbered 2..N+1 in id order."""
     return numbering.number_end_nodes(_segment_set(spark, tables_dir), _id_bounds(spark, tables_dir))
 
 
 def append_end_node(spark, tables_dir):
+    """Segments sorted by id with their end node appended."""
     return numbering.append_end_node(_segment_set(spark, tables_dir), _id_bounds(spark, tables_dir))
 
 
 def attach_start_node(spark, tables_dir):
+    """Segments with the start node looked up from the numbered end points."""
     s = _segment_set(spark, tables_dir)
     return numbering.attach_start_node(s, numbering.number_end_nodes(s, _id_bounds(spark, tables_dir)))
 
 
 def node_dictionary(spark, tables_dir):
+    """Distinct end points labelled @1, @2, ... in text order."""
     return numbering.node_dictionary(_segment_set(spark, tables_dir))
 
 
 def clean_network(spark, tables_dir, slots: int = 3):
+    """Segments with dangling daughters removed and slots repacked, by id."""
     return pipelines.clean_network(tables.prepared(spark, tables_dir), slots)[0]
 
 
 def number_network(spark, tables_dir):
+    """Segments with start and end nodes, by id."""
     return pipelines.number_network(tables.prepared(spark, tables_dir), _id_bounds(spark, tables_dir))[0]
 
 
 def build_network(spark, tables_dir):
+    """The full preparation: cleaned and numbered network, by id."""
     return pipelines.build_network(tables.prepared(spark, tables_dir), 3, _id_bounds(spark, tables_dir))[0]
 
 
 def node_degrees(spark, tables_dir):
+    """Out- and in-degree of every node of the numbered network."""
     return profiles.node_degrees(number_network(spark, tables_dir))
 
 
 def export_network_by_folder(spark, tables_dir):
+    """The built network as text lines, each with its network folder."""
     return text_io.network_by_folder(build_network(spark, tables_dir))
 
 
 def write_segments_tsv(spark, tables_dir):
+    """The prepared table as tab-separated text lines."""
     return text_io.segment_lines(tables.spread(tables.prepared(spark, tables_dir)))
 
 
 def write_sorted_shards(spark, tables_dir, n: int = 8):
+    """The segment set as lines in n id-range shards."""
     return text_io.sorted_shards(_segment_set(spark, tables_dir), n)
 
 
 # Ingest and deliveries -----------------------------------------------------------------
 
 def read_raw_export(spark, tables_dir):
+    """Export lines split into 25 positional text fields and the overflow."""
     return ingest.read_raw_export(tables.lines(spark, tables_dir))
 
 
 def tag_by_folder(spark, tables_dir):
+    """Each export line with the folder of its delivered file."""
     return ingest.tag_by_folder(tables.lines(spark, tables_dir), tables.manifest(spark, tables_dir))
 
 
 def trim_export(spark, tables_dir):
+    """Export lines trimmed to the 16-field prepared text layout."""
     return ingest.trim_export(tables.lines(spark, tables_dir))
 
 
 def cast_to_float(spark, tables_dir):
+    """Trimmed lines with every field in the shortest float32 spelling."""
     return ingest.cast_to_float(ingest.trim_export(tables.lines(spark, tables_dir)))[0]
 
 
 def ingest_export(spark, tables_dir):
+    """Valid, typed segment rows from the export lines."""
     return ingest.ingest_export(tables.lines(spark, tables_dir))
 
 
 def quarantined_lines(spark, tables_dir):
+    """Export lines rejected by validation, with the reason."""
     return ingest.quarantined_lines(tables.lines(spark, tables_dir))
 
 
 def file_audit(spark, tables_dir):
+    """Per delivered file: declared versus received lines and counts per outcome."""
     return ingest.file_audit(tables.manifest(spark, tables_dir), tables.lines(spark, tables_dir))
 
 
 def merge_export_updates(spark, tables_dir):
+    """The latest version of every id, by arrival order of listed files."""
     return versions.merge_export_updates(ingest.ingest_export(tables.lines(spark, tables_dir)),
                                          tables.manifest(spark, tables_dir))
 
 
 def duplicate_deliveries(spark, tables_dir):
+    """Paths delivered more than once and whether the copies repeat exactly."""
     return versions.duplicate_deliveries(tables.manifest(spark, tables_dir), tables.lines(spark, tables_dir))
 
 
 def segment_version_history(spark, tables_dir):
+    """Ids delivered in several versions, with first and last arrival."""
     return versions.segment_version_history(ingest.ingest_export(tables.lines(spark, tables_dir)),
                                             tables.manifest(spark, tables_dir))
 
 
 def build_network_from_export(spark, tables_dir):
+    """Ingest, latest versions, cleaning and numbering from the export lines."""
     lines = tables.lines(spark, tables_dir)
     return pipelines.build_network_from_export(lines, tables.manifest(spark, tables_dir))[0]
 
@@ -254,28 +306,35 @@ def build_network_from_export(spark, tables_dir):
 # Graph analyses ------------------------------------------------------------------------
 
 def reference_components(spark, tables_dir):
+    """Connected components of the daughter-reference graph."""
     return graph.reference_components(_segment_set(spark, tables_dir))
 
 
 def geometry_components(spark, tables_dir):
+    """Connected components of the geometric graph."""
     return graph.geometry_components(_segment_set(spark, tables_dir))
 
 
 def depth_from_root(spark, tables_dir):
+    """Number of daughter links from the nearest top segment."""
     return graph.depth_from_root(_segment_set(spark, tables_dir))
 
 
 def subtree_size(spark, tables_dir):
+    """Distinct segments downstream of each segment."""
     return graph.subtree_size(_segment_set(spark, tables_dir))
 
 
 def strahler_order(spark, tables_dir):
+    """Strahler order recomputed from the daughter tree, compared with ord."""
     return graph.strahler_order(_segment_set(spark, tables_dir))
 
 
 def reference_cycles(spark, tables_dir):
+    """Segments on cycles of daughter references, with the cycle's smallest id."""
     return graph.reference_cycles(_segment_set(spark, tables_dir))
 
 
 def path_length_to_root(spark, tables_dir):
+    """Geometric length from each segment up its chosen-parent chain."""
     return graph.path_length_to_root(_segment_set(spark, tables_dir))
