@@ -20,28 +20,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ramify.operators.points import geometry_links, largest_parent
 from ramify.operators.references import daughter_links
 from ramify.operators.segments import SEGMENT_SET_SQL
-from ramify.session import checkpoint_dir
+from ramify.session import materialize
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    """Materialise one round's state and cut its lineage with a reliable checkpoint.
-
-    The rows are cached first, so the checkpoint job saves the cached rows
-    instead of computing the round a second time; the saved copy lives in
-    ``spark.checkpoint.dir`` and survives lost executors.
-    """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    frozen = cached.checkpoint(eager=True)
-    cached.unpersist(blocking=False)
-    return frozen
+    return materialize(df)
 
 
 def _pointer_jump(state: DataFrame, rounds: int) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ramify.functions.points import complete, point_key
 from ramify.functions.text import float32_text
 from ramify.operators.segments import SEGMENT_SET_SQL
-from ramify.session import shuffle_partitions
+from ramify.session import materialize, shuffle_partitions
 
 _NUMERIC = ("byte", "short", "integer", "long", "float", "double", "decimal")
 
@@ -179,9 +179,11 @@ def node_dictionary(segments: DataFrame, buckets: int | None = None) -> DataFram
         .select(*point_key(["ex", "ey", "ez"], ["ex", "ey", "ez"]))
         .distinct()
     )
-    keyed = points.withColumn(
+    # Spelling is the costly step and the bounds sample, the bucket counts and
+    # the ranking all read the keys, so they are computed once and materialised.
+    keyed = materialize(points.withColumn(
         "_key", F.concat_ws("\t", float32_text("ex"), float32_text("ey"), float32_text("ez"))
-    )
+    ))
     bounds = key_bounds(keyed, "_key", buckets)
     ranked = gap_free_rank(keyed, "_key", bounds, name="_r")
     return ranked.select("ex", "ey", "ez", F.concat(F.lit("@"), F.col("_r").cast("string")).alias("label"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -56,5 +57,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+
+    The rows are cached first, so the checkpoint job saves the cached rows
+    instead of computing them a second time; the saved copy lives in
+    ``spark.checkpoint.dir`` and survives lost executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return frozen
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
