@@ -88,7 +88,7 @@ def clean_daughters(segments: DataFrame, slots: int = 3) -> DataFrame:
     """Keep only daughters that are segment ids, sorted ascending and padded into d1..d4.
 
     Only the first ``slots`` slots are read, so with the default 3 a valid
-    daughter in slot 4 is lost, as in the original cleaning job. Repeats and
+    daughter in slot 4 is lost; pass ``slots=4`` to keep it. Repeats and
     self references are kept. Every other column is unchanged.
     """
     pairs = explode_daughters(segments, slots)
