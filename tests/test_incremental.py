@@ -63,3 +63,22 @@ def test_arrival_counts_restart(spark, data_root, scratch_dir):
     got = spark.read.parquet(latest_snapshot_path(spark, out))
     want = streams.arrival_counts(manifest)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_order_histogram_stream_restart(spark, data_root, scratch_dir):
+    src = os.path.join(data_root, "sf0.001")
+    staged = split_lines(spark, src, os.path.join(scratch_dir, "staged"), parts=2)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    manifest_path = os.path.join(src, "export_files.parquet")
+    out, ck = os.path.join(scratch_dir, "histogram"), os.path.join(scratch_dir, "ck")
+    for i, part in enumerate(staged):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(landing, f"part{i}.parquet"))
+        streams.start_order_histogram(spark, landing, manifest_path, out, ck, available_now=True).awaitTermination()
+    from ramify.sources.text_io import latest_snapshot_path
+    got = sorted(tuple(r) for r in spark.read.parquet(latest_snapshot_path(spark, out)).collect())
+    latest = versions.merge_export_updates(ingest.ingest_export(tables.lines(spark, src)), tables.manifest(spark, src))
+    want = sorted(tuple(r) for r in latest.groupBy("ord").count().collect())
+    assert got == want
