@@ -97,3 +97,12 @@ def test_run_ingest_writes_both_outputs(spark, data_root, scratch_dir):
     assert spark.read.parquet(bad_path).count() == ingest.quarantined_lines(lines).count()
     assert text_io.latest_snapshot_path(spark, os.path.join(scratch_dir, "prepared")).endswith(
         os.path.basename(prepared_path))
+
+
+def test_run_build_network_writes_snapshots(spark, scratch_dir):
+    net_dir, bad_dir = os.path.join(scratch_dir, "network"), os.path.join(scratch_dir, "quarantine")
+    pipelines.run_build_network(frame(spark), net_dir, bad_dir)
+    net = spark.read.parquet(text_io.latest_snapshot_path(spark, net_dir))
+    assert sorted(r.id for r in net.collect()) == [1, 2, 3, 4, 5, 7, 10, 12]
+    assert sorted(r.end_node for r in net.collect()) == list(range(2, 10))
+    assert spark.read.parquet(text_io.latest_snapshot_path(spark, bad_dir)).count() == 0
