@@ -23,6 +23,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ramify.operators.joins import split_join
 from ramify.operators.points import geometry_links, largest_parent
 from ramify.operators.references import daughter_links
 from ramify.operators.segments import SEGMENT_SET_SQL
@@ -67,25 +68,26 @@ def _chain_rounds(n: int) -> int:
 
 # Connected components -------------------------------------------------------------------
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id connected to each node.
 
     ``nodes`` has column id; ``edges`` has src, dst (undirected, any ids in
-    nodes). Isolated nodes are their own component.
+    nodes). Isolated nodes are their own component. The rounds go on until every
+    component is a star around its smallest id, which they always reach.
     """
     e = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct()
     e = _freeze(e)
-    for _ in range(max_rounds):
+    while True:
         # Large star: link every larger neighbour of u to the smallest of u's neighbourhood.
         both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
         m = both.groupBy("u").agg(F.min("v").alias("_m"))
-        large = both.join(m, "u").where(F.col("v") > F.col("u")).select(
+        large = split_join(both, m, "u").where(F.col("v") > F.col("u")).select(
             F.col("v").alias("a"), F.least("_m", "u").alias("b")).distinct()
         # Small star: link u and its smaller neighbours to the smallest of them.
         m2 = large.groupBy("a").agg(F.min("b").alias("_m"))
-        joined = large.join(m2, "a")
+        joined = split_join(large, m2, "a")
         small = joined.where(F.col("b") != F.col("_m")).select(F.col("b").alias("a"), F.col("_m").alias("b")) \
             .unionByName(joined.select("a", F.col("_m").alias("b"))).distinct()
         e = _freeze(small)
@@ -122,7 +124,7 @@ def geometry_components(segments: DataFrame) -> DataFrame:
 
 # Depth ------------------------------------------------------------------------------------
 
-def depth_from_root(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def depth_from_root(segments: DataFrame) -> DataFrame:
     """(id, depth): fewest daughter links from any top segment; null when no top reaches it.
 
     When no segment is the daughter of two others, every segment has at most
@@ -144,7 +146,7 @@ def depth_from_root(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
                        .select("id", F.lit(0).alias("depth")))
     levels = [frontier]
     visited = frontier
-    for _ in range(max_rounds):
+    while True:
         nxt = frontier.join(links, frontier.id == links.src).select(
             F.col("dst").alias("id"), (F.col("depth") + 1).alias("depth")).distinct()
         nxt = _freeze(nxt.join(visited.select("id"), "id", "left_anti"))
@@ -162,7 +164,7 @@ def depth_from_root(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
 
 # Bottom-up (leaves first) -----------------------------------------------------------------
 
-def _bottom_up(segments: DataFrame, max_rounds: int = 100000) -> tuple[DataFrame, DataFrame]:
+def _bottom_up(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolve nodes leaves-first over distinct non-self daughter links.
 
     Returns (resolved, links) where resolved has (id, size, strahler, impure):
@@ -181,7 +183,7 @@ def _bottom_up(segments: DataFrame, max_rounds: int = 100000) -> tuple[DataFrame
         "id", F.lit(0).cast("bigint").alias("size"), F.lit(1).alias("strahler"), F.col("_merge").alias("impure")))
     done = [frontier]
     partial = None
-    for _ in range(max_rounds):
+    while True:
         per_value = links.join(frontier, links.dst == frontier.id).groupBy("src", "strahler").agg(
             F.count(F.lit(1)).alias("_c"), F.sum(F.col("size") + 1).alias("_s"), F.max("impure").alias("_i"))
         contrib = per_value.groupBy("src").agg(
@@ -230,7 +232,7 @@ def strahler_order(segments: DataFrame) -> DataFrame:
     return out.select("id", "ord", F.col("strahler").cast("int").alias("strahler"), matches.alias("matches"))
 
 
-def subtree_size(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def subtree_size(segments: DataFrame) -> DataFrame:
     """(id, n_descendants): distinct segments reachable by one or more daughter links.
 
     Where no segment at or below a node has two parents, the subtree is a tree
@@ -240,7 +242,7 @@ def subtree_size(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
     node contributes itself plus its tree-shaped children's subtrees.
     """
     segments = _narrow(segments, *_SLOTS)
-    resolved, links = _bottom_up(segments, max_rounds)
+    resolved, links = _bottom_up(segments)
     pure = resolved.where(~F.col("impure")).select("id", "size")
     region = _freeze(segments.select("id").join(pure.select("id"), "id", "left_anti"))
     if region.isEmpty():
@@ -255,7 +257,7 @@ def subtree_size(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
         region.withColumnRenamed("id", "dst"), "dst", "left_semi")
     reach = _freeze(rlinks.select(F.col("src").alias("v"), F.col("dst").alias("u")).distinct())
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(rlinks, frontier.u == rlinks.src).select("v", F.col("dst").alias("u")).distinct()
         new = _freeze(step.join(reach, ["v", "u"], "left_anti"))
         if new.isEmpty():
@@ -271,7 +273,7 @@ def subtree_size(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
 
 # Cycles ------------------------------------------------------------------------------------
 
-def reference_cycles(segments: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def reference_cycles(segments: DataFrame) -> DataFrame:
     """(id, cycle_min) for segments on a directed cycle of daughter references.
 
     Only nodes that never resolve leaves-first can lie on a cycle of two or
@@ -280,7 +282,7 @@ def reference_cycles(segments: DataFrame, max_rounds: int = 100000) -> DataFrame
     from each colour's root. A self reference is a cycle of its own.
     """
     segments = _narrow(segments, *_SLOTS)
-    resolved, links = _bottom_up(segments, max_rounds)
+    resolved, links = _bottom_up(segments)
     candidates = _freeze(segments.select("id").join(resolved.select("id"), "id", "left_anti"))
     found = []
     remaining = candidates
@@ -289,7 +291,7 @@ def reference_cycles(segments: DataFrame, max_rounds: int = 100000) -> DataFrame
             remaining.withColumnRenamed("id", "dst"), "dst", "left_semi")
         e = _freeze(e)
         color = _freeze(remaining.select("id", F.col("id").alias("c")))
-        for _ in range(max_rounds):
+        while True:
             pushed = e.join(color.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(F.min("c").alias("_c"))
             new = color.join(pushed.withColumnRenamed("dst", "id"), "id", "left").select(
                 "id", F.least("c", F.coalesce("_c", "c")).alias("c"))
@@ -302,7 +304,7 @@ def reference_cycles(segments: DataFrame, max_rounds: int = 100000) -> DataFrame
             color.withColumnRenamed("id", "dst").withColumnRenamed("c", "cd"), "dst").where(F.col("cs") == F.col("cd"))
         same = _freeze(same.select("src", "dst", F.col("cs").alias("c")))
         member = _freeze(color.where(F.col("id") == F.col("c")))
-        for _ in range(max_rounds):
+        while True:
             back = same.join(member.withColumnRenamed("id", "dst"), ["dst", "c"]).select(
                 F.col("src").alias("id"), "c").distinct()
             new = _freeze(back.join(member, ["id", "c"], "left_anti"))

@@ -5,11 +5,10 @@ slot. References can dangle (name no segment), repeat, point at the segment
 itself, or leave gaps. These operators turn slots into (id, daughter) pairs,
 keep the pairs whose daughter exists, and pack them back into slots.
 
-Validation is a semi-join of the pairs against the segment ids. The pairs are
-shuffled by daughter; the id side comes straight out of the segment-set
-aggregation, which is already hash-partitioned by id, so only the narrow pairs
-move. Adaptive execution turns the join into a broadcast when the id side is
-measured to be small.
+Validation is a semi-join of the pairs against the segment ids. Only these two
+narrow sides are shuffled, in a way that lets adaptive execution divide the
+partition of a daughter that very many segments name, and turn the join into a
+broadcast when the id side is measured to be small.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ramify.functions.slots import padded, slot, slot_array
+from ramify.operators.joins import split_join
 from ramify.operators.segments import SEGMENT_SET_SQL
 from ramify.schemas import SEGMENT_COLUMNS, SLOT_COLUMNS
 
@@ -48,7 +48,7 @@ def _ids_as(segments: DataFrame, name: str) -> DataFrame:
 def valid_edges(segments: DataFrame, slots: int = 3) -> DataFrame:
     """Pairs whose daughter is a segment id, plus one (id, 0) marker per segment."""
     pairs = explode_daughters(segments, slots)
-    kept = pairs.join(_ids_as(segments, "daughter"), "daughter", "left_semi").select("id", "daughter")
+    kept = split_join(pairs, _ids_as(segments, "daughter"), "daughter", "left_semi").select("id", "daughter")
     markers = segments.select("id", F.lit(0).cast("bigint").alias("daughter"))
     return kept.unionByName(markers)
 
@@ -92,7 +92,7 @@ def clean_daughters(segments: DataFrame, slots: int = 3) -> DataFrame:
     self references are kept. Every other column is unchanged.
     """
     pairs = explode_daughters(segments, slots)
-    kept = pairs.join(_ids_as(segments, "daughter"), "daughter", "left_semi")
+    kept = split_join(pairs, _ids_as(segments, "daughter"), "daughter", "left_semi")
     packed = kept.groupBy("id").agg(F.array_sort(F.collect_list("daughter")).alias("_kids"))
     others = [c for c in segments.columns if c not in SLOT_COLUMNS]
     joined = segments.select(*others).join(packed, "id", "left")
@@ -108,7 +108,7 @@ def _ordered(others, slot_cols):
 
 def dangling_references(segments: DataFrame) -> DataFrame:
     """Every (id, slot, daughter) whose nonzero daughter is not a segment id."""
-    return explode_slots(segments, 4).join(_ids_as(segments, "daughter"), "daughter", "left_anti").select(
+    return split_join(explode_slots(segments, 4), _ids_as(segments, "daughter"), "daughter", "left_anti").select(
         "id", "slot", "daughter"
     )
 
@@ -147,7 +147,7 @@ def daughter_links(segments: DataFrame, include_self: bool = False) -> DataFrame
     pairs = explode_slots(segments, 4).select(F.col("id").alias("src"), F.col("daughter").alias("dst"))
     if not include_self:
         pairs = pairs.where(F.col("src") != F.col("dst"))
-    return pairs.join(_ids_as(segments, "dst"), "dst", "left_semi").select("src", "dst").distinct()
+    return split_join(pairs, _ids_as(segments, "dst"), "dst", "left_semi").select("src", "dst").distinct()
 
 
 # Reference SQL (DuckDB) over the segment set `s`; null slots read as 0.
