@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ramify.operators.joins import split_join
 from ramify.session import materialize
 
 #: log2 of the sketch size; the estimate's standard error is about 1.04 / sqrt(2 ** bits).
@@ -41,7 +42,7 @@ def shared_lines(docs: DataFrame, key: str, text: str, site: str, min_chars: int
     lines = split.where(F.length(F.btrim("_line", F.lit(" \t\r"))) >= min_chars).select(
         "row", "key", "site", line_hash(F.col("_line")).alias("line"))
     spread = lines.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a != b")
-    return lines.join(spread.select("line"), "line", "left_semi")
+    return split_join(lines, spread.select("line"), "line", "left_semi")
 
 
 def boilerplate(shared: DataFrame, min_sites: int) -> DataFrame:
@@ -51,7 +52,7 @@ def boilerplate(shared: DataFrame, min_sites: int) -> DataFrame:
         F.min("key").alias("first"))
     sketched = materialize(sketched.where(F.col("n_sites") >= min_sites * (1 - NEAR) - 1))
     near = F.col("n_sites") <= min_sites * (1 + NEAR) + 1
-    exact = shared.join(sketched.where(near).select("line"), "line", "left_semi") \
+    exact = split_join(shared, sketched.where(near).select("line"), "line", "left_semi") \
         .select("line", "site").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n_sites"))
     counted = exact.where(F.col("n_sites") >= min_sites).join(sketched.select("line", "first"), "line")
     return sketched.where(~near).unionByName(counted)
@@ -69,7 +70,7 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     shared = materialize(shared_lines(docs, key, text, site, min_chars))
     lines = boilerplate(shared, min_sites)
-    gone = shared.join(lines.select("line", "first"), "line").where(~F.col("key").eqNullSafe(F.col("first"))) \
+    gone = split_join(shared, lines.select("line", "first"), "line").where(~F.col("key").eqNullSafe(F.col("first"))) \
         .groupBy("row").agg(F.collect_set("line").alias("_gone"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), "n_removed")]
     marked = docs.withColumn("_row", _row(key, text)).join(gone.withColumnRenamed("row", "_row"), "_row", "left")
