@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ramify.llm import (decontaminate, language_id, line_dedup, packing, quality_rules, secret_scan, sharding, simhash)
+from ramify.llm import (decontaminate, language_id, line_dedup, packing, pseudo_likelihood, quality_rules, secret_scan,
+                        sharding, simhash)
 from ramify.sources.tables import load_table
 
 #: Rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
@@ -77,3 +78,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     live = F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live")
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text(F.col("base")), 256).alias("base_sha256"),
                         secret_scan.span_text(F.col("spans")).alias("spans"), live)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_words, log_likelihood, mean_log_likelihood) of every document."""
+    return pseudo_likelihood.score_documents(load_table(spark, folder, "documents"))
