@@ -13,5 +13,12 @@ Each module holds one operator that takes and returns DataFrames:
 * ``pseudo_likelihood``  scores documents with a bidirectional window network
 * ``preferences``    renders chosen and rejected conversations as masked pairs
 
-``queries`` applies them to a folder of tables.
+``queries`` applies them to a folder of tables. Tasks carry this package's
+functions with them, so executors need no copy of it.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

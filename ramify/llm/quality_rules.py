@@ -94,24 +94,27 @@ def standard_rules(text: str = "text") -> list[Rule]:
     return [
         Rule("symbols", F.col("n_symbols") > 0.1 * F.col("n_words")),
         Rule("word_length", (F.col("word_chars") > 12 * F.col("n_words")) | (F.col("word_chars") < 2 * F.col("n_words"))),
-        Rule("duplicate_lines", F.col("n_dup_lines") > 0.3 * lines),
-        Rule("few_letters", F.regexp_count(body, F.lit(r"\p{L}")) < 0.6 * F.col("word_chars")),
+        Rule("duplicate_lines", F.col("n_dup_lines") > 0.5 * lines),
+        Rule("few_letters", F.regexp_count(body, F.lit(r"\p{L}")) < 0.5 * F.col("word_chars")),
         Rule("unfinished_lines", F.regexp_count(body, F.lit(r"(?m)(\.\.\.|…)[ \t]*$")) > 0.3 * lines),
         Rule("bullets", F.regexp_count(body, F.lit(r"(?m)^[ \t]*[-*•]")) > 0.9 * lines),
     ]
 
 
-def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> list[Rule]:
-    """``rules`` by measured rejections per second on about ``sample_rows`` rows, best first.
+def draw_sample(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """About ``rows`` rows, to measure rules on; all of them if there are no more."""
+    return docs.sample(min(1.0, rows / max(docs.count(), 1)), seed=5)
 
-    Ties and an empty table keep the given order.
+
+def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """``rules`` by measured rejections per second on ``sample``, best first.
+
+    Ties and an empty sample keep the given order.
     """
-    total = docs.count()
-    if not total or len(rules) < 2:
-        return list(rules)
-    sample = docs.sample(min(1.0, sample_rows / total), seed=5).persist(StorageLevel.MEMORY_AND_DISK)
+    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sample.count()
+        if not sample.count():
+            return list(rules)
 
         def run(condition: Column) -> tuple[float, int]:
             began = time.perf_counter()

@@ -63,9 +63,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and whether it passes the quality rules."""
-    measured = quality_rules.measure_text(load_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
     base = quality_rules.base_rule()
-    rules = quality_rules.order_rules(measured, [base, *quality_rules.standard_rules()])
+    sample = quality_rules.measure_text(quality_rules.draw_sample(docs))
+    rules = quality_rules.order_rules(sample, [base, *quality_rules.standard_rules()])
+    measured = quality_rules.measure_text(docs)
     judged = quality_rules.apply_rules(measured.withColumn("base_failed", base.rejects), rules)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          F.col("rejected_by").isNull().alias("kept"), "rejected_by")
