@@ -75,9 +75,8 @@ class Packer:
 
     def add(self, example, tokens: int, without_loss: int = 0) -> Iterator[list]:
         start = 0
-        # Sequences that a long example fills alone come straight off its front.
-        while tokens - start > self.limits.tokens and max(
-                0, without_loss - start) + self.limits.loss_tokens >= self.limits.tokens:
+        # Where loss has no limit of its own, a long example fills whole sequences alone.
+        while tokens - start > self.limits.tokens and self.limits.loss_tokens >= self.limits.tokens:
             yield [(example, start, self.limits.tokens)]
             start += self.limits.tokens
         self.examples.append(example)
