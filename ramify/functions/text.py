@@ -10,12 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TAB = "\t"
-# White space trimmed around a field: space, tab, carriage return, line feed,
-# form feed and vertical tab.
-WHITE_SPACE = " \t\r\n\f\u000b"
+# White space trimmed around a field: space, tab and carriage return.
+WHITE_SPACE = " \t\r"
 # A decimal number: optional sign, digits with an optional point (or a point
 # and digits), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 _BIGINT_MAX = 9223372036854775807
 
 
@@ -102,12 +101,14 @@ def _shortest_parts(v: Column):
     Returns a struct (digits bigint, scale int) meaning ``digits * 10^scale``.
     For each digit count k = 1..9 the magnitude is rounded half-to-even to k
     significant digits and the first candidate that parses back to the same
-    float32 wins; nine digits always suffice. Powers of ten are applied by
+    float32 wins; nine digits always suffice. A power of two reaches further up
+    than down, so there the next number up is tried as well. Powers of ten are applied by
     multiplication when exact, so ties such as 19781.0625 resolve to the even
     digit, as shortest-spelling algorithms do.
     """
     a = F.abs(v.cast("double"))
     e0 = F.floor(F.log10(a)).cast("int")
+    power_of_two = F.pow(F.lit(2.0), F.round(F.log2(a))) == a
 
     def with_exponent(e0c):
         e = F.when(a >= _pow10(e0c + 1), e0c + 1).when(a < _pow10(e0c), e0c - 1).otherwise(e0c)
@@ -119,9 +120,11 @@ def _shortest_parts(v: Column):
                 digits = F.bround(
                     F.when(scale <= 0, a * _pow10(-scale)).otherwise(a / _pow10(scale))
                 ).cast("bigint")
-                ok = F.concat(digits.cast("string"), F.lit("E"), scale.cast("string")).cast("float") == F.abs(v)
-                cand = F.struct(digits.alias("digits"), scale.alias("scale"))
-                choice = F.when(ok, cand) if choice is None else choice.when(ok, cand)
+                for number, allowed in ((digits, F.lit(True)), (digits + 1, power_of_two)):
+                    text = F.concat(number.cast("string"), F.lit("E"), scale.cast("string"))
+                    ok = allowed & (text.cast("float") == F.abs(v))
+                    cand = F.struct(number.alias("digits"), scale.alias("scale"))
+                    choice = F.when(ok, cand) if choice is None else choice.when(ok, cand)
             return choice
 
         return _let(e, pick)

@@ -20,9 +20,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ramify.functions.text import positive_zero
 from ramify.operators.joins import split_join
 from ramify.operators.points import geometry_links, largest_parent
 from ramify.operators.references import daughter_links
@@ -164,6 +165,13 @@ def depth_from_root(segments: DataFrame) -> DataFrame:
 
 # Bottom-up (leaves first) -----------------------------------------------------------------
 
+def depth_profile(segments: DataFrame) -> DataFrame:
+    """(a1, max_depth, mean_depth, n_unreached) per network: how deep it is and what no top reaches."""
+    depths = segments.select("id", positive_zero("a1").alias("a1")).join(depth_from_root(segments), "id")
+    return depths.groupBy("a1").agg(F.max("depth").alias("max_depth"), F.avg("depth").alias("mean_depth"),
+                                    F.count_if(F.col("depth").isNull()).alias("n_unreached"))
+
+
 def _bottom_up(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolve nodes leaves-first over distinct non-self daughter links.
 
@@ -327,6 +335,11 @@ def reference_cycles(segments: DataFrame) -> DataFrame:
 
 # Path length ------------------------------------------------------------------------------
 
+def segment_length() -> Column:
+    """Distance between a segment's points, computed in double precision."""
+    return F.sqrt(sum(((F.col(f"e{c}").cast("double") - F.col(f"s{c}").cast("double")) ** 2 for c in "xyz"), F.lit(0.0)))
+
+
 def path_length_to_root(segments: DataFrame) -> DataFrame:
     """(id, path_length): own length plus every length up the chosen-parent chain.
 
@@ -336,9 +349,7 @@ def path_length_to_root(segments: DataFrame) -> DataFrame:
     gets null, as does a chain with a null length.
     """
     segments = _narrow(segments, *_POINTS)
-    length = F.sqrt((F.col("ex") - F.col("sx")) ** 2 + (F.col("ey") - F.col("sy")) ** 2
-                    + (F.col("ez") - F.col("sz")) ** 2)
-    base = segments.select("id", length.cast("double").alias("acc"))
+    base = segments.select("id", segment_length().alias("acc"))
     state = base.join(largest_parent(segments), "id", "left").select("id", F.col("parent").alias("anc"), "acc")
     done = _pointer_jump(state, _chain_rounds(segments.count()))
     return done.select("id", F.when(F.col("anc").isNull(), F.col("acc")).alias("path_length"))

@@ -13,10 +13,12 @@ files are split into runs, which is what makes incremental merging safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ramify.functions.slots import slot_array
 from ramify.operators.ingest import INGEST_EXPORT_SQL
+from ramify.operators.joins import split_join
 from ramify.schemas import SEGMENT_COLUMNS, VALUE_COLUMNS
 
 ARRIVAL = ["received_at", "file_id", "line_no"]
@@ -45,10 +47,42 @@ def merge_export_updates(prepared: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def merge_into(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` (rows with arrival columns) into ``current`` (latest rows, same columns)."""
-    cols = ["id"] + ARRIVAL + VALUE_COLUMNS
+    """Upsert ``updates`` into ``current``, both with arrival columns and the ``run`` that merged each row.
+
+    A row that is merged again keeps its first run.
+    """
+    cols = ["id", *ARRIVAL, *VALUE_COLUMNS, "run"]
     both = updates.select(*cols) if current is None else current.select(*cols).unionByName(updates.select(*cols))
-    return latest_versions(both)
+    newest = F.struct(*ARRIVAL, *VALUE_COLUMNS, (-F.col("run")).alias("run"))
+    best = both.groupBy("id").agg(F.max(newest).alias("_v"))
+    return best.select("id", *[F.col(f"_v.{c}").alias(c) for c in ARRIVAL + VALUE_COLUMNS], (-F.col("_v.run")).alias("run"))
+
+
+def segment_history(prepared: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(id, valid_from, valid_to, 15 value columns): every version of each segment and when it was in force.
+
+    Of an id's rows received at one time only the last counts. A version starts
+    where any value differs from the row before, and ends where the next starts.
+    """
+    values = F.struct(*VALUE_COLUMNS)
+    per_time = with_arrival(prepared, manifest).groupBy("id", "received_at").agg(
+        F.max(F.struct("file_id", "line_no", values.alias("v"))).alias("_last"))
+    in_order = Window.partitionBy("id").orderBy("received_at")
+    before = F.lag("_v").over(in_order)
+    starts = per_time.select("id", "received_at", F.col("_last.v").alias("_v")).withColumn(
+        "_new", before.isNull() | ~F.col("_v").eqNullSafe(before)).where("_new")
+    return starts.select("id", F.col("received_at").alias("valid_from"),
+                         F.lead("received_at").over(in_order).alias("valid_to"), "_v.*")
+
+
+def orphan_daughters_by_file(prepared: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(file_id, path, n_references, daughters): references of each listed file that point at no delivered segment."""
+    listed = prepared.join(manifest.select("file_id", "path"), "file_id")
+    pairs = listed.select("file_id", "path", "id", F.explode(slot_array(4)).alias("daughter")).where(
+        "daughter != 0").distinct()
+    orphans = split_join(pairs, listed.select(F.col("id").alias("daughter")).distinct(), "daughter", "left_anti")
+    return orphans.groupBy("file_id", "path").agg(
+        F.count(F.lit(1)).alias("n_references"), F.sort_array(F.collect_set("daughter")).alias("daughters"))
 
 
 def segment_version_history(prepared: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -1,17 +1,22 @@
 """Incremental upsert of delivered export files into the latest-version segment table.
 
-Each run applies only files that no earlier run applied. The table lives in
-numbered snapshots under one folder; a snapshot holds ``segments`` (the latest
-row per id, with its arrival key) and ``applied`` (the file ids merged so far)
-and counts only once its ``_SUCCESS`` marker exists. A run that stops midway
-leaves an unmarked snapshot that later runs ignore, so rerunning never loses
-or double-applies a file. Because "latest wins" is a max over the arrival key,
-applying files in several runs gives the same table as one run over all.
+Each run merges only what has landed since the last one. The table lives in
+numbered snapshots under one folder. A snapshot holds ``segments`` (the latest
+row per id, with its arrival key and the run that merged it), ``ledger`` (how
+many lines of each file are merged) and ``run`` (its number), and counts only
+once its ``_SUCCESS`` marker exists. A run that stops midway leaves an unmarked
+snapshot that later runs ignore.
+
+A listed file is merged when it has another number of lines than the ledger
+says, so late lines are picked up, and files that the manifest does not list yet
+wait. Merging a line twice changes nothing, because "latest wins" is a max over
+the arrival key: several runs give the same table as one run over all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ramify.operators.ingest import ingest_export
 from ramify.operators.versions import merge_into
@@ -20,25 +25,26 @@ from ramify.sources.text_io import latest_snapshot_path, mark_complete, new_snap
 
 
 def apply_export_updates(spark: SparkSession, lines: DataFrame, manifest: DataFrame, table_dir: str) -> str:
-    """Merge the lines of not-yet-applied listed files into the table; returns the new snapshot path."""
+    """Merge newly landed lines of listed files into the table; returns the new snapshot's path."""
     previous = latest_snapshot_path(spark, table_dir)
+    current = spark.read.parquet(f"{previous}/segments") if previous else None
+    run = spark.read.parquet(f"{previous}/run").first()[0] + 1 if previous else 1
+    listed = manifest.select("file_id", "received_at")
+    landed = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines")).join(
+        listed.select("file_id"), "file_id", "left_semi")
+    changed = landed
     if previous:
-        current = spark.read.parquet(f"{previous}/segments")
-        applied = spark.read.parquet(f"{previous}/applied")
-    else:
-        current = None
-        applied = spark.createDataFrame([], "file_id bigint")
-    new_files = manifest.select("file_id", "received_at").join(applied, "file_id", "left_anti")
-    updates = ingest_export(lines).join(new_files, "file_id")
-    merged = merge_into(current, updates)
+        changed = landed.join(spark.read.parquet(f"{previous}/ledger"), ["file_id", "n_lines"], "left_anti")
+    fresh = ingest_export(lines.join(changed, "file_id", "left_semi")).join(listed, "file_id")
     path = new_snapshot_path(spark, table_dir)
-    merged.write.parquet(f"{path}/segments")
-    applied.unionByName(new_files.select("file_id")).distinct().write.parquet(f"{path}/applied")
+    merge_into(current, fresh.withColumn("run", F.lit(run))).write.parquet(f"{path}/segments")
+    landed.write.parquet(f"{path}/ledger")
+    spark.range(1).select(F.lit(run).alias("run")).write.parquet(f"{path}/run")
     mark_complete(spark, path)
     return path
 
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(id, file_id, line_no, 15 value columns) of the newest complete snapshot."""
+    """(id, file_id, line_no, 15 value columns, run) of the newest complete snapshot."""
     path = latest_snapshot_path(spark, table_dir)
-    return spark.read.parquet(f"{path}/segments").select("id", "file_id", "line_no", *VALUE_COLUMNS)
+    return spark.read.parquet(f"{path}/segments").select("id", "file_id", "line_no", *VALUE_COLUMNS, "run")

@@ -338,3 +338,20 @@ def reference_cycles(spark, tables_dir):
 def path_length_to_root(spark, tables_dir):
     """Geometric length from each segment up its chosen-parent chain."""
     return graph.path_length_to_root(_segment_set(spark, tables_dir))
+
+
+def network_depth_profile(spark, tables_dir):
+    """Greatest and mean depth of each network, and its segments that no top reaches."""
+    return graph.depth_profile(_segment_set(spark, tables_dir))
+
+
+def segment_history(spark, tables_dir):
+    """Every version of each segment with the period it was in force."""
+    prepared = ingest.ingest_export(tables.lines(spark, tables_dir))
+    return versions.segment_history(prepared, tables.manifest(spark, tables_dir))
+
+
+def orphan_daughters_by_file(spark, tables_dir):
+    """Per delivered file, the daughter references that point at no segment."""
+    prepared = ingest.ingest_export(tables.lines(spark, tables_dir))
+    return versions.orphan_daughters_by_file(prepared, tables.manifest(spark, tables_dir))

@@ -6,9 +6,9 @@ checkpoint folder, so a stopped job restarts where it left off:
 * ``start_ingest`` appends validated rows and quarantined lines through two
   file sinks. File sinks commit each micro-batch through their own log, so a
   restarted batch is never written twice.
-* ``start_order_histogram`` keeps the latest version of every id in Spark's
-  state store (a streaming ``max`` over the arrival key) and publishes the
-  histogram of their orders as a numbered snapshot per micro-batch.
+* ``start_order_histogram`` keeps a table of every id's latest version beside
+  its checkpoint and publishes the histogram of their orders as a numbered
+  snapshot per micro-batch.
 * ``start_arrival_counts`` aggregates the file manifest per UTC arrival day.
 
 The ``(spark, tables_dir)`` functions run a job to completion over everything
@@ -28,7 +28,8 @@ from ramify.operators.ingest import classify, typed_segments
 from ramify.operators.versions import LATEST_CTE
 from ramify.schemas import LINE_SCHEMA, MANIFEST_SCHEMA
 from ramify.session import checkpoint_dir
-from ramify.sources.text_io import latest_snapshot_path, new_snapshot_path
+from ramify.sources.tables import table_path
+from ramify.sources.text_io import latest_snapshot_path, mark_complete, new_snapshot_path
 
 _DAY_MICROS = 86_400_000_000
 
@@ -76,19 +77,33 @@ def start_order_histogram(spark: SparkSession, lines_dir: str, manifest_path: st
                           max_files: int | None = None) -> StreamingQuery:
     """Order histogram of the latest version of every id, updated per micro-batch.
 
-    The manifest is read as a table when each micro-batch runs, so lines are
-    matched with every file listed by then.
+    Each micro-batch reads the manifest anew. Lines of files that it does not
+    list yet are kept and tried again with every later batch.
     """
     c = classify(_stream(spark, lines_dir, LINE_SCHEMA, pattern, max_files))
-    valid = c.where(F.col("reason").isNull() & ~F.col("zero_id")).select(
-        "file_id", "line_no", *typed_segments(c))
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select("file_id", "received_at")
-    arrived = valid.join(manifest, "file_id")
-    latest = arrived.groupBy("id").agg(F.max(F.struct("received_at", "file_id", "line_no", "ord")).alias("_v"))
-    query = latest.writeStream.outputMode("complete").option(
-        "checkpointLocation", os.path.join(checkpoint_root, "order_histogram")).foreachBatch(
-        lambda batch, batch_id: _publish(output_dir)(
-            batch.groupBy(F.col("_v.ord").alias("ord")).agg(F.count(F.lit(1)).alias("n")), batch_id))
+    valid = c.where(F.col("reason").isNull() & ~F.col("zero_id")).select("file_id", "line_no", *typed_segments(c))
+    state_dir = os.path.join(checkpoint_root, "order_histogram_state")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.select("id", "file_id", "line_no", "ord")
+        previous = latest_snapshot_path(session, state_dir)
+        if previous:
+            rows = rows.unionByName(session.read.parquet(f"{previous}/waiting"))
+        listed = session.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select("file_id", "received_at")
+        newest = rows.join(listed, "file_id").select("id", F.struct("received_at", "file_id", "line_no", "ord").alias("v"))
+        if previous:
+            newest = newest.unionByName(session.read.parquet(f"{previous}/latest"))
+        path = new_snapshot_path(session, state_dir)
+        newest.groupBy("id").agg(F.max("v").alias("v")).write.parquet(f"{path}/latest")
+        rows.join(listed, "file_id", "left_anti").write.parquet(f"{path}/waiting")
+        # A batch that runs again after a stop merges the same rows, which changes nothing.
+        mark_complete(session, path)
+        latest = session.read.parquet(f"{path}/latest")
+        _publish(output_dir)(latest.groupBy(F.col("v.ord").alias("ord")).agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    query = valid.writeStream.option(
+        "checkpointLocation", os.path.join(checkpoint_root, "order_histogram")).foreachBatch(update)
     return _trigger(query, available_now).start()
 
 
@@ -116,20 +131,18 @@ def _workspace(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def _table_file(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
-
-
-def _pattern(name: str) -> str:
-    return f"{name}.parquet"
+def _table(tables_dir: str, name: str) -> str:
+    """A table's path as a pattern, which a file stream accepts for one file as well as for a folder of them."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def ingest_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming ingest over every landed line and return the appended prepared rows."""
     ws = _workspace(spark, "ingest")
     prepared, quarantine = os.path.join(ws, "prepared"), os.path.join(ws, "quarantine")
-    for q in start_ingest(spark, tables_dir, prepared, quarantine, os.path.join(ws, "checkpoints"),
-                          available_now=True, pattern=_pattern("seg_lines")):
+    for q in start_ingest(spark, _table(tables_dir, "seg_lines"), prepared, quarantine,
+                          os.path.join(ws, "checkpoints"), available_now=True):
         q.awaitTermination()
     return spark.read.parquet(prepared)
 
@@ -138,9 +151,8 @@ def order_histogram_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming order histogram to completion and return its latest snapshot."""
     ws = _workspace(spark, "order-histogram")
     out = os.path.join(ws, "histogram")
-    start_order_histogram(spark, tables_dir, _table_file(tables_dir, "export_files"), out,
-                          os.path.join(ws, "checkpoints"), available_now=True,
-                          pattern=_pattern("seg_lines")).awaitTermination()
+    start_order_histogram(spark, _table(tables_dir, "seg_lines"), table_path(tables_dir, "export_files"), out,
+                          os.path.join(ws, "checkpoints"), available_now=True).awaitTermination()
     return spark.read.parquet(latest_snapshot_path(spark, out))
 
 
@@ -148,8 +160,8 @@ def arrival_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming arrival counts to completion and return the latest snapshot."""
     ws = _workspace(spark, "arrivals")
     out = os.path.join(ws, "counts")
-    start_arrival_counts(spark, tables_dir, out, os.path.join(ws, "checkpoints"), available_now=True,
-                         pattern=_pattern("export_files")).awaitTermination()
+    start_arrival_counts(spark, _table(tables_dir, "export_files"), out, os.path.join(ws, "checkpoints"),
+                         available_now=True).awaitTermination()
     return spark.read.parquet(latest_snapshot_path(spark, out))
 
 
