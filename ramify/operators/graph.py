@@ -281,6 +281,19 @@ def subtree_size(segments: DataFrame) -> DataFrame:
 
 # Cycles ------------------------------------------------------------------------------------
 
+def _without_sources(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` without those that no cycle among them leads to: a node with no incoming link goes, again and again."""
+    size = nodes.count()
+    while size:
+        reached = links.join(nodes.withColumnRenamed("id", "src"), "src", "left_semi").select(F.col("dst").alias("id"))
+        nodes = _freeze(split_join(nodes, reached.distinct(), "id", "left_semi"))
+        left = nodes.count()
+        if left == size:
+            break
+        size = left
+    return nodes
+
+
 def reference_cycles(segments: DataFrame) -> DataFrame:
     """(id, cycle_min) for segments on a directed cycle of daughter references.
 
@@ -293,7 +306,8 @@ def reference_cycles(segments: DataFrame) -> DataFrame:
     resolved, links = _bottom_up(segments)
     candidates = _freeze(segments.select("id").join(resolved.select("id"), "id", "left_anti"))
     found = []
-    remaining = candidates
+    # A chain above a cycle is taken off here, a level per round, before any colour has to travel along it.
+    remaining = _without_sources(candidates, links)
     while not remaining.isEmpty():
         e = links.join(remaining.withColumnRenamed("id", "src"), "src", "left_semi").join(
             remaining.withColumnRenamed("id", "dst"), "dst", "left_semi")
@@ -322,7 +336,7 @@ def reference_cycles(segments: DataFrame) -> DataFrame:
         sizes = member.groupBy("c").agg(F.count(F.lit(1)).alias("_n"))
         found.append(_freeze(member.join(sizes.where(F.col("_n") >= 2), "c").select(
             "id", F.col("c").alias("cycle_min"))))
-        remaining = _freeze(remaining.join(member.select("id"), "id", "left_anti"))
+        remaining = _without_sources(_freeze(remaining.join(member.select("id"), "id", "left_anti")), links)
     on_cycle = found[0] if found else None
     for f in found[1:]:
         on_cycle = on_cycle.unionByName(f)

@@ -169,8 +169,8 @@ def cast_to_float(trimmed: DataFrame, column: str = "prepared") -> tuple[DataFra
 
 
 def folder_of(path_col) -> F.Column:
-    """The path component just before the file name, as exact text."""
-    return F.element_at(F.split(path_col, "/"), -2)
+    """The path component just before the file name, as exact text; null for a path without a folder."""
+    return F.try_element_at(F.split(path_col, "/"), F.lit(-2))
 
 
 def tag_by_folder(lines: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -125,7 +125,9 @@ def attach_start_node(segments: DataFrame, end_nodes: DataFrame, root: int = 1)
     """All columns plus start_node: the largest node numbered at the start point, else ``root``.
 
     The end-node side is reduced to one row per point before the join, so a
-    point shared by many segments never multiplies rows.
+    point shared by many segments never multiplies rows. Only ids and points
+    are shuffled by point; the wide rows meet the result on their id, which is
+    expected to be unique.
     """
     best = (
         end_nodes.where(complete("ex", "ey", "ez"))
@@ -133,9 +135,10 @@ def attach_start_node(segments: DataFrame, end_nodes: DataFrame, root: int = 1)
         .groupBy(*_KEY)
         .agg(F.max("node").alias("_best"))
     )
-    keyed = segments.select("*", *point_key(["sx", "sy", "sz"], _KEY))
-    joined = keyed.join(best, _KEY, "left")
-    return joined.select(*segments.columns, F.coalesce("_best", F.lit(root).cast("bigint")).alias("start_node"))
+    keyed = segments.select("id", *point_key(["sx", "sy", "sz"], _KEY))
+    found = keyed.join(best, _KEY).select("id", "_best")
+    return segments.join(found, "id", "left").select(
+        *segments.columns, F.coalesce("_best", F.lit(root).cast("bigint")).alias("start_node"))
 
 
 def start_node_of(segments: DataFrame, ranks: DataFrame, root: int = 1) -> DataFrame:

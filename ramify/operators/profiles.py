@@ -109,7 +109,11 @@ def topology_mismatch(segments: DataFrame) -> DataFrame:
     starts = segments.where(complete("sx", "sy", "sz")).select(
         F.col("id").alias("child"), *point_key(["sx", "sy", "sz"], _KEY))
     geometry = ends.join(starts, _KEY).where(F.col("parent") != F.col("child")).select("parent", "child")
-    only_refs = refs.join(geometry, ["parent", "child"], "left_anti").withColumn("source", F.lit("reference"))
+    other = ["_x", "_y", "_z"]
+    begins = starts.select("child", *[F.col(k).alias(o) for k, o in zip(_KEY, other)])
+    meets = F.struct(*_KEY) == F.struct(*other)
+    only_refs = refs.join(ends, "parent", "left").join(begins, "child", "left").where(
+        F.col("px").isNull() | F.col("_x").isNull() | ~meets).select("parent", "child", F.lit("reference").alias("source"))
     only_geo = geometry.join(refs, ["parent", "child"], "left_anti").withColumn("source", F.lit("geometry"))
     return only_refs.unionByName(only_geo)
 

@@ -164,14 +164,18 @@ def read_tagged(spark: SparkSession, paths: list[str]) -> DataFrame:
 def read_segments_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read 16-field prepared text into typed segment columns.
 
-    Ids and slots must be whole numbers and other fields numbers; a malformed
-    row raises (ANSI casts), so a bad file fails the job instead of being
-    silently skipped.
+    ``path`` is a folder of text files or one that holds snapshots, of which the
+    newest complete one is read. An empty field is null. A row with another
+    number of fields, or with text where a number belongs, raises, so a bad file
+    fails the job instead of being silently skipped.
     """
-    f = spark.read.text(path).select(split_fields("value").alias("_f"))
+    lines = spark.read.text(latest_snapshot_path(spark, path) or path)
+    fields = split_fields("value")
+    wrong = F.raise_error(F.concat(F.lit("expected 16 fields in line: "), F.col("value"))).cast("array<string>")
+    f = lines.select(F.when(F.size(fields) == len(SEGMENT_COLUMNS), fields).otherwise(wrong).alias("_f"))
     cols = []
     for i, c in enumerate(SEGMENT_COLUMNS):
-        field = F.get(F.col("_f"), i)
+        field = F.nullif(F.get(F.col("_f"), F.lit(i)), F.lit(""))
         if c == "id" or c in SLOT_COLUMNS:
             cols.append(field.cast("decimal(38,18)").cast("bigint").alias(c))
         else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fixtures import frame
 from ramify.operators import segments
 from ramify.plans import pipelines
+from ramify.schemas import SEGMENT_COLUMNS, SLOT_COLUMNS
 from ramify.sources import tables, text_io
 
 
@@ -106,3 +107,16 @@ def test_run_build_network_writes_snapshots(spark, scratch_dir):
     assert sorted(r.id for r in net.collect()) == [1, 2, 3, 4, 5, 7, 10, 12]
     assert sorted(r.end_node for r in net.collect()) == list(range(2, 10))
     assert spark.read.parquet(text_io.latest_snapshot_path(spark, bad_dir)).count() == 0
+
+
+def test_written_segments_read_back_with_their_nulls(spark, scratch_dir):
+    kinds = {"id": "bigint", **{c: "bigint" for c in SLOT_COLUMNS}}
+    row = [7, None, 1.5, None, -0.25, 1e-30, 2.0, 3.0, None, 5.0, 6.0, 1, None, 0, 9, 1e9]
+    frame = spark.createDataFrame([tuple(row)], ", ".join(f"{c} {kinds.get(c, 'float')}" for c in SEGMENT_COLUMNS))
+    folder = os.path.join(scratch_dir, "segments")
+    text_io.write_segments_tsv(frame, folder)
+    assert text_io.read_segments_tsv(spark, folder).collect() == frame.collect()
+    short = os.path.join(scratch_dir, "short")
+    spark.createDataFrame([("1\t2",)], "value string").write.text(short)
+    with pytest.raises(Exception, match="expected 16 fields"):
+        text_io.read_segments_tsv(spark, short).collect()
