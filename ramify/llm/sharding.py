@@ -2,13 +2,14 @@
 
 Rows with the same text form a group that is never divided. Groups are ordered
 by their hash and cut into contiguous shards; a binary search finds the
-smallest capacity for which greedy filling needs no more shards than there are,
-and the greedy cuts at that capacity are the shard limits.
+smallest capacity for which greedy filling needs no more shards than there are.
+Within that capacity each cut then goes where it leaves the shards most even, so
+that the last one doesn't pay for the others.
 
 Group sizes never come to the driver as a whole. The search runs on blocks of
 neighbouring groups (a hash range and its total). Any cut's place is known to
 within a few blocks, and only those are divided further, until every block that
-could hold a cut is a single group. The cuts are then exactly those that a
+could hold a cut is a single group. The capacity is then exactly the one that a
 search over all groups would find, from a few thousand block totals per step.
 
 A group at least as large as an average shard takes a shard for itself, and the
@@ -17,6 +18,7 @@ rest is cut into the remaining shards.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,19 +33,39 @@ FIRST_BITS, NEXT_BITS = 12, 6
 ROWS_PER_SLICE = 50_000
 
 
-def greedy_cuts(ends: list[int], sizes: list[int], capacity: int) -> list[int] | None:
-    """Number of blocks before each shard's end when shards are filled in turn; None if a block is too large.
+def shards_needed(ends: list[int], capacity: int, done: int = 0) -> float:
+    """Shards that greedy filling needs for the blocks from ``done`` on; infinite if a block is too large.
 
-    ``ends`` are the running totals of ``sizes``.
+    ``ends`` are the running totals of the block sizes.
     """
-    cuts, done = [], 0
+    shards = 0
     while done < len(ends):
-        filled = ends[done - 1] if done else 0
-        until = bisect_right(ends, filled + capacity)
+        until = bisect_right(ends, (ends[done - 1] if done else 0) + capacity)
         if until == done:
-            return None
-        cuts.append(until)
-        done = until
+            return math.inf
+        done, shards = until, shards + 1
+    return shards
+
+
+def even_cuts(ends: list[int], capacity: int, shards: int) -> list[int]:
+    """Number of blocks before the second and each later shard.
+
+    Each cut goes to the place nearest to an equal share of what is left if the
+    rest still fits, and otherwise as far as the capacity allows.
+    """
+    cuts, done = [], 0
+    for left in range(shards, 1, -1):
+        filled = ends[done - 1] if done else 0
+        reach = bisect_right(ends, filled + capacity)
+        if reach == len(ends) and len(ends) - done <= 1:
+            break
+        share = filled + (ends[-1] - filled) / left
+        near = bisect_right(ends, share)
+        near = min((min(max(i, done + 1), reach) for i in (near, near + 1)), key=lambda i: abs(ends[i - 1] - share))
+        done = near if shards_needed(ends, capacity, near) < left else reach
+        if done == len(ends):
+            break
+        cuts.append(done)
     return cuts
 
 
@@ -53,8 +75,7 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     low, high = max(sizes, default=0), ends[-1] if ends else 0
     while low < high:
         middle = (low + high) // 2
-        cuts = greedy_cuts(ends, sizes, middle)
-        if cuts is not None and len(cuts) <= shards:
+        if shards_needed(ends, middle) <= shards:
             high = middle
         else:
             low = middle + 1
@@ -111,8 +132,7 @@ def find_cuts(groups: DataFrame, shards: int) -> list[int]:
     if not blocks:
         return []
     sizes = [b[2] for b in blocks]
-    cuts = greedy_cuts(_running(sizes), sizes, smallest_capacity(sizes, shards))
-    return [blocks[c][0] for c in cuts[:-1]]
+    return [blocks[c][0] for c in even_cuts(_running(sizes), smallest_capacity(sizes, shards), shards)]
 
 
 def oversized(groups: DataFrame, shards: int) -> list[int]:

@@ -61,15 +61,20 @@ def test_packer_keeps_all_three_limits_and_wastes_little():
 # Sharding ---------------------------------------------------------------------------------------------
 
 @pytest.mark.parametrize("seed", range(3))
-def test_cuts_equal_a_search_over_all_groups(spark, seed):
+def test_largest_shard_is_as_small_as_a_search_over_all_groups_finds(spark, seed):
     rng = random.Random(seed)
     # Places close together share hash ranges, so that blocks have to be divided several times.
     places = sorted({rng.getrandbits(62) for _ in range(300)} | {(1 << 60) + i for i in range(300)})
     sizes = [rng.randint(1, 100) for _ in places]
     groups = spark.createDataFrame(list(zip(places, sizes)), "place long, bytes long")
-    ends = np.cumsum(sizes).tolist()
-    best = sharding.greedy_cuts(ends, sizes, sharding.smallest_capacity(sizes, 7))
-    assert [bisect_left(places, cut) for cut in sharding.find_cuts(groups, 7)] == best[:-1]
+    cuts = [0, *[bisect_left(places, cut) for cut in sharding.find_cuts(groups, 7)], len(places)]
+    shards = [sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])]
+    best = [0, *np.cumsum(sizes).tolist()]  # smallest largest shard over all ways to cut, by dynamic programming
+    for _ in range(6):
+        totals = np.cumsum([0, *sizes])
+        best = [min(max(best[j], totals[i] - totals[j]) for j in range(i + 1)) for i in range(len(totals))]
+    assert len(shards) == 7 and max(shards) == best[-1]
+    assert min(shards) > 0.97 * max(shards)
 
 
 def test_shards_hold_whole_groups_and_number_their_rows(spark):
