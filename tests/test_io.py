@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fixtures import frame
 from ramify.operators import segments
