@@ -102,7 +102,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "id", F.coalesce("component", "id").alias("component"))
 
 
-def _narrow(segments: DataFrame, *cols: str) -> DataFrame:
+def narrow_copy(segments: DataFrame, *cols: str) -> DataFrame:
     """Materialise the id and the given columns once, so later rounds never recompute the input plan."""
     return _freeze(segments.select("id", *cols))
 
@@ -113,13 +113,13 @@ _POINTS = ("sx", "sy", "sz", "ex", "ey", "ez")
 
 def reference_components(segments: DataFrame) -> DataFrame:
     """Components of the undirected daughter-reference graph (valid references, four slots)."""
-    segs = _narrow(segments, *_SLOTS)
+    segs = narrow_copy(segments, *_SLOTS)
     return connected_components(segs.select("id"), daughter_links(segs))
 
 
 def geometry_components(segments: DataFrame) -> DataFrame:
     """Components of the geometric graph (a segment touches each segment ending at its start)."""
-    segs = _narrow(segments, *_POINTS)
+    segs = narrow_copy(segments, *_POINTS)
     return connected_components(segs.select("id"), geometry_links(segs))
 
 
@@ -134,7 +134,7 @@ def depth_from_root(segments: DataFrame) -> DataFrame:
     reaches a top (it runs into a cycle) gets null. Otherwise a breadth-first
     search expands one level per round and never revisits a node.
     """
-    segments = _narrow(segments, *_SLOTS)
+    segments = narrow_copy(segments, *_SLOTS)
     links = _freeze(daughter_links(segments))
     shared = not links.groupBy("dst").count().where(F.col("count") > 1).isEmpty()
     if not shared:
@@ -172,7 +172,7 @@ def depth_profile(segments: DataFrame) -> DataFrame:
                                     F.count_if(F.col("depth").isNull()).alias("n_unreached"))
 
 
-def _bottom_up(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def leaves_first(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolve nodes leaves-first over distinct non-self daughter links.
 
     Returns (resolved, links) where resolved has (id, size, strahler, impure):
@@ -232,8 +232,8 @@ def strahler_order(segments: DataFrame) -> DataFrame:
     Leaves have 1; a parent takes the largest child order m, plus one when two
     or more children have m. Segments on a cycle or above one get null.
     """
-    segments = _narrow(segments, "ord", *_SLOTS)
-    resolved, _ = _bottom_up(segments)
+    segments = narrow_copy(segments, "ord", *_SLOTS)
+    resolved, _ = leaves_first(segments)
     out = segments.select("id", "ord").join(resolved.select("id", "strahler"), "id", "left")
     matches = F.when(F.col("ord").isNull() | F.col("strahler").isNull(), F.lit(None).cast("boolean")) \
         .otherwise(F.col("ord") == F.col("strahler").cast("float"))
@@ -249,8 +249,8 @@ def subtree_size(segments: DataFrame) -> DataFrame:
     set of region nodes each reaches is grown to a fixpoint, and every reached
     node contributes itself plus its tree-shaped children's subtrees.
     """
-    segments = _narrow(segments, *_SLOTS)
-    resolved, links = _bottom_up(segments)
+    segments = narrow_copy(segments, *_SLOTS)
+    resolved, links = leaves_first(segments)
     pure = resolved.where(~F.col("impure")).select("id", "size")
     region = _freeze(segments.select("id").join(pure.select("id"), "id", "left_anti"))
     if region.isEmpty():
@@ -302,8 +302,8 @@ def reference_cycles(segments: DataFrame) -> DataFrame:
     (each node takes the smallest id that reaches it) and a backward sweep
     from each colour's root. A self reference is a cycle of its own.
     """
-    segments = _narrow(segments, *_SLOTS)
-    resolved, links = _bottom_up(segments)
+    segments = narrow_copy(segments, *_SLOTS)
+    resolved, links = leaves_first(segments)
     candidates = _freeze(segments.select("id").join(resolved.select("id"), "id", "left_anti"))
     found = []
     # A chain above a cycle is taken off here, a level per round, before any colour has to travel along it.
@@ -362,7 +362,7 @@ def path_length_to_root(segments: DataFrame) -> DataFrame:
     chain in about log2(chain length) rounds. A chain that repeats a segment
     gets null, as does a chain with a null length.
     """
-    segments = _narrow(segments, *_POINTS)
+    segments = narrow_copy(segments, *_POINTS)
     base = segments.select("id", segment_length().alias("acc"))
     state = base.join(largest_parent(segments), "id", "left").select("id", F.col("parent").alias("anc"), "acc")
     done = _pointer_jump(state, _chain_rounds(segments.count()))

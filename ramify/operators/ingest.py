@@ -127,12 +127,15 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 
 
-def split_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The prepared rows and the quarantine from one shared classification."""
+def split_ingest(lines: DataFrame, place: tuple[str, str] = ("file_id", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """The prepared rows and the quarantine from one shared classification.
+
+    ``place`` names the columns that tell where a line comes from; both results keep them.
+    """
     c = classify(lines)
     valid = c.where(F.col("reason").isNull() & ~F.col("zero_id")).select(
-        "file_id", "line_no", *typed_segments(c))
-    bad = c.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
+        *place, *typed_segments(c))
+    bad = c.where(F.col("reason").isNotNull()).select(*place, "line", "reason")
     return valid, bad
 
 

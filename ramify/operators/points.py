@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from ramify.functions.points import complete, point_key
 from ramify.operators.segments import SEGMENT_SET_SQL
+from ramify.operators.versions import LATEST_CTE
+from ramify.schemas import END_COLUMNS, START_COLUMNS
+from ramify.session import materialize
 
 _KEY = ["px", "py", "pz"]
 
@@ -73,6 +76,16 @@ def parent_table(segments: DataFrame) -> DataFrame:
     return joined.select("id", F.coalesce("parents", F.array().cast("array<bigint>")).alias("parents"))
 
 
+def largest_ids(segments: DataFrame) -> DataFrame:
+    """(px, py, pz, _m1, _m2): the two largest ids ending at each point, so a segment can skip itself."""
+    ends = segments.where(complete("ex", "ey", "ez")).select("id", *point_key(["ex", "ey", "ez"], _KEY))
+    top = ends.groupBy(*_KEY).agg(F.max("id").alias("_m1"))
+    second = (
+        ends.join(top, _KEY).where(F.col("id") < F.col("_m1")).groupBy(*_KEY).agg(F.max("id").alias("_m2"))
+    )
+    return top.join(second, _KEY, "left")
+
+
 def largest_parent(segments: DataFrame) -> DataFrame:
     """(id, parent): the largest other id ending at the segment's start point, or null.
 
@@ -80,24 +93,45 @@ def largest_parent(segments: DataFrame) -> DataFrame:
     node at a point belongs to the largest id there. Only a max per point is
     carried, so no list is built.
     """
-    ends = (
-        segments.where(complete("ex", "ey", "ez"))
-        .select("id", *point_key(["ex", "ey", "ez"], _KEY))
-    )
     starts = segments.where(complete("sx", "sy", "sz")).select(
         F.col("id").alias("child"), *point_key(["sx", "sy", "sz"], _KEY)
     )
-    # The two largest ids per point, so a zero-length segment can skip itself.
-    top = ends.groupBy(*_KEY).agg(F.max("id").alias("_m1"))
-    second = (
-        ends.join(top, _KEY).where(F.col("id") < F.col("_m1")).groupBy(*_KEY).agg(F.max("id").alias("_m2"))
-    )
-    best = top.join(second, _KEY, "left")
+    best = largest_ids(segments)
     joined = starts.join(best, _KEY, "inner")
     parent = F.when(F.col("_m1") != F.col("child"), F.col("_m1")).otherwise(F.col("_m2"))
     return joined.select(F.col("child").alias("id"), parent.alias("parent")).where(F.col("parent").isNotNull())
 
 
+def broken_joins(segments: DataFrame, within: float = 0.25) -> DataFrame:
+    """(id, parent, distance): segments that start close to another segment's end, but at no end exactly.
+
+    ``parent`` is the segment whose end is nearest, at most ``within`` away; at
+    equal distance the largest id wins. Space is divided into cubes a little
+    wider than ``within``, so a start needs to meet only the ends in its own cube
+    and the 26 around it, in an equi-join. Points with a null coordinate are near
+    nothing.
+    """
+    if within <= 0:
+        raise ValueError("within must be positive")
+    segments = materialize(segments.select("id", *START_COLUMNS, *END_COLUMNS))
+    ends = materialize(largest_ids(segments))
+    starts = segments.where(complete(*START_COLUMNS)).select("id", *point_key(START_COLUMNS, ["qx", "qy", "qz"]))
+    loose = starts.join(ends, [F.col(f"q{c}") == F.col(f"p{c}") for c in "xyz"], "left_anti")
+
+    def cube(coordinate: str) -> F.Column:
+        return F.rint(F.col(coordinate).cast("double") / (within * 1.001))
+
+    for c in "xyz":
+        loose = loose.select("*", F.explode(F.array(*[cube(f"q{c}") + step for step in (-1, 0, 1)])).alias(f"c{c}"))
+    near = loose.join(ends.select("*", *[cube(f"p{c}").alias(f"c{c}") for c in "xyz"]), ["cx", "cy", "cz"])
+    apart = F.sqrt(sum(((F.col(f"p{c}").cast("double") - F.col(f"q{c}").cast("double")) ** 2 for c in "xyz"), F.lit(0.0)))
+    parent = F.when(F.col("_m1") != F.col("id"), F.col("_m1")).otherwise(F.col("_m2"))
+    found = near.select("id", parent.alias("parent"), apart.alias("distance")).where(
+        F.col("parent").isNotNull() & (F.col("distance") <= within))
+    nearest = found.groupBy("id").agg(F.min(F.struct("distance", (-F.col("parent")).alias("_p"))).alias("_n"))
+    return nearest.select("id", (-F.col("_n._p")).alias("parent"), F.col("_n.distance").alias("distance"))
+
+
 def distinct_end_points(segments: DataFrame) -> DataFrame:
     """Distinct complete end points, -0.0 output as 0.0."""
     return (
@@ -194,3 +228,13 @@ ZERO_LENGTH_SEGMENTS_SQL = SEGMENT_SET_SQL + """
 SELECT id, a1 FROM s
 WHERE sx IS NOT NULL AND sy IS NOT NULL AND sz IS NOT NULL AND ex IS NOT NULL AND ey IS NOT NULL AND ez IS NOT NULL
   AND sx = ex AND sy = ey AND sz = ez"""
+
+# Over the latest version of every segment, with the default distance.
+BROKEN_JOINS_SQL = LATEST_CTE + """, pairs AS (
+  SELECT c.id, p.id AS parent,
+         sqrt((p.ex::DOUBLE - c.sx) ^ 2 + (p.ey::DOUBLE - c.sy) ^ 2 + (p.ez::DOUBLE - c.sz) ^ 2) AS distance
+  FROM merged c JOIN merged p ON p.id <> c.id AND p.ex BETWEEN c.sx - 1 AND c.sx + 1
+  WHERE NOT EXISTS (SELECT 1 FROM merged q WHERE q.ex = c.sx AND q.ey = c.sy AND q.ez = c.sz)
+)
+SELECT id, arg_min(parent, struct_pack(distance, p := -parent)) AS parent, MIN(distance) AS distance
+FROM pairs WHERE distance <= 0.25 GROUP BY id"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ramify.operators import graph, ingest, numbering, points, profiles, references, segments, versions
+from ramify.operators import branches, graph, ingest, numbering, points, profiles, references, segments, versions
 from ramify.plans import pipelines
 from ramify.sources import tables, text_io
 
@@ -355,3 +355,18 @@ def orphan_daughters_by_file(spark, tables_dir):
     """Per delivered file, the daughter references that point at no segment."""
     prepared = ingest.ingest_export(tables.lines(spark, tables_dir))
     return versions.orphan_daughters_by_file(prepared, tables.manifest(spark, tables_dir))
+
+
+def branching_ratios(spark, tables_dir):
+    """Branches per Strahler order, their mean length and the ratio to the next order."""
+    return branches.branching_ratios(_segment_set(spark, tables_dir))
+
+
+def simplify_network(spark, tables_dir):
+    """Every unbranched run of segments merged into one."""
+    return branches.simplify_network(_segment_set(spark, tables_dir))
+
+
+def broken_joins(spark, tables_dir, within: float = 0.25):
+    """Latest segments that narrowly miss the end of their parent."""
+    return points.broken_joins(merge_export_updates(spark, tables_dir), within)

@@ -13,12 +13,13 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ramify.functions.text import float32_text, split_fields
 from ramify.operators.ingest import folder_of
 from ramify.schemas import SEGMENT_COLUMNS, SLOT_COLUMNS
+from ramify.session import materialize
 
 _SNAPSHOT = re.compile(r"^v(\d{6})(?:-[0-9a-f]+)?$")
 
@@ -161,6 +162,32 @@ def read_tagged(spark: SparkSession, paths: list[str]) -> DataFrame:
                                          F.col("value").alias("line"))
 
 
+def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, line_no, line): every line of every text file below ``folder``, however deep.
+
+    ``path`` is relative to ``folder`` and ``line_no`` counts from 1 in each file,
+    empty lines included. Only a line feed ends a line. Large files are read in
+    blocks by several tasks: a line's number is its place in its block plus the
+    lines of the blocks before it. The lines are stored once in the session's
+    checkpoint folder, so both see the same blocks.
+    """
+    fs, p = _fs(spark, folder)
+    root = fs.makeQualified(p).toUri().getPath().rstrip("/") + "/"
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    # A file's address is a URL, in which a plus sign stands for itself.
+    address = F.regexp_replace(F.col("_metadata.file_path"), "^[A-Za-z0-9+.-]+:(//[^/]*)?", "")
+    address = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    lines = materialize(text.select(
+        F.substr(address, F.lit(len(root) + 1)).alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line")))
+    blocks = lines.groupBy("path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("path", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1)
+                           .alias("_shift"))
+    return lines.join(starts, ["path", "_block"]).select("path", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
+
+
 def read_segments_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read 16-field prepared text into typed segment columns.
 

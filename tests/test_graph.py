@@ -11,7 +11,7 @@ import random
 import pytest
 
 from fixtures import frame
-from ramify.operators import graph
+from ramify.operators import branches, graph
 
 
 def make_network(seed, n=60, extra=8):
@@ -195,3 +195,73 @@ def test_depth_single_parent_chains_with_a_loop(spark):
     got = {r.id: r.depth for r in graph.depth_from_root(frame(spark, fixed)).collect()}
     assert got == {v: depth.get(v) for v in links}
     assert got[a] is None and got[b] is None
+
+
+def length_of(row):
+    return math.dist(row[5:8], row[8:11])
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_branching_ratios(spark, seed):
+    rows = make_network(seed)
+    s = frame(spark, rows)
+    links = links_of(rows)
+    order = {r.id: r.strahler for r in graph.strahler_order(s).collect() if r.strahler is not None}
+    want = {}
+    for m in set(order.values()):
+        members = {v for v in order if order[v] == m}
+        begins = [v for v in members if not any(v in links[u] for u in members)]
+        want[m] = (len(begins), sum(length_of(r) for r in rows if r[0] in members) / len(begins))
+    got = {r.strahler: r for r in branches.branching_ratios(s).collect()}
+    assert set(got) == set(want) == set(range(1, max(want) + 1))
+    for m, (n, mean) in want.items():
+        assert got[m].n_branches == n
+        assert got[m].mean_length == pytest.approx(mean)
+        assert got[m].ratio == (pytest.approx(n / want[m + 1][0]) if m + 1 in want else None)
+
+
+def runs_of(rows):
+    """Every run as the list of its ids, walked one step at a time."""
+    links = links_of(rows)
+    parents = {v: [u for u in links if v in links[u]] for v in links}
+    onward = {u: next(iter(c)) for u, c in links.items() if len(c) == 1 and len(parents[next(iter(c))]) == 1}
+    led, runs, seen = set(onward.values()), [], set()
+    for start in [*(v for v in sorted(links) if v not in led), *sorted(links)]:
+        if start not in seen:
+            run = [start]
+            while run[-1] in onward and onward[run[-1]] != start:
+                run.append(onward[run[-1]])
+            seen.update(run)
+            runs.append(run)
+    return links, runs
+
+
+def with_chain(rows, length=40, ring=0):
+    """``rows`` plus a made-up chain of segments, and a ring if asked for."""
+    last = (0.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 2.0, 2.0)
+    chain = [(20_000 + (i * 7) % length, *last[1:], 20_000 + ((i + 1) * 7) % length if i + 1 < length else 0, 0, 0, 0, 0.0)
+             for i in range(length)]
+    loop = [(30_000 + (i * 3) % ring, *last[1:], 30_000 + ((i + 1) * 3) % ring, 0, 0, 0, 0.0) for i in range(ring)]
+    return rows + chain + loop
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_simplify_network(spark, seed):
+    rows = with_chain(make_network(seed), ring=10 if seed % 2 else 0)
+    by_id = {r[0]: r for r in rows}
+    links, runs = runs_of(rows)
+    got = {r.id: r for r in branches.simplify_network(frame(spark, rows)).collect()}
+    assert set(got) == {run[0] for run in runs}
+    for run in runs:
+        r, first, last = got[run[0]], by_id[run[0]], by_id[run[-1]]
+        assert (r.last_id, r.n_segments) == (run[-1], len(run))
+        assert r.length == pytest.approx(sum(length_of(by_id[v]) for v in run))
+        assert (r.sx, r.sy, r.sz, r.ex, r.ey, r.ez) == (*first[5:8], *last[8:11])
+        assert [r.d1, r.d2, r.d3, r.d4] == (sorted(links[run[-1]]) + [0] * 4)[:4]
+        assert {r.d1, r.d2, r.d3, r.d4} - {0} <= set(got)
+
+
+def test_simplify_keeps_null_lengths(spark):
+    rows = [(1, 1, 1, 0, 0, 0, 0, 0, 1, 0, 0, 2, 2, 0, 0, 0), (2, 1, 1, 0, 0, None, 0, 0, 2, 0, 0, 2, 0, 0, 0, 0)]
+    r = branches.simplify_network(frame(spark, rows)).first()
+    assert (r.id, r.last_id, r.n_segments, r.length, r.ex, r.d1) == (1, 2, 2, None, 2.0, 0)

@@ -119,3 +119,34 @@ def test_written_segments_read_back_with_their_nulls(spark, scratch_dir):
     spark.createDataFrame([("1\t2",)], "value string").write.text(short)
     with pytest.raises(Exception, match="expected 16 fields"):
         text_io.read_segments_tsv(spark, short).collect()
+
+
+def test_landed_lines_keep_path_and_number(spark, scratch_dir):
+    texts = {"a/one+two 3%.tsv": "x\r\n\ny", "a/b/a/deep.tsv": "".join(f"line {i}\n" for i in range(5000)), "top.tsv": "z\n",
+             "empty.tsv": ""}
+    folder = os.path.join(scratch_dir, "a", "landing ü")
+    for path, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, path)), exist_ok=True)
+        with open(os.path.join(folder, path), "w", newline="") as out:
+            out.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")  # several blocks per file
+    try:
+        got = sorted(tuple(r) for r in text_io.read_landed_lines(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(path, i, line) for path, text in texts.items()
+            for i, line in enumerate(text.removesuffix("\n").split("\n"), 1) if text]
+    assert got == sorted(want)
+
+
+def test_a_folder_of_raw_files_is_ingested(spark, scratch_dir):
+    fields = ["7", "1", "2", "free text", "0.5", "1", *"123", "?", *"456", *["-"] * 5, "8", "0", "0", "0", "", "", " 9.5\r"]
+    folder = os.path.join(scratch_dir, "landing", "net_1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.tsv"), "w", newline="") as out:
+        out.write("\t".join(fields) + "\nshort\n")
+    prepared, quarantine = pipelines.ingest_folder(spark, os.path.join(scratch_dir, "landing"))
+    row = prepared.first()
+    assert (row.path, row.line_no, row.id, row.ez, row.d1, row.tail) == ("net_1/part.tsv", 1, 7, 6.0, 8, 9.5)
+    assert [tuple(r) for r in quarantine.collect()] == [("net_1/part.tsv", 2, "short", "short")]

@@ -68,6 +68,7 @@ CASES = {
     "ingest_export_stream": (stream_jobs.ingest_export_stream, ingest.INGEST_EXPORT_SQL),
     "order_histogram_stream": (stream_jobs.order_histogram_stream, stream_jobs.ORDER_HISTOGRAM_STREAM_SQL),
     "arrival_counts_stream": (stream_jobs.arrival_counts_stream, stream_jobs.ARRIVAL_COUNTS_STREAM_SQL),
+    "broken_joins": (jobs.broken_joins, points.BROKEN_JOINS_SQL),
 }
 FOLDERS = ["sf0.001", "odd"]
 

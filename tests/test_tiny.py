@@ -145,3 +145,26 @@ def test_replace_daughters_full_outer(spark):
     assert got[1] == (None, 7)
     assert got[12] == (2.0, None)
     assert got[2] == (1.0, 7)
+
+
+def test_broken_joins_find_the_nearest_end(spark):
+    def segment(id, start, end):
+        return (id, 1, 1, 0, 0, *start, *end, 0, 0, 0, 0, 0)
+
+    rows = [
+        segment(1, (0, 0, 0), (1, 0, 0)),
+        segment(2, (1, 0, 0), (2, 0, 0)),            # joins 1 exactly
+        segment(3, (1.25, 0, 0), (9, 0, 0)),         # a step away from 1
+        segment(4, (2, 0.125, 0), (9, 9, 0)),        # between 2 and 5: same distance, the larger id wins
+        segment(5, (50, 0, 0), (2, 0.25, 0)),
+        segment(6, (70, 0, 0), (70.125, 0, 0)),      # only its own end is near
+        segment(7, (80, 0, 0), (80.125, 0, 0)),      # its own end is shared with 0
+        segment(-8, (90, 0, 0), (80.125, 0, 0)),
+        segment(9, (None, 0, 0), (3e38, 0, 0)),
+        segment(10, (-3e38, 0, 0), (1, 0, -0.0)),
+        segment(11, (1.2501, 0, 0), (99, 0, 0)),     # just too far
+    ]
+    got = by_id(points.broken_joins(frame(spark, rows)), "parent", "distance")
+    assert got == {3: (10, 0.25), 4: (5, 0.125), 7: (-8, 0.125)}
+    with pytest.raises(ValueError):
+        points.broken_joins(frame(spark, rows), 0)
