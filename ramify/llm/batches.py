@@ -32,3 +32,11 @@ def append_columns(df: DataFrame, added: T.StructType, compute: Callable[[pa.Rec
 def texts_as_bytes(column: pa.Array) -> list:
     """UTF-8 bytes of a string column, None for null."""
     return column.cast(pa.binary()).to_pylist()
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

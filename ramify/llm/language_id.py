@@ -76,18 +76,18 @@ def to_windows(text: bytes) -> np.ndarray:
     return np.frombuffer(text.ljust(rows * WINDOW), np.uint8).reshape(rows, WINDOW)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 4, seed: int = 7,
-          windows_per_text: int = 8) -> ByteConvNet:
-    """Fit the network with Adam on windows drawn from the whole length of each text."""
+def draw_windows(text: bytes, most: int = 8) -> np.ndarray:
+    """Up to ``most`` windows from the whole length of a text, the same ones in every run."""
+    rows = to_windows(text)
+    return rows[np.random.default_rng(len(text)).permutation(len(rows))[:most]]
+
+
+def train(windows: list[np.ndarray], labels: list[str], epochs: int = 4, seed: int = 7) -> ByteConvNet:
+    """Fit the network with Adam; ``windows`` holds those of one text for each label."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
-    xs, ys = [], []
-    for text, label in zip(texts, labels):
-        rows = to_windows(text.encode("utf-8", "replace"))
-        picked = rng.permutation(len(rows))[:windows_per_text]
-        xs.append(rows[picked])
-        ys.append(np.full(len(picked), languages.index(label)))
-    x, y = np.vstack(xs), np.concatenate(ys)
+    x = np.vstack(windows)
+    y = np.repeat([languages.index(label) for label in labels], [len(w) for w in windows])
     total = FILTERS * len(WIDTHS)
     params = {w: rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}
     params |= {"bias": np.zeros(total, np.float32), "offset": np.zeros(len(languages), np.float32),
@@ -134,16 +134,23 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     """Train on about ``max_documents`` rows of ``labelled``; None if no row has a text and a label.
 
     Rows are drawn by a hash of their key, so the sample is the same in every
-    run and its size does not grow with the table.
+    run and its size does not grow with the table. Tasks cut the windows, so the
+    driver gets at most 2 kB of each text, however long it is.
     """
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     rows = known.count()
     share = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(11)), F.lit(1_000_000))
     sample = known if rows <= max_documents else known.where(share < int(1_000_000 * max_documents / rows) + 1)
-    picked = sorted((r[0], r[1]) for r in sample.select(lang, text).collect())
+
+    def cut(batch: pa.RecordBatch) -> list:
+        return [pa.array([draw_windows(t).tobytes() for t in texts_as_bytes(batch.column(1))], pa.binary())]
+
+    pieces = append_columns(sample.select(F.col(lang).alias("lang"), F.col(text).alias("text")),
+                            T.StructType([T.StructField("windows", T.BinaryType())]), cut, without=("text",))
+    picked = sorted((r["lang"], bytes(r["windows"])) for r in pieces.collect())
     if not picked:
         return None
-    return train([t for _, t in picked], [name for name, _ in picked])
+    return train([np.frombuffer(w, np.uint8).reshape(-1, WINDOW) for _, w in picked], [name for name, _ in picked])
 
 
 def identify_language(docs: DataFrame, net: ByteConvNet | None, text: str = "text",

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ramify.llm.batches import free_name
 from ramify.operators.joins import split_join
 from ramify.session import materialize
 
@@ -68,15 +69,16 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",
     unchanged. Every row stays, also one whose text becomes empty. An existing
     column ``n_removed`` is replaced.
     """
+    row, gone, kept = (free_name(docs, name) for name in ("_row", "_gone", "_kept"))
     shared = materialize(shared_lines(docs, key, text, site, min_chars))
     lines = boilerplate(shared, min_sites)
-    gone = split_join(shared, lines.select("line", "first"), "line").where(~F.col("key").eqNullSafe(F.col("first"))) \
-        .groupBy("row").agg(F.collect_set("line").alias("_gone"))
+    taken = split_join(shared, lines.select("line", "first"), "line").where(~F.col("key").eqNullSafe(F.col("first"))) \
+        .groupBy(F.col("row").alias(row)).agg(F.collect_set("line").alias(gone))
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), "n_removed")]
-    marked = docs.withColumn("_row", _row(key, text)).join(gone.withColumnRenamed("row", "_row"), "_row", "left")
-    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_gone", line_hash(line)))
-    cleaned = marked.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
+    marked = docs.withColumn(row, _row(key, text)).join(taken, row, "left")
+    others = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(gone, line_hash(line)))
+    cleaned = marked.withColumn(kept, F.when(F.col(gone).isNotNull(), others))
     result = cleaned.select(
-        *columns, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")).alias(text),
-        F.when(F.col("_gone").isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size("_kept")).alias("n_removed"))
+        *columns, F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text),
+        F.when(F.col(gone).isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size(kept)).alias("n_removed"))
     return result.select(*[f"`{c}`" for c in docs.columns if c.lower() != "n_removed"], "n_removed")

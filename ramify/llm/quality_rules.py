@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ramify.llm.batches import free_name
+
 SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 5
 
@@ -75,11 +77,12 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` plus n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long; 0 for null)."""
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kept = docs.select(*[f"`{c}`" for c in docs.columns if c.lower() not in names])
-    split = kept.withColumn("_words", words_of(F.col(text)))
-    counts = (F.size("_words"), F.length(F.array_join("_words", "")),
+    words = free_name(kept, "_words")
+    split = kept.withColumn(words, words_of(F.col(text)))
+    counts = (F.size(words), F.length(F.array_join(words, "")),
               F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&|<>]")), F.lit(0)),
-              duplicate_lines(F.col(text)), repeated_words(F.col("_words")))
-    return split.select(*kept.columns, *[c.cast("long").alias(n) for n, c in zip(names, counts)])
+              duplicate_lines(F.col(text)), repeated_words(F.col(words)))
+    return split.select(*[f"`{c}`" for c in kept.columns], *[c.cast("long").alias(n) for n, c in zip(names, counts)])
 
 
 def base_rule() -> Rule:
