@@ -13,7 +13,7 @@ broadcast when the id side is measured to be small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ramify.functions.slots import padded, slot, slot_array
@@ -59,14 +59,26 @@ def valid_edges_narrow(slot_rows: DataFrame) -> DataFrame:
     return valid_edges(slot_rows, slots=width)
 
 
-def pack_daughters(edges: DataFrame, width: int = 4) -> DataFrame:
+def _refuse(bad: Column, message: str) -> Column:
+    """A filter that keeps every row and stops the job with ``message`` and the id at a ``bad`` one."""
+    stop = F.raise_error(F.concat(F.lit(f"{message}: "), F.col("id").cast("string"))).cast("boolean")
+    return F.when(bad, stop).otherwise(True)
+
+
+def pack_daughters(edges: DataFrame, width: int = 4, on_overflow: str = "drop") -> DataFrame:
     """Pack (id, daughter) rows, markers included, into ``width`` sorted zero-padded slots.
 
-    An id with more than ``width`` rows is dropped. Group sizes are counted
+    An id with more than ``width`` rows is dropped, or stops the job when
+    ``on_overflow`` is "error". Group sizes are counted
     first with a map-side-combined aggregation, so only ids that fit are ever
     collected, and each collected list holds at most ``width`` values.
     """
-    fits = edges.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= width).select("id")
+    if on_overflow not in ("drop", "error"):
+        raise ValueError("on_overflow must be 'drop' or 'error'")
+    sizes = edges.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    if on_overflow == "error":
+        sizes = sizes.where(_refuse(F.col("_n") > width, "more daughters than slots for id"))
+    fits = sizes.where(F.col("_n") <= width).select("id")
     kept = edges.join(fits, "id", "left_semi")
     packed = kept.groupBy("id").agg(
         F.array_sort(F.filter(F.collect_list("daughter"), lambda d: d != 0)).alias("_kids")
@@ -74,11 +86,20 @@ def pack_daughters(edges: DataFrame, width: int = 4) -> DataFrame:
     return packed.select("id", *padded(F.col("_kids"), width))
 
 
+def _one_row_per_id(rows: DataFrame) -> DataFrame:
+    """``rows``, unless an id occurs twice; the sort by id also serves a join on it."""
+    counted = rows.withColumn("_n", F.count("id").over(Window.partitionBy("id")))
+    return counted.where(_refuse(F.col("_n") > 1, "more than one row for id")).drop("_n")
+
+
 def replace_daughters(segments: DataFrame, packed: DataFrame) -> DataFrame:
-    """Full outer join on id: slots from ``packed``, every other column from ``segments``."""
+    """Full outer join on id: slots from ``packed``, every other column from ``segments``.
+
+    The result has one row per id, so an id that either side gives twice stops the job.
+    """
     others = [c for c in segments.columns if c not in SLOT_COLUMNS]
-    left = segments.select(*others)
-    right = packed.select("id", *SLOT_COLUMNS)
+    left = _one_row_per_id(segments.select(*others))
+    right = _one_row_per_id(packed.select("id", *SLOT_COLUMNS))
     joined = left.join(right, "id", "full")
     return joined.select(*[c for c in SEGMENT_COLUMNS if c in joined.columns],
                          *[c for c in joined.columns if c not in SEGMENT_COLUMNS])

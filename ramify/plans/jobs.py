@@ -3,18 +3,21 @@
 ``tables_dir`` holds the parquet tables ``seg_prepared``, ``seg_lines``,
 ``seg_points`` and ``export_files``. Every job reads whole tables and builds
 one plan; nothing is collected to the driver except small, bounded helpers
-(numbering bucket bounds). Jobs whose purpose includes writing files have a
-``write_*`` counterpart in :mod:`ramify.sources.text_io` or
-:mod:`ramify.plans.pipelines`; the functions here return the rows that would
-be written.
+(numbering bucket bounds). The three text exports write to ``target``, by
+default a new folder beside the session's checkpoints, and return what they
+wrote. Other jobs that write have a runner in :mod:`ramify.plans.pipelines`.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ramify.operators import branches, graph, ingest, numbering, points, profiles, references, segments, versions
 from ramify.plans import pipelines
+from ramify.session import checkpoint_dir
 from ramify.sources import tables, text_io
 
 
@@ -228,19 +231,30 @@ def node_degrees(spark, tables_dir):
     return profiles.node_degrees(number_network(spark, tables_dir))
 
 
-def export_network_by_folder(spark, tables_dir):
-    """The built network as text lines, each with its network folder."""
-    return text_io.network_by_folder(build_network(spark, tables_dir))
+def _target(spark, target: str | None) -> str:
+    return target or f"{checkpoint_dir(spark)}/export-{uuid.uuid4()}"
+
+
+def _line_id():
+    return F.substring_index("line", "\t", 1).cast("bigint").alias("id")
+
+
+def export_network_by_folder(spark, tables_dir, target: str | None = None):
+    """Write the built network as text, a folder per network; returns (folder, id, line) as written."""
+    path = text_io.write_network_by_folder(build_network(spark, tables_dir), _target(spark, target))
+    return text_io.read_tagged(spark, [path]).select("folder", _line_id(), "line")
 
 
-def write_segments_tsv(spark, tables_dir):
-    """The prepared table as tab-separated text lines."""
-    return text_io.segment_lines(tables.spread(tables.prepared(spark, tables_dir)))
+def write_segments_tsv(spark, tables_dir, target: str | None = None):
+    """Write the prepared table as tab-separated text; returns the lines as written."""
+    rows = tables.spread(tables.prepared(spark, tables_dir))
+    return text_io.read_lines(spark, text_io.write_segments_tsv(rows, _target(spark, target))).select("line")
 
 
-def write_sorted_shards(spark, tables_dir, n: int = 8):
-    """The segment set as lines in n id-range shards."""
-    return text_io.sorted_shards(_segment_set(spark, tables_dir), n)
+def write_sorted_shards(spark, tables_dir, n: int = 8, target: str | None = None):
+    """Write the segment set in n files of consecutive id ranges; returns (shard, id, line) as written."""
+    path = text_io.write_sorted_shards(_segment_set(spark, tables_dir), _target(spark, target), n)
+    return text_io.read_lines(spark, path).select(F.col("part").alias("shard"), _line_id(), "line")
 
 
 # Ingest and deliveries -----------------------------------------------------------------

@@ -150,16 +150,36 @@ def network_by_folder(network: DataFrame) -> DataFrame:
 
 
 def write_network_by_folder(network: DataFrame, folder: str) -> str:
-    """Write one text folder per network (Hive-style ``folder=net_0000007``) as a new snapshot."""
-    path = new_snapshot_path(network.sparkSession, folder)
-    network_by_folder(network).select("folder", "line").write.partitionBy("folder").text(path)
+    """Write one text folder per network (``net_0000007``) as a new snapshot; returns the snapshot path.
+
+    Spark's partitioned writer names folders ``folder=net_0000007``, so it writes
+    to a staging folder from which each network's folder is renamed into place.
+    """
+    spark = network.sparkSession
+    path = new_snapshot_path(spark, folder)
+    staging = f"{path}/_staging"
+    network_by_folder(network).select("folder", "line").write.partitionBy("folder").text(staging)
+    fs, staged = _fs(spark, staging)
+    for status in fs.listStatus(staged):
+        name = status.getPath().getName()
+        if name.startswith("folder="):
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, name.removeprefix("folder="))
+            if not fs.rename(status.getPath(), target):
+                raise OSError(f"cannot move {name} to {target}")
+    mark_complete(spark, path)
     return path
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(part, line): every line of a folder of part files, with the number of its file."""
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+    return spark.read.option("lineSep", "\n").text(path).select(part.alias("part"), F.col("value").alias("line"))
+
+
 def read_tagged(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(folder, line): lines of every file under ``paths`` in one scan, tagged with the file's folder name."""
-    return spark.read.text(paths).select(folder_of(F.col("_metadata.file_path")).alias("folder"),
-                                         F.col("value").alias("line"))
+    text = spark.read.option("recursiveFileLookup", "true").text(paths)
+    return text.select(folder_of(F.col("_metadata.file_path")).alias("folder"), F.col("value").alias("line"))
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:

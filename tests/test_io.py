@@ -7,7 +7,7 @@ import pytest
 
 from fixtures import frame
 from ramify.operators import segments
-from ramify.plans import pipelines
+from ramify.plans import jobs, pipelines
 from ramify.schemas import SEGMENT_COLUMNS, SLOT_COLUMNS
 from ramify.sources import tables, text_io
 
@@ -58,8 +58,9 @@ def test_network_by_folder(spark, scratch_dir):
     rows = text_io.network_by_folder(net).collect()
     assert {r.folder for r in rows} == {"net_0000001", "net_0000002"}
     path = text_io.write_network_by_folder(net, scratch_dir)
-    assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "folder=*"))) == [
-        "folder=net_0000001", "folder=net_0000002"]
+    assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "net_*"))) == ["net_0000001", "net_0000002"]
+    assert text_io.latest_snapshot_path(spark, scratch_dir).endswith(os.path.basename(path))
+    assert sorted(tuple(r) for r in text_io.read_tagged(spark, [path]).collect()) == sorted((r.folder, r.line) for r in rows)
 
 
 def test_read_tagged(spark, scratch_dir):
@@ -150,3 +151,22 @@ def test_a_folder_of_raw_files_is_ingested(spark, scratch_dir):
     row = prepared.first()
     assert (row.path, row.line_no, row.id, row.ez, row.d1, row.tail) == ("net_1/part.tsv", 1, 7, 6.0, 8, 9.5)
     assert [tuple(r) for r in quarantine.collect()] == [("net_1/part.tsv", 2, "short", "short")]
+
+
+def test_text_exports_return_what_they_wrote(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    want = sorted(r.line for r in text_io.segment_lines(tables.prepared(spark, folder)).collect())
+    target = os.path.join(scratch_dir, "segments")
+    assert sorted(r.line for r in jobs.write_segments_tsv(spark, folder, target).collect()) == want
+    assert sorted(r.value for r in spark.read.text(text_io.latest_snapshot_path(spark, target)).collect()) == want
+
+    s = segments.segment_set(tables.prepared(spark, folder))
+    shards = jobs.write_sorted_shards(spark, folder, 4).collect()
+    assert sorted((r.id, r.line) for r in shards) == sorted(
+        (r.id, r.line) for r in s.select("id", text_io.segment_line(s).alias("line")).collect())
+    assert {r.shard for r in shards} == {0, 1, 2, 3}
+    assert [r.id for r in sorted(shards, key=lambda r: (r.shard, r.id))] == sorted(r.id for r in shards)
+
+    networks = jobs.export_network_by_folder(spark, folder)
+    assert sorted(tuple(r) for r in networks.collect()) == sorted(
+        tuple(r) for r in text_io.network_by_folder(jobs.build_network(spark, folder)).collect())

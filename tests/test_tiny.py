@@ -168,3 +168,23 @@ def test_broken_joins_find_the_nearest_end(spark):
     assert got == {3: (10, 0.25), 4: (5, 0.125), 7: (-8, 0.125)}
     with pytest.raises(ValueError):
         points.broken_joins(frame(spark, rows), 0)
+
+
+def test_replace_daughters_takes_one_row_per_id(spark):
+    s = frame(spark)
+    packed = s.where("id in (2, 12)").select("id", *[F.lit(i).cast("long").alias(f"d{i}") for i in range(1, 5)]) \
+        .unionByName(spark.createDataFrame([(77, 5, 6, 7, 8)], "id long, d1 long, d2 long, d3 long, d4 long"))
+    got = by_id(references.replace_daughters(s, packed), "tail", "d1", "d4")
+    assert len(got) == 9
+    assert (got[2], got[12], got[77], got[1]) == ((102.0, 1, 4), (112.0, 1, 4), (None, 5, 8), (101.0, None, None))
+    for sides in ((s, packed.unionByName(packed)), (s.unionByName(s), packed)):
+        with pytest.raises(Exception, match="more than one row for id"):
+            references.replace_daughters(*sides).collect()
+
+
+def test_pack_daughters_overflow(spark):
+    rows = [(1, 0), (1, 5), (1, 4), (1, 4), (2, 0), (2, 9), (2, 8), (2, 7), (2, 6), (3, 0)]   # 2 has one too many
+    edges = spark.createDataFrame(rows, "id long, daughter long")
+    assert by_id(references.pack_daughters(edges), "d1", "d2", "d3", "d4") == {1: (4, 4, 5, 0), 3: (0, 0, 0, 0)}
+    with pytest.raises(Exception, match="more daughters than slots for id: 2"):
+        references.pack_daughters(edges, on_overflow="error").collect()
