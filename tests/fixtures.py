@@ -21,11 +21,8 @@ TINY = [
 
 
 def typed(rows):
-    out = []
-    for r in rows:
-        out.append(tuple(int(v) if f.dataType == T.LongType() else (None if v is None else float(v))
-                         for v, f in zip(r, SEGMENT_SCHEMA.fields)))
-    return out
+    kinds = [int if f.dataType == T.LongType() else float for f in SEGMENT_SCHEMA.fields]
+    return [tuple(None if v is None else kind(v) for v, kind in zip(r, kinds)) for r in rows]
 
 
 def frame(spark, rows=TINY):
