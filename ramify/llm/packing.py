@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from pyspark.sql import types as T
 #: How byte-level BPE with this vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: Texts with a white-space run of this many characters are encoded by ``tokenizers``.
+LONG_RUN = 500_000
 #: Examples that wait for a place at once.
 POOL = 128
 
@@ -39,13 +42,36 @@ def load_tokenizer(ranks_file: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
-    """Ids of a text; null counts as empty, and the end-of-text mark in a text gets its own id."""
-    if not text:
-        return []
-    if END_OF_TEXT in text:
-        return tokenizer.encode(text, allowed_special="all")
-    return tokenizer.encode_ordinary(text)
+def has_long_run(text: str) -> bool:
+    return len(text) >= LONG_RUN and any(m.end() - m.start() >= LONG_RUN for m in re.finditer(r"\s+", text))
+
+
+class TextEncoder:
+    """Token ids of texts.
+
+    ``tiktoken`` is fast but fails on a run of about a million white-space
+    characters. Texts with a long run go to ``tokenizers``, which gives the same
+    ids from the JSON file of the same name beside the rank file.
+    """
+
+    def __init__(self, ranks_file: str):
+        self.fast = load_tokenizer(ranks_file)
+        self.json_file = os.path.splitext(ranks_file)[0] + ".json"
+        self.robust = None
+
+    def ids(self, text: str | None) -> list[int]:
+        """Null counts as empty, and the end-of-text mark in a text gets its own id."""
+        if not text:
+            return []
+        if has_long_run(text):
+            if self.robust is None:
+                from tokenizers import Tokenizer
+
+                self.robust = Tokenizer.from_file(self.json_file)
+            return self.robust.encode(text, add_special_tokens=False).ids
+        if END_OF_TEXT in text:
+            return self.fast.encode(text, allowed_special="all")
+        return self.fast.encode_ordinary(text)
 
 
 @dataclass
@@ -135,7 +161,7 @@ def pack(examples: DataFrame, ranks_file: str, key: str = "doc_id", text: str =
         T.StructField("loss_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(ranks_file)
+        encoder = TextEncoder(ranks_file)
         packer, rows, held, key_type = Packer(limits), [], 0, None
         next_id = TaskContext.get().partitionId() << 33
 
@@ -163,8 +189,8 @@ def pack(examples: DataFrame, ranks_file: str, key: str = "doc_id", text: str =
             texts = batch.column(1)
             prompts = batch.column(2) if prompt else None
             for i, name in enumerate(batch.column(0).to_pylist()):
-                first = token_ids(tokenizer, prompts[i].as_py()) if prompts is not None else []
-                ids = np.array([*first, *token_ids(tokenizer, texts[i].as_py()), end_id], "<u4")
+                first = encoder.ids(prompts[i].as_py()) if prompts is not None else []
+                ids = np.array([*first, *encoder.ids(texts[i].as_py()), end_id], "<u4")
                 place(packer.add((name, ids, len(first)), len(ids), len(first)))
                 if held >= 1 << 20:
                     yield release()

@@ -37,6 +37,17 @@ def test_packed_pieces_give_back_every_token(spark):
     assert packing.pack(spark.createDataFrame([], COLUMNS), RANKS).count() == 0
 
 
+def test_a_very_long_run_of_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a" + " " * 1_200_000 + "b <|endoftext|> c", "short"]
+    whole = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    pieces = packing.pack(documents(spark, texts), RANKS).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        joined = [t for r in pieces if r.doc_id == i for t in np.frombuffer(r.ids, "<u4").tolist()]
+        assert joined == [*whole.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_packer_keeps_all_three_limits_and_wastes_little():
     rng = random.Random(6)
     limits = packing.Limits(tokens=100, segments=5, loss_tokens=60)
