@@ -1,7 +1,8 @@
 """Removal of lines that many sites share.
 
-A line is boilerplate when it appears on at least ``min_sites`` distinct sites.
-A first aggregation finds the lines that more than one site has; only those
+A line is boilerplate when it appears on enough distinct sites. How many depends
+on its length: a passage of 50 words does not recur by chance, so few sites are
+enough, though more than a pair or triple of copied documents has. A first aggregation finds the lines that more than one site has; only those
 get a HyperLogLog sketch of their sites. Sketches merge by aggregation, so a
 line in a third of all documents costs one small sketch per task. Where the
 estimate is too near the threshold to decide, the sites are counted exactly.
@@ -12,6 +13,8 @@ the text itself is never lost from the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from ramify.session import materialize
 SKETCH_BITS = 10
 #: Estimates within this share of the threshold (four standard errors and more) are counted exactly.
 NEAR = 0.15
+#: Lines of this many words are long.
+LONG_WORDS = 50
 
 
 def line_hash(line: Column) -> Column:
@@ -30,48 +35,57 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def sites_needed(line: Column, min_sites: int, min_chars: int, long_sites: int) -> Column:
+    """Distinct sites that make a line boilerplate; null for lines that always stay."""
+    bare = F.btrim(line, F.lit(" \t\r"))
+    long = (F.length(bare) >= 2 * LONG_WORDS - 1) & (F.regexp_count(bare, F.lit(r"\S+")) >= LONG_WORDS)
+    return F.when(long, min(long_sites, min_sites)).when(F.length(bare) >= min_chars, min_sites)
+
+
 def _row(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), F.col(text))
 
 
-def shared_lines(docs: DataFrame, key: str, text: str, site: str, min_chars: int) -> DataFrame:
-    """(row, key, site, line): occurrences of lines that at least two sites have, by hash."""
+def shared_lines(docs: DataFrame, key: str, text: str, site: str, needed: Callable[[Column], Column]) -> DataFrame:
+    """(row, key, site, line, needed): occurrences of lines that at least two sites have, by hash."""
     split = docs.select(
         _row(key, text).alias("row"), F.col(key).alias("key"),
         F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit(""))).alias("site"),
         F.explode(F.split(text, "\n")).alias("_line"))
-    lines = split.where(F.length(F.btrim("_line", F.lit(" \t\r"))) >= min_chars).select(
-        "row", "key", "site", line_hash(F.col("_line")).alias("line"))
+    lines = split.select("row", "key", "site", line_hash(F.col("_line")).alias("line"),
+                         needed(F.col("_line")).alias("needed")).where(F.col("needed").isNotNull())
     spread = lines.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a != b")
     return split_join(lines, spread.select("line"), "line", "left_semi")
 
 
-def boilerplate(shared: DataFrame, min_sites: int) -> DataFrame:
-    """(line, n_sites, first): lines on at least ``min_sites`` sites and the smallest key that has each."""
+def boilerplate(shared: DataFrame) -> DataFrame:
+    """(line, needed, n_sites, first): lines on at least ``needed`` sites and the smallest key that has each."""
     sketched = shared.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("n_sites"),
-        F.min("key").alias("first"))
-    sketched = materialize(sketched.where(F.col("n_sites") >= min_sites * (1 - NEAR) - 1))
-    near = F.col("n_sites") <= min_sites * (1 + NEAR) + 1
+        F.min("key").alias("first"), F.min("needed").alias("needed"))
+    sketched = materialize(sketched.where(F.col("n_sites") >= F.col("needed") * (1 - NEAR) - 1))
+    near = F.col("n_sites") <= F.col("needed") * (1 + NEAR) + 1
     exact = split_join(shared, sketched.where(near).select("line"), "line", "left_semi") \
         .select("line", "site").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n_sites"))
-    counted = exact.where(F.col("n_sites") >= min_sites).join(sketched.select("line", "first"), "line")
+    counted = exact.join(sketched.select("line", "first", "needed"), "line").where("n_sites >= needed")
     return sketched.where(~near).unionByName(counted)
 
 
 def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",
-                       min_sites: int = 10, min_chars: int = 20) -> DataFrame:
+                       min_sites: int = 10, min_chars: int = 20, long_sites: int = 4) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, plus ``n_removed`` (lines taken out).
 
     Lines are split at line feeds and compared without surrounding white space;
-    lines shorter than ``min_chars`` always stay. A null site counts as one site
+    lines shorter than ``min_chars`` always stay. Lines of 50 words and more are
+    boilerplate from ``long_sites`` sites on, others from ``min_sites``. A null site counts as one site
     of its own. Null and empty texts, and texts without such lines, come back
     unchanged. Every row stays, also one whose text becomes empty. An existing
     column ``n_removed`` is replaced.
     """
     row, gone, kept = (free_name(docs, name) for name in ("_row", "_gone", "_kept"))
-    shared = materialize(shared_lines(docs, key, text, site, min_chars))
-    lines = boilerplate(shared, min_sites)
+    shared = materialize(shared_lines(
+        docs, key, text, site, lambda line: sites_needed(line, min_sites, min_chars, long_sites)))
+    lines = boilerplate(shared)
     taken = split_join(shared, lines.select("line", "first"), "line").where(~F.col("key").eqNullSafe(F.col("first"))) \
         .groupBy(F.col("row").alias(row)).agg(F.collect_set("line").alias(gone))
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), "n_removed")]

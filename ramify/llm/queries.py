@@ -32,7 +32,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, with the lines removed that at least ten sources share."""
+    """All documents, with the lines removed that many sources share."""
     return line_dedup.remove_boilerplate(load_table(spark, folder, "documents"))
 
 
