@@ -8,15 +8,15 @@ classes: the most frequent slots get a class each and the others share the rest.
 The network (position-specific embeddings, one tanh layer, softmax) predicts the
 class, and the slot's share of its class completes the word's probability.
 
-Training covers the whole corpus: a fixed share of the positions of every
-document is masked, these examples are shuffled, and each partition trains on
-its own from the same start. The average of the partitions' weights starts the
-next pass. What the driver holds is one network and one count per slot,
+Training covers the whole corpus: every word is masked once. The documents are
+shuffled, and each partition trains on its own from the same start, on half of
+the positions. The average of the partitions' weights starts the second half. What the driver holds is one network and one count per slot,
 whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,8 +36,8 @@ OWN_CLASSES = 192
 HIDDEN = 16
 #: Words on each side that a prediction sees.
 REACH = 2
-#: One position in this many is masked for training.
-MASK_EVERY = 32
+#: Training examples that are mixed and held at once.
+BLOCK = 1 << 16
 STEP = 4096
 #: Networks that are averaged together before the driver sees them.
 LANES = 16
@@ -157,44 +157,45 @@ def slot_counts(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def masked_examples(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(mix, examples): neighbours and target of the masked positions of every document, shuffled."""
-    classes = vocabulary.classes
-
-    def mask(batches):
-        for batch in batches:
-            mixes, rows = [], []
-            for slots in batch.column(0).to_pylist():
-                own = classes[np.frombuffer(slots, "<u2")]
-                mix = xxhash.xxh3_64_intdigest(slots) >> 1
-                positions = np.arange(mix % MASK_EVERY, len(own), MASK_EVERY)
-                if len(positions):
-                    mixes.append(mix)
-                    rows.append(neighbours(own, positions).astype("<u2").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(mixes, pa.int64()), pa.array(rows, pa.binary())],
-                                             names=["mix", "examples"])
-
-    found = tokens.select("slots").mapInArrow(mask, "mix long, examples binary")
+def mixed(tokens: DataFrame) -> DataFrame:
+    """(slots): the words of every document, shuffled so that each partition has some of all kinds."""
     # Copies of a text have equal hashes; the partition they come from spreads them.
-    return found.withColumn("origin", F.spark_partition_id()).repartition("mix", "origin")
+    marked = tokens.select("slots", F.xxhash64("slots").alias("mix"), F.spark_partition_id().alias("origin"))
+    return marked.repartition("mix", "origin").select("slots")
+
 
+def targets(documents: Iterable[bytes], classes: np.ndarray, turn: int, turns: int) -> Iterator[np.ndarray]:
+    """Neighbours and target of every ``turns``-th position from ``turn`` on, in blocks of bounded size."""
+    held, size = [], 0
+    for slots in documents:
+        own = classes[np.frombuffer(slots, "<u2")]
+        for start in range(turn, len(own), turns * BLOCK):
+            held.append(neighbours(own, np.arange(start, min(start + turns * BLOCK, len(own)), turns)))
+            size += len(held[-1])
+            if size >= BLOCK:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
-def train(examples: DataFrame, passes: int = 2) -> WindowNetwork:
-    """Train in every partition of ``examples`` and average, weighted by examples, after each pass."""
-    network = WindowNetwork.fresh()
-    examples = materialize(examples)
-    for _ in range(passes):
+
+def train(documents: DataFrame, vocabulary: Vocabulary, turns: int = 2) -> WindowNetwork:
+    """Train in every partition of ``documents`` and average, weighted by examples, after each turn.
+
+    Each turn masks its own share of the positions, so all turns together mask every word once.
+    """
+    network, classes = WindowNetwork.fresh(), vocabulary.classes
+    documents = materialize(documents)
+    for turn in range(turns):
         start = network.flat()
 
-        def learn(batches, start=start):
+        def learn(batches, start=start, turn=turn):
             own, seen = WindowNetwork.from_flat(start), 0
             memory = [np.zeros_like(w) for w in (own.embed, own.dense, own.bias)]
-            for batch in batches:
-                rows = batch.column(0).to_pylist()
-                if rows:
-                    part = np.frombuffer(b"".join(rows), "<u2").reshape(-1, 2 * REACH + 1).astype(np.int64)
-                    own.learn(np.random.default_rng(1).permutation(part), memory)
-                    seen += len(part)
+            rows = (slots.as_py() for batch in batches for slots in batch.column(0))
+            for part in targets(rows, classes, turn, turns):
+                own.learn(np.random.default_rng(1).permutation(part), memory)
+                seen += len(part)
             if seen:
                 yield pa.RecordBatch.from_pydict({"n": [seen], "weights": [(own.flat() * float(seen)).tobytes()]})
 
@@ -206,7 +207,7 @@ def train(examples: DataFrame, passes: int = 2) -> WindowNetwork:
             if seen:
                 yield pa.RecordBatch.from_pydict({"n": [seen], "weights": [total.tobytes()]})
 
-        trained = materialize(examples.select("examples").mapInArrow(learn, "n long, weights binary"))
+        trained = materialize(documents.mapInArrow(learn, "n long, weights binary"))
         sums = trained.coalesce(LANES).mapInArrow(add_up, "n long, weights binary").collect()
         if sums:
             network = WindowNetwork.from_flat(
@@ -243,4 +244,4 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     tokens = materialize(tokenize(docs, key, text))
     vocabulary = Vocabulary.from_counts(slot_counts(tokens))
-    return score(tokens, vocabulary, train(masked_examples(tokens, vocabulary)))
+    return score(tokens, vocabulary, train(mixed(tokens), vocabulary))

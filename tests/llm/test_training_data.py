@@ -140,6 +140,15 @@ def test_context_makes_words_likelier_than_their_frequency(spark):
     assert pseudo_likelihood.score_documents(spark.createDataFrame([], COLUMNS)).count() == 0
 
 
+def test_every_word_is_a_training_target_once():
+    lengths = [0, 1, 5, 31, 200_000]
+    documents = [np.arange(n).astype("<u2").tobytes() for n in lengths]
+    classes = np.arange(1 << pseudo_likelihood.SLOT_BITS)
+    seen = np.concatenate([part for turn in range(2) for part in pseudo_likelihood.targets(documents, classes, turn, 2)])
+    expected = np.concatenate([np.arange(n) % (1 << 16) for n in lengths])
+    assert sorted(seen[:, -1]) == sorted(expected)
+
+
 # Preference pairs --------------------------------------------------------------------------------------------
 
 def test_pairs_share_the_prompt_and_mask_all_but_the_assistant(spark):
