@@ -11,6 +11,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``quality_rules``  rule cascade ordered by rejection per cost
 * ``secret_scan``    credentials, told apart from widely copied examples
 * ``pseudo_likelihood``  scores documents with a bidirectional window network
+* ``importance``     draws documents that resemble a target, by a distributed radix sort
+* ``filter_audit``   what filters remove in every order, from survivors of their subsets
+* ``byte_bpe``       token ids of a corpus, each distinct word encoded once, and back
 * ``preferences``    renders chosen and rejected conversations as masked pairs
 
 ``queries`` applies them to a folder of tables. Tasks carry this package's

@@ -7,16 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ramify.llm import (decontaminate, language_id, line_dedup, packing, pseudo_likelihood, quality_rules, secret_scan,
-                        sharding, simhash)
+from ramify.llm import (byte_bpe, decontaminate, filter_audit, importance, language_id, line_dedup, packing,
+                        pseudo_likelihood, quality_rules, secret_scan, sharding, simhash)
 from ramify.sources.tables import load_table
 
-#: Rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
+#: Rank files of the tokenizers for English and for many languages, in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
-def ranks_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+def ranks_file(name: str = RANKS) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def language_model(docs: DataFrame) -> language_id.ByteConvNet | None:
@@ -85,3 +86,22 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) of every document."""
     return pseudo_likelihood.score_documents(load_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_features, weight, score, rank): a tenth of the documents, drawn to resemble the benchmark texts."""
+    return importance.resample(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters keep, remove and lose per source, in every order and at every step."""
+    return filter_audit.audit_filters(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of every document's token ids and of the bytes they stand for."""
+    ranks = ranks_file(MULTILINGUAL_RANKS)
+    tokens = byte_bpe.decode(byte_bpe.encode(load_table(spark, folder, "documents"), ranks), ranks)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
