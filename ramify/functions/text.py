@@ -57,17 +57,17 @@ def _decimal(c: Column) -> Column:
 def is_whole(c) -> Column:
     """True when validated decimal text is a whole number in the 64-bit range.
 
-    The decimal form catches fractions too small for a double to see, and the
-    double form catches fractions too small for 18 decimal places (``1E-30``).
+    The digits decide, not a rounded value: ``12.00`` is whole and
+    ``12.0000000000000000001`` is not. With an exponent, the decimal form catches
+    fractions too small for a double to see, and the double form those too small
+    for 18 decimal places (``1E-30``).
     """
-    dec = _decimal(_col(c))
-    dbl = _col(c).try_cast("double")
-    return (
-        dec.isNotNull()
-        & (dec == F.floor(dec))
-        & (dbl == F.floor(dbl))
-        & (F.abs(dec) <= F.lit(_BIGINT_MAX).cast("decimal(38,18)"))
-    )
+    text = _col(c)
+    value, double = _decimal(text), text.try_cast("double")
+    plain = text.rlike(r"^[+-]?[0-9]*[.]?0*\z")
+    scaled = text.rlike("[eE]") & (value == F.floor(value)) & (double == F.floor(double))
+    return value.isNotNull() & (plain | scaled) & value.between(
+        F.lit(-_BIGINT_MAX - 1).cast("decimal(38,18)"), F.lit(_BIGINT_MAX).cast("decimal(38,18)"))
 
 
 def whole_value(c) -> Column:

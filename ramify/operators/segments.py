@@ -88,8 +88,12 @@ def duplicate_segment_ids(segments: DataFrame) -> DataFrame:
 
 
 def sort_by_id(table: DataFrame) -> DataFrame:
-    """Every row, ascending by numeric id. Spark range-partitions on sampled bounds, then sorts locally."""
-    return table.orderBy("id")
+    """Every row, ascending by numeric id; rows with equal ids come in no set order.
+
+    Spark range-partitions on sampled bounds, then sorts locally. The random second
+    key lets a bound fall between rows of one id, so a very common id fills several tasks.
+    """
+    return table.orderBy("id", F.rand(0))
 
 
 _FLOATS = {"a1", "ord", "a3", "a4", "sx", "sy", "sz", "ex", "ey", "ez", "tail"}

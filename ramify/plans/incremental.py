@@ -2,9 +2,10 @@
 
 Each run merges only what has landed since the last one. The table lives in
 numbered snapshots under one folder. A snapshot holds ``segments`` (the latest
-row per id, with its arrival key and the run that merged it), ``ledger`` (how
-many lines of each file are merged) and ``run`` (its number), and counts only
-once its ``_SUCCESS`` marker exists. A run that stops midway leaves an unmarked
+row per id, with its arrival key and the run that merged it), ``quarantine`` (the
+invalid lines of all merged files, with the reason), ``ledger`` (how many lines of
+each file are merged) and ``run`` (its number), and counts only once its
+``_SUCCESS`` marker exists. A run that stops midway leaves an unmarked
 snapshot that later runs ignore.
 
 A listed file is merged when it has another number of lines than the ledger
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ramify.operators.ingest import ingest_export
+from ramify.operators.ingest import split_ingest
 from ramify.operators.versions import merge_into
 from ramify.schemas import VALUE_COLUMNS
 from ramify.sources.text_io import latest_snapshot_path, mark_complete, new_snapshot_path
@@ -35,9 +36,13 @@ def apply_export_updates(spark: SparkSession, lines: DataFrame, manifest: DataFr
     changed = landed
     if previous:
         changed = landed.join(spark.read.parquet(f"{previous}/ledger"), ["file_id", "n_lines"], "left_anti")
-    fresh = ingest_export(lines.join(changed, "file_id", "left_semi")).join(listed, "file_id")
+    valid, invalid = split_ingest(lines.join(changed, "file_id", "left_semi"))
+    if previous:
+        invalid = spark.read.parquet(f"{previous}/quarantine").join(changed, "file_id", "left_anti").unionByName(invalid)
     path = new_snapshot_path(spark, table_dir)
-    merge_into(current, fresh.withColumn("run", F.lit(run))).write.parquet(f"{path}/segments")
+    fresh = valid.join(listed, "file_id").withColumn("run", F.lit(run))
+    merge_into(current, fresh).write.parquet(f"{path}/segments")
+    invalid.write.parquet(f"{path}/quarantine")
     landed.write.parquet(f"{path}/ledger")
     spark.range(1).select(F.lit(run).alias("run")).write.parquet(f"{path}/run")
     mark_complete(spark, path)
@@ -48,3 +53,8 @@ def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """(id, file_id, line_no, 15 value columns, run) of the newest complete snapshot."""
     path = latest_snapshot_path(spark, table_dir)
     return spark.read.parquet(f"{path}/segments").select("id", "file_id", "line_no", *VALUE_COLUMNS, "run")
+
+
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(file_id, line_no, line, reason): the invalid lines behind the newest complete snapshot."""
+    return spark.read.parquet(f"{latest_snapshot_path(spark, table_dir)}/quarantine")

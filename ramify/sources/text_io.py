@@ -15,10 +15,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ramify.functions.text import float32_text, split_fields
+from ramify.functions.text import float32_text, is_decimal, is_whole, split_fields, whole_value
 from ramify.operators.ingest import folder_of
-from ramify.schemas import SEGMENT_COLUMNS, SLOT_COLUMNS
+from ramify.schemas import SEGMENT_COLUMNS, SEGMENT_SCHEMA
 from ramify.session import materialize
 
 _SNAPSHOT = re.compile(r"^v(\d{6})(?:-[0-9a-f]+)?$")
@@ -176,10 +177,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select(part.alias("part"), F.col("value").alias("line"))
 
 
+def _file_path() -> F.Column:
+    """The path of the file that a row comes from, as plain text. Spark gives an address, in which a plus sign stands for itself."""
+    address = F.regexp_replace(F.col("_metadata.file_path"), "^[A-Za-z0-9+.-]+:(//[^/]*)?", "")
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
 def read_tagged(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(folder, line): lines of every file under ``paths`` in one scan, tagged with the file's folder name."""
     text = spark.read.option("recursiveFileLookup", "true").text(paths)
-    return text.select(folder_of(F.col("_metadata.file_path")).alias("folder"), F.col("value").alias("line"))
+    return text.select(folder_of(_file_path()).alias("folder"), F.col("value").alias("line"))
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,11 +201,8 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     fs, p = _fs(spark, folder)
     root = fs.makeQualified(p).toUri().getPath().rstrip("/") + "/"
     text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
-    # A file's address is a URL, in which a plus sign stands for itself.
-    address = F.regexp_replace(F.col("_metadata.file_path"), "^[A-Za-z0-9+.-]+:(//[^/]*)?", "")
-    address = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     lines = materialize(text.select(
-        F.substr(address, F.lit(len(root) + 1)).alias("path"),
+        F.substr(_file_path(), F.lit(len(root) + 1)).alias("path"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line")))
     blocks = lines.groupBy("path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -208,23 +212,67 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(starts, ["path", "_block"]).select("path", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 
-def read_segments_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read 16-field prepared text into typed segment columns.
+_SPECIAL_FLOATS = ("NaN", "Infinity", "-Infinity")
+_WHOLE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
-    ``path`` is a folder of text files or one that holds snapshots, of which the
-    newest complete one is read. An empty field is null. A row with another
-    number of fields, or with text where a number belongs, raises, so a bad file
-    fails the job instead of being silently skipped.
+
+def _typed_field(field: F.Column, kind: T.DataType) -> F.Column:
+    """The value of one field; null if the text does not fit ``kind``."""
+    if isinstance(kind, T.StringType):
+        return field
+    if isinstance(kind, _WHOLE_TYPES):
+        return F.when(is_decimal(field) & is_whole(field), whole_value(field).try_cast(kind))
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        return F.when(is_decimal(field) | field.isin(*_SPECIAL_FLOATS), field.try_cast(kind))
+    return field.try_cast(kind)
+
+
+def parse_table_lines(lines: DataFrame, layout: T.StructType | str, column: str = "line") -> DataFrame:
+    """Typed columns from tab-separated text, one row per line.
+
+    ``layout`` gives the fields' names and types in order, as a schema or as text
+    (``"tag string, id long, x float"``). Every tab separates two fields; nothing is
+    quoted or trimmed. An empty field is null, except in a text column, where it is
+    empty text. Whole numbers may be spelled ``12`` or ``12.0``. A list column must come
+    last and takes all fields that are left, none of them when there is a single empty one.
+
+    A line with another number of fields, or with a value that does not fit its type,
+    stops the job, also when the column in question is not used afterwards.
     """
-    lines = spark.read.text(latest_snapshot_path(spark, path) or path)
-    fields = split_fields("value")
-    wrong = F.raise_error(F.concat(F.lit("expected 16 fields in line: "), F.col("value"))).cast("array<string>")
-    f = lines.select(F.when(F.size(fields) == len(SEGMENT_COLUMNS), fields).otherwise(wrong).alias("_f"))
-    cols = []
-    for i, c in enumerate(SEGMENT_COLUMNS):
-        field = F.nullif(F.get(F.col("_f"), F.lit(i)), F.lit(""))
-        if c == "id" or c in SLOT_COLUMNS:
-            cols.append(field.cast("decimal(38,18)").cast("bigint").alias(c))
+    layout = T.StructType.fromDDL(layout) if isinstance(layout, str) else layout
+    fields, n = layout.fields, len(layout.fields)
+    listed = isinstance(fields[-1].dataType, T.ArrayType)
+    if any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in fields[:n - listed]):
+        raise ValueError("only the last field of a layout can be a list, and no field a map or a struct")
+    # The fields come out of a generator, so that each line is split once.
+    split = lines.select(F.col(column).alias("_line"), F.inline(F.array(F.struct(split_fields(column).alias("_f")))))
+    fits = F.size("_f") >= n if listed else F.size("_f") == n
+    columns = []
+    for i, field in enumerate(fields):
+        text = F.get("_f", F.lit(i))
+        if listed and i == n - 1:
+            rest = F.slice("_f", n, F.greatest(F.size("_f") - (n - 1), F.lit(0)))
+            rest = F.when((F.size(rest) == 1) & (F.get(rest, 0) == ""), F.slice(rest, 1, 0)).otherwise(rest)
+            value = F.transform(rest, lambda x: _typed_field(x, fields[-1].dataType.elementType))
+            fits = fits & ~F.exists(value, lambda x: x.isNull())
         else:
-            cols.append(field.cast("float").alias(c))
-    return f.select(*cols)
+            value = _typed_field(text, field.dataType)
+            fits = fits & ((text == "") | value.isNotNull())
+        columns.append(value.alias(field.name))
+    stop = F.raise_error(F.concat(F.lit(f"expected {n} fields of {layout.simpleString()} in line: "), F.col("_line")))
+    return split.where(F.when(fits, True).otherwise(stop.cast("boolean"))).select(*columns)
+
+
+def read_table_text(spark: SparkSession, path: str, layout: T.StructType | str) -> DataFrame:
+    """Read a folder of headerless tab-separated text as typed columns; see :func:`parse_table_lines`.
+
+    ``path`` is a folder of text files or one that holds snapshots, of which the
+    newest complete one is read. Only a line feed ends a line.
+    """
+    lines = spark.read.option("lineSep", "\n").text(latest_snapshot_path(spark, path) or path)
+    return parse_table_lines(lines, layout, "value")
+
+
+def read_segments_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read 16-field prepared text, as :func:`write_segments_tsv` writes it, into typed segment columns."""
+    return read_table_text(spark, path, SEGMENT_SCHEMA)
