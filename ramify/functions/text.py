@@ -1,13 +1,21 @@
 """Column expressions for tab-separated export text.
 
-Everything here is a built-in Spark expression, so it runs inside whole-stage
-code generation on the executors; nothing calls back into Python per row.
+All but the float spelling are built-in Spark expressions, which run inside
+whole-stage code generation; nothing calls back into Python per row.
 """
 
 from __future__ import annotations
 
+import sys
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TAB = "\t"
 # White space trimmed around a field: space, tab and carriage return.
@@ -86,76 +94,29 @@ def float32_value(c) -> Column:
     return positive_zero(_col(c).try_cast("float"))
 
 
-def _pow10(n: Column) -> Column:
-    return F.pow(F.lit(10.0), n)
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a single-element transform)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _shortest_parts(v: Column):
-    """Significant digits and exponent of the shortest round-trip spelling of float32 ``v``.
-
-    Returns a struct (digits bigint, scale int) meaning ``digits * 10^scale``.
-    For each digit count k = 1..9 the magnitude is rounded half-to-even to k
-    significant digits and the first candidate that parses back to the same
-    float32 wins; nine digits always suffice. A power of two reaches further up
-    than down, so there the next number up is tried as well. Powers of ten are applied by
-    multiplication when exact, so ties such as 19781.0625 resolve to the even
-    digit, as shortest-spelling algorithms do.
-    """
-    a = F.abs(v.cast("double"))
-    e0 = F.floor(F.log10(a)).cast("int")
-    power_of_two = F.pow(F.lit(2.0), F.round(F.log2(a))) == a
-
-    def with_exponent(e0c):
-        e = F.when(a >= _pow10(e0c + 1), e0c + 1).when(a < _pow10(e0c), e0c - 1).otherwise(e0c)
-
-        def pick(ec):
-            choice = None
-            for k in range(1, 10):
-                scale = ec - F.lit(k - 1)
-                digits = F.bround(
-                    F.when(scale <= 0, a * _pow10(-scale)).otherwise(a / _pow10(scale))
-                ).cast("bigint")
-                for number, allowed in ((digits, F.lit(True)), (digits + 1, power_of_two)):
-                    text = F.concat(number.cast("string"), F.lit("E"), scale.cast("string"))
-                    ok = allowed & (text.cast("float") == F.abs(v))
-                    cand = F.struct(number.alias("digits"), scale.alias("scale"))
-                    choice = F.when(ok, cand) if choice is None else choice.when(ok, cand)
-            return choice
+def _spell(values: pa.Array) -> pa.Array:
+    """Text of float32 values; Arrow finds the shortest digits, and this sets them in plain or scientific notation."""
+    numbers = values.cast(pa.float32())
+    size = pc.abs(numbers)
+    text = numbers.cast(pa.string())
+    text = pc.if_else(pc.match_substring(text, "."), text, pc.binary_join_element_wise(text, "0", "."))
+    plain = pc.or_(pc.equal(size, 0), pc.and_(pc.greater_equal(size, np.float32(1e-3)), pc.less(size, 1e7)))
+    rest = pc.and_(pc.is_valid(numbers), pc.invert(plain))
+    if not pc.any(rest).as_py():
+        return text
+    others = []
+    for number in numbers.filter(rest).cast(pa.string()).to_pylist():
+        if number in ("nan", "inf", "-inf"):
+            others.append({"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}[number])
+            continue
+        sign, digits, exponent = Decimal(number).normalize().as_tuple()
+        digits = "".join(map(str, digits))
+        others.append(f"{'-' * sign}{digits[0]}.{digits[1:] or 0}E{exponent + len(digits) - 1}")
+    return pc.replace_with_mask(text, rest, pa.array(others, pa.string()))
 
-        return _let(e, pick)
 
-    return _let(e0, with_exponent)
-
-
-def _format_parts(parts: Column, magnitude: Column) -> Column:
-    """Text of a positive ``digits * 10^scale`` in plain or scientific notation."""
-
-    def fmt(p):
-        raw = p["digits"].cast("string")
-        lead = p["scale"] + F.length(raw) - F.lit(1)
-
-        def with_lead(ld):
-            def with_sig(sig):
-                n = F.length(sig)
-                plain = (
-                    F.when(ld < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -ld - 1), sig))
-                    .when(n > ld + 1, F.concat(F.substring(sig, 1, ld + 1), F.lit("."), F.substring(sig, ld + 2, n)))
-                    .otherwise(F.concat(sig, F.repeat(F.lit("0"), ld + 1 - n), F.lit(".0")))
-                )
-                fraction = F.when(n > 1, F.substring(sig, 2, n)).otherwise(F.lit("0"))
-                scientific = F.concat(F.substring(sig, 1, 1), F.lit("."), fraction, F.lit("E"), ld.cast("string"))
-                return F.when((magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7)), plain).otherwise(scientific)
-
-            return _let(F.regexp_replace(raw, "0+$", ""), with_sig)
-
-        return _let(lead, with_lead)
-
-    return _let(parts, fmt)
+def _spell_lists(lists: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(lists.offsets, _spell(lists.values), mask=lists.is_null())
 
 
 def float32_text(c) -> Column:
@@ -166,19 +127,17 @@ def float32_text(c) -> Column:
     ``0.001 <= |v| < 10^7`` (``12.0``, ``0.5``, ``-0.0``), and otherwise one
     digit, a point, the remaining digits and ``E`` with the exponent
     (``1.6777216E7``, ``1.0E-4``). Null stays null.
+
+    Spark's own cast does not always give the fewest digits, and the search for them is
+    costly as an expression, so whole Arrow batches are spelled in Python workers.
     """
+    return F.arrow_udf(_spell, T.StringType())(_col(c).cast("float"))
+
 
-    def spell(v):
-        sign = F.when(v.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
-        finite = F.concat(sign, _format_parts(_shortest_parts(v), F.abs(v.cast("double"))))
-        return (
-            F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(v), F.lit("NaN"))
-            .when(v == F.lit(float("inf")), F.lit("Infinity"))
-            .when(v == F.lit(float("-inf")), F.lit("-Infinity"))
-            .when(v == 0, F.concat(sign, F.lit("0.0")))
-            .otherwise(finite)
-        )
+def float32_texts(c) -> Column:
+    """:func:`float32_text` of every element of a list."""
+    return F.arrow_udf(_spell_lists, T.ArrayType(T.StringType()))(_col(c).cast("array<float>"))
 
-    return _let(_col(c).cast("float"), spell)
 
+# Tasks carry this module's functions with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ramify.functions.text import (
-    float32_text,
+    float32_texts,
     float32_value,
     is_blank,
     is_decimal,
@@ -165,7 +165,7 @@ def cast_to_float(trimmed: DataFrame, column: str = "prepared") -> tuple[DataFra
     bad = F.exists("_f", lambda x: ~is_decimal(x))
     ok = f.where(~bad).select(
         "file_id", "line_no",
-        F.array_join(F.transform("_f", lambda x: float32_text(x.try_cast("float"))), "\t").alias("normalized"),
+        F.array_join(float32_texts(F.transform("_f", lambda x: x.try_cast("float"))), "\t").alias("normalized"),
     )
     quarantine = f.where(bad).select("file_id", "line_no", column, F.lit("bad_number").alias("reason"))
     return ok, quarantine
