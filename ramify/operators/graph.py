@@ -10,8 +10,8 @@ lost executor costs at most one round. Round counts:
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
   O(log^2 n) rounds, edge count never grows;
 * depth: one round per tree level (breadth-first frontier);
-* subtree size and Strahler order: one round per level of height (leaves
-  first), touching only the nodes that change;
+* subtree size and Strahler order: tree contraction (Miller and Reif, 1985),
+  O(log n) rounds for a tree of n nodes;
 * path length: pointer jumping, O(log chain length) rounds;
 * cycles: colour propagation restricted to the nodes that can reach a cycle.
 """
@@ -172,54 +172,88 @@ def depth_profile(segments: DataFrame) -> DataFrame:
                                     F.count_if(F.col("depth").isNull()).alias("n_unreached"))
 
 
+#: The order of a link's child, seen from the parent at its start, is ``floor`` if it is below ``turn``, and otherwise
+#: the larger of itself and ``floor`` + 1. These two numbers leave the order as it is.
+_UNCHANGED = {"turn": 0, "floor": -1}
+
+
+def _order_through(order: Column, turn: Column, floor: Column) -> Column:
+    return F.when(order < turn, floor).otherwise(F.greatest(floor + 1, order))
+
+
+def _then(turn: Column, floor: Column, next_turn: Column, next_floor: Column) -> tuple[Column, Column]:
+    """(turn, floor) of one change of order followed by another; both keep ``turn`` at most ``floor`` + 1."""
+    low, level, higher = floor + 1 < next_turn, floor + 1 == next_turn, next_floor >= floor
+    return (F.when(low, next_turn).when(level, turn).when(higher, 0).otherwise(turn),
+            F.when(low | level | higher, next_floor).otherwise(floor))
+
+
 def leaves_first(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Resolve nodes leaves-first over distinct non-self daughter links.
+    """Resolve nodes from the leaves up over distinct non-self daughter links, by tree contraction.
 
     Returns (resolved, links) where resolved has (id, size, strahler, impure):
     size is the tree sum of 1 + size over children, exact when no node at or
     below has two parents (impure false); strahler follows the branching rule.
     Nodes on a cycle or above one never resolve and are absent.
+
+    Each round settles the nodes whose children are all settled ("rake"). A node
+    that waits for one child only is a fixed change of that child's values, so every
+    link that leads to it is led past it to the child, and takes the change along
+    ("compress"). Runs of such nodes halve in every round: the number of rounds grows
+    with the logarithm of the number of nodes in a tree, whatever its height.
     """
     links = _freeze(daughter_links(segments))
-    outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_k"))
-    indeg = links.groupBy("dst").agg(F.count(F.lit(1)).alias("_in"))
-    attrs = _freeze(segments.select("id").join(outdeg.withColumnRenamed("src", "id"), "id", "left")
-                    .join(indeg.withColumnRenamed("dst", "id"), "id", "left")
-                    .select("id", F.coalesce("_k", F.lit(0)).alias("_k"),
-                            (F.coalesce("_in", F.lit(0)) > 1).alias("_merge")))
-    frontier = _freeze(attrs.where(F.col("_k") == 0).select(
-        "id", F.lit(0).cast("bigint").alias("size"), F.lit(1).alias("strahler"), F.col("_merge").alias("impure")))
-    done = [frontier]
-    partial = None
+    shared = links.groupBy("dst").agg(F.count(F.lit(1)).alias("_in")).where("_in > 1").select(
+        F.col("dst").alias("id"), F.lit(True).alias("shared"))
+    waits = links.groupBy("src").agg(F.count(F.lit(1)).alias("waits")).withColumnRenamed("src", "id")
+    none = F.lit(0).cast("bigint")
+    # Per node: children not settled yet, and of the others their total size, highest order and how many have it.
+    nodes = _freeze(segments.select("id").join(waits, "id", "left").join(shared, "id", "left").select(
+        "id", F.coalesce("waits", none).alias("waits"), none.alias("size"), F.lit(0).alias("top"), none.alias("n_top"),
+        F.coalesce("shared", F.lit(False)).alias("impure")))
+    open_links = links.select("src", "dst", none.alias("more"), F.lit(False).alias("mixed"),
+                              *[F.lit(v).alias(c) for c, v in _UNCHANGED.items()])
+    done = []
     while True:
-        per_value = links.join(frontier, links.dst == frontier.id).groupBy("src", "strahler").agg(
-            F.count(F.lit(1)).alias("_c"), F.sum(F.col("size") + 1).alias("_s"), F.max("impure").alias("_i"))
-        contrib = per_value.groupBy("src").agg(
-            F.sum("_c").alias("n"), F.sum("_s").alias("s"), F.max("_i").alias("i"),
-            F.max("strahler").alias("m"), F.max_by("_c", "strahler").alias("cm"))
-        if partial is not None:
-            p = partial.alias("p")
-            c = contrib.alias("c")
-            m = F.greatest(F.col("p.m"), F.col("c.m"))
-            contrib = p.join(c, "src", "full").select(
-                "src",
-                (F.coalesce(F.col("p.n"), F.lit(0)) + F.coalesce(F.col("c.n"), F.lit(0))).alias("n"),
-                (F.coalesce(F.col("p.s"), F.lit(0)) + F.coalesce(F.col("c.s"), F.lit(0))).alias("s"),
-                (F.coalesce(F.col("p.i"), F.lit(False)) | F.coalesce(F.col("c.i"), F.lit(False))).alias("i"),
-                m.alias("m"),
-                (F.when(F.col("p.m") == m, F.col("p.cm")).otherwise(0)
-                 + F.when(F.col("c.m") == m, F.col("c.cm")).otherwise(0)).alias("cm"))
-        # Only the merged state is materialised; the newly resolved nodes and the
-        # still-waiting parents are cheap filters of it.
-        state = _freeze(contrib.join(attrs.withColumnRenamed("id", "src"), "src"))
-        frontier = state.where(F.col("n") == F.col("_k")).select(
-            F.col("src").alias("id"), F.col("s").cast("bigint").alias("size"),
-            F.when(F.col("cm") >= 2, F.col("m") + 1).otherwise(F.col("m")).alias("strahler"),
-            (F.col("i") | F.col("_merge")).alias("impure"))
-        partial = state.where(F.col("n") < F.col("_k")).select("src", "n", "s", "i", "m", "cm")
-        if frontier.isEmpty():
+        settled = nodes.where("waits = 0").select(
+            "id", "size", F.when(F.col("n_top") >= 2, F.col("top") + 1).otherwise(F.greatest("top", F.lit(1))).alias("strahler"),
+            "impure")
+        if settled.isEmpty():
             break
-        done.append(frontier)
+        done.append(settled)
+        met = open_links.join(settled.withColumnRenamed("id", "dst"), "dst", "left")
+        per_order = met.where(F.col("size").isNotNull()).groupBy(
+            "src", _order_through(F.col("strahler"), F.col("turn"), F.col("floor")).alias("order")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("size") + F.col("more") + 1).alias("size"),
+            F.max(F.col("impure") | F.col("mixed")).alias("impure"))
+        gained = per_order.groupBy("src").agg(
+            F.sum("n").alias("_n"), F.sum("size").alias("_size"), F.max("impure").alias("_impure"),
+            F.max("order").alias("_top"), F.max_by("n", "order").alias("_n_top"))
+        top = F.greatest("top", F.coalesce("_top", F.lit(0)))
+        nodes = _freeze(nodes.where("waits > 0").join(gained.withColumnRenamed("src", "id"), "id", "left").select(
+            "id", (F.col("waits") - F.coalesce("_n", none)).alias("waits"),
+            (F.col("size") + F.coalesce("_size", none)).alias("size"), top.alias("top"),
+            (F.when(F.col("top") == top, F.col("n_top")).otherwise(0)
+             + F.when(F.col("_top") == top, F.col("_n_top")).otherwise(0)).alias("n_top"),
+            (F.col("impure") | F.coalesce("_impure", F.lit(False))).alias("impure")))
+        left = met.where(F.col("size").isNull()).select("src", "dst", "more", "mixed", "turn", "floor")
+        # A settled child of the highest order lifts an equal one by one; two of them lift all up to theirs.
+        single = nodes.where("waits = 1").select(
+            F.col("id").alias("src"), "size", "impure", F.when(F.col("n_top") == 1, F.col("top")).otherwise(0).alias("_turn"),
+            F.when(F.col("n_top") == 0, -1).otherwise(F.col("top")).alias("_floor"))
+        turn, floor = _then(F.col("turn"), F.col("floor"), F.col("_turn"), F.col("_floor"))
+        past = left.join(single, "src").select(
+            F.col("src").alias("_via"), F.col("dst").alias("_dst"), (F.col("more") + F.col("size") + 1).alias("_more"),
+            (F.col("mixed") | F.col("impure")).alias("_mixed"), turn.alias("_turn"), floor.alias("_floor"))
+        turn, floor = _then(F.col("_turn"), F.col("_floor"), F.col("turn"), F.col("floor"))
+        passed = F.col("_via").isNotNull()
+        open_links = _freeze(left.join(past, left.dst == past["_via"], "left").select(
+            "src", F.coalesce("_dst", "dst").alias("dst"), (F.col("more") + F.coalesce("_more", none)).alias("more"),
+            (F.col("mixed") | F.coalesce("_mixed", F.lit(False))).alias("mixed"),
+            F.when(passed, turn).otherwise(F.col("turn")).alias("turn"),
+            F.when(passed, floor).otherwise(F.col("floor")).alias("floor")))
+    if not done:
+        done.append(nodes.select("id", "size", F.lit(1).alias("strahler"), "impure").limit(0))
     resolved = done[0]
     for d in done[1:]:
         resolved = resolved.unionByName(d)

@@ -9,9 +9,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import frame
 from ramify.operators import branches, graph
+from ramify.session import materialize
 
 
 def make_network(seed, n=60, extra=8):
@@ -265,3 +267,15 @@ def test_simplify_keeps_null_lengths(spark):
     rows = [(1, 1, 1, 0, 0, 0, 0, 0, 1, 0, 0, 2, 2, 0, 0, 0), (2, 1, 1, 0, 0, None, 0, 0, 2, 0, 0, 2, 0, 0, 0, 0)]
     r = branches.simplify_network(frame(spark, rows)).first()
     assert (r.id, r.last_id, r.n_segments, r.length, r.ex, r.d1) == (1, 2, 2, None, 2.0, 0)
+
+
+def test_long_chains_need_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "_freeze", lambda df: rounds.append(1) or materialize(df))
+    n = 5000
+    chain = spark.range(1, n + 1).select("id", F.when(F.col("id") < n, F.col("id") + 1).otherwise(0).alias("d1"),
+                                         *[F.lit(0).cast("long").alias(c) for c in ("d2", "d3", "d4")])
+    sizes, _ = graph.leaves_first(chain)
+    found = sizes.where("not impure").agg(F.count("id"), F.sum("size"), F.max("strahler")).first()
+    assert tuple(found) == (n, n * (n - 1) // 2, 1)
+    assert len(rounds) <= 2 * 15 + 2
