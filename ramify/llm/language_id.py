@@ -76,12 +76,6 @@ def to_windows(text: bytes) -> np.ndarray:
     return np.frombuffer(text.ljust(rows * WINDOW), np.uint8).reshape(rows, WINDOW)
 
 
-def draw_windows(text: bytes, most: int = 8) -> np.ndarray:
-    """Up to ``most`` windows from the whole length of a text, the same ones in every run."""
-    rows = to_windows(text)
-    return rows[np.random.default_rng(len(text)).permutation(len(rows))[:most]]
-
-
 def train(windows: list[np.ndarray], labels: list[str], epochs: int = 4, seed: int = 7) -> ByteConvNet:
     """Fit the network with Adam; ``windows`` holds those of one text for each label."""
     languages = sorted(set(labels))
@@ -133,19 +127,26 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
         max_documents: int = 3000) -> ByteConvNet | None:
     """Train on about ``max_documents`` rows of ``labelled``; None if no row has a text and a label.
 
-    Rows are drawn by a hash of their key, so the sample is the same in every
-    run and its size does not grow with the table. Tasks cut the windows, so the
-    driver gets at most 2 kB of each text, however long it is.
+    Every language gets an equal share of the sample, and all its rows if it has fewer,
+    so a rare language is learned from a table of any size. Rows are drawn by a hash
+    of their key: the sample is the same in every run. The whole text of each drawn row
+    counts; tasks cut it into windows.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    rows = known.count()
-    share = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(11)), F.lit(1_000_000))
-    sample = known if rows <= max_documents else known.where(share < int(1_000_000 * max_documents / rows) + 1)
+    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(key).cast("string").alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    rows = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}  # one per language
+    if not rows:
+        return None
+    quota, whole = max(1, max_documents // len(rows)), 1 << 40
+    # A language with up to twice its share is used whole, so that chance can't leave it out.
+    limits = F.create_map(*[F.lit(x) for name, n in rows.items() for x in (
+        name, whole if n <= 2 * quota else whole * quota // n + 1)])
+    sample = known.where(F.pmod(F.xxhash64("key", F.lit(11)), F.lit(whole)) < limits[F.col("lang")])
 
     def cut(batch: pa.RecordBatch) -> list:
-        return [pa.array([draw_windows(t).tobytes() for t in texts_as_bytes(batch.column(1))], pa.binary())]
+        return [pa.array([to_windows(t).tobytes() for t in texts_as_bytes(batch.column(1))], pa.binary())]
 
-    pieces = append_columns(sample.select(F.col(lang).alias("lang"), F.col(text).alias("text")),
+    pieces = append_columns(sample.select("lang", "text"),
                             T.StructType([T.StructField("windows", T.BinaryType())]), cut, without=("text",))
     picked = sorted((r["lang"], bytes(r["windows"])) for r in pieces.collect())
     if not picked:

@@ -1,8 +1,9 @@
 """Removal of lines that many sites share.
 
 A line is boilerplate when it appears on enough distinct sites. How many depends
-on its length: a passage of 50 words does not recur by chance, so few sites are
-enough, though more than a pair or triple of copied documents has. A first aggregation finds the lines that more than one site has; only those
+on its length alone. A long passage does not recur by chance, so few sites are
+enough, though more than a pair or triple of copied documents has. Short lines such as
+single words do recur by chance and need many more. A first aggregation finds the lines that more than one site has; only those
 get a HyperLogLog sketch of their sites. Sketches merge by aggregation, so a
 line in a third of all documents costs one small sketch per task. Where the
 estimate is too near the threshold to decide, the sites are counted exactly.
@@ -26,8 +27,8 @@ from ramify.session import materialize
 SKETCH_BITS = 10
 #: Estimates within this share of the threshold (four standard errors and more) are counted exactly.
 NEAR = 0.15
-#: Lines of this many words are long.
-LONG_WORDS = 50
+#: Lines of up to this many characters need the full number of sites; longer ones fewer, in proportion.
+USUAL_CHARS = 100
 
 
 def line_hash(line: Column) -> Column:
@@ -36,10 +37,17 @@ def line_hash(line: Column) -> Column:
 
 
 def sites_needed(line: Column, min_sites: int, min_chars: int, long_sites: int) -> Column:
-    """Distinct sites that make a line boilerplate; null for lines that always stay."""
-    bare = F.btrim(line, F.lit(" \t\r"))
-    long = (F.length(bare) >= 2 * LONG_WORDS - 1) & (F.regexp_count(bare, F.lit(r"\S+")) >= LONG_WORDS)
-    return F.when(long, min(long_sites, min_sites)).when(F.length(bare) >= min_chars, min_sites)
+    """Distinct sites that make a line boilerplate; null for a blank line, which always stays.
+
+    From ``min_chars`` to ``USUAL_CHARS`` characters it is ``min_sites``. A line that is k
+    times shorter needs k ** 1.5 times as many sites, and one that is k times longer only
+    1 / k of them, but ``long_sites`` at least.
+    """
+    length = F.length(F.btrim(line, F.lit(" \t\r")))
+    shorter = F.ceil(min_sites * F.pow(min_chars / length, F.lit(1.5)))
+    longer = F.greatest(F.ceil(min_sites * USUAL_CHARS / length), F.lit(min(long_sites, min_sites)))
+    return F.when(length.between(1, min_chars - 1), shorter).when(length > USUAL_CHARS, longer).when(
+        length > 0, F.lit(min_sites).cast("bigint"))
 
 
 def _row(key: str, text: str) -> Column:
@@ -75,10 +83,9 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        min_sites: int = 10, min_chars: int = 20, long_sites: int = 4) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, plus ``n_removed`` (lines taken out).
 
-    Lines are split at line feeds and compared without surrounding white space;
-    lines shorter than ``min_chars`` always stay. Lines of 50 words and more are
-    boilerplate from ``long_sites`` sites on, others from ``min_sites``. A null site counts as one site
-    of its own. Null and empty texts, and texts without such lines, come back
+    Lines are split at line feeds and compared without surrounding white space.
+    :func:`sites_needed` tells from how many sites on a line is boilerplate; blank lines
+    always stay. A null site counts as one site of its own. Null and empty texts, and texts without such lines, come back
     unchanged. Every row stays, also one whose text becomes empty. An existing
     column ``n_removed`` is replaced.
     """

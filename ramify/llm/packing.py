@@ -30,7 +30,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END_OF_TEXT = "<|endoftext|>"
 #: Texts with a white-space run of this many characters are encoded by ``tokenizers``.
 LONG_RUN = 500_000
-#: Examples that wait for a place at once.
+#: Examples that wait for a place at once; more only while they don't fill a sequence.
 POOL = 128
 
 
@@ -107,13 +107,19 @@ class Packer:
             start += self.limits.tokens
         self.examples.append(example)
         self.left = np.vstack([self.left, [start, tokens, without_loss]])
-        while len(self.examples) >= self.pool:
+        while len(self.examples) >= self.pool and self._fills_one():
             yield self._fill()
 
     def finish(self) -> Iterator[list]:
         while self.examples:
             yield self._fill()
 
+    def _fills_one(self) -> bool:
+        """Whether the waiting examples reach one of the limits of a sequence together."""
+        start, tokens, free = self.left.T
+        return bool((tokens - start).sum() >= self.limits.tokens or len(start) >= self.limits.segments
+                    or np.maximum(tokens - np.maximum(start, free), 0).sum() >= self.limits.loss_tokens)
+
     def _fill(self) -> list:
         limits = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens])
         room, sequence = limits.copy(), []

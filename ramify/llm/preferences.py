@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SPANS = "array<struct<start:int,end:int>>"
+from ramify.llm.quality_rules import let
+from ramify.llm.spans import starts
 
 
 def turn_header(role: Column) -> Column:
@@ -29,16 +30,17 @@ def render(turns: Column) -> Column:
 
 def loss_spans(turns: Column, speaker: str) -> Column:
     """Spans (start, end) of what ``speaker`` says in the rendered turns, each with the end mark after it."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    def span(turn: Column, at: Column) -> Column:
+        begin = at + F.length(turn_header(turn["role"]))
+        return F.struct(begin.alias("start"), (begin + F.length(turn["text"]) + len(TURN_END)).alias("end"),
+                        (turn["role"] == speaker).alias("learned"))
 
-    def step(seen: Column, turn: Column) -> Column:
-        begin = seen["at"] + F.length(turn_header(turn["role"]))
-        end = begin + F.length(turn["text"]) + len(TURN_END)
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(turn["role"] == speaker, F.concat(seen["spans"], span))
-                        .otherwise(seen["spans"]).cast(_SPANS).alias("spans"))
+    def place(known: Column) -> Column:
+        lengths = F.transform(known, lambda t: F.length(turn_header(t["role"])) + F.length(t["text"]) + len(TURN_END))
+        learned = F.filter(F.zip_with(known, starts(lengths), span), lambda s: s["learned"])
+        return F.transform(learned, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
-    return F.aggregate(turns, start, step, lambda seen: seen["spans"])
+    return let(turns, place)
 
 
 def format_pairs(turns: DataFrame, pair: str = "pair_id", speaker: str = "assistant") -> DataFrame:

@@ -50,7 +50,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per piece of a document in its training sequence, with a checksum of its token ids."""
-    pieces = packing.pack(load_table(spark, folder, "documents"), ranks_file())
+    # As many segments as tokens: even sequences of one-token documents are filled.
+    pieces = packing.pack(load_table(spark, folder, "documents"), ranks_file(), limits=packing.Limits(segments=1024))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
 
@@ -71,7 +72,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     measured = quality_rules.measure_text(docs)
     judged = quality_rules.apply_rules(measured.withColumn("base_failed", base.rejects), rules)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+                         F.col("rejected_by").isNull().alias("kept"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

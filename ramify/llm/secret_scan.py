@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ramify.llm.quality_rules import let
+from ramify.llm.spans import starts
 from ramify.session import materialize
 
 #: Per kind: the pattern, the group that holds the value, and the least length of that value.
@@ -36,20 +37,17 @@ def find_spans(text: Column, kind: int, pattern: str, group: int, least: int) ->
     """
     def placed(hits: Column) -> Column:
         def walk(gaps: Column) -> Column:
-            none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-            def step(seen: Column, pair: Column) -> Column:
-                start = seen["at"] + F.length(pair["gap"])
-                end = start + F.length(pair["hit"])
+            def span(pair: Column, at: Column) -> Column:
                 value = F.regexp_extract(pair["hit"], pattern, group) if group else pair["hit"]
-                span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                                F.xxhash64(value).alias("value"))
-                return F.struct(end.alias("at"), F.when(F.length(value) >= least, F.concat(
-                    seen["spans"], F.array(span))).otherwise(seen["spans"]).cast(_SPANS).alias("spans"))
+                start = at + pair["gap"]
+                return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(pair["hit"])).alias("end"),
+                                F.when(F.length(value) >= least, F.xxhash64(value)).alias("value"))
 
             pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits,
-                               lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-            return F.aggregate(pairs, none, step, lambda seen: seen["spans"])
+                               lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
+            return let(pairs, lambda known: F.filter(F.zip_with(
+                known, starts(F.transform(known, lambda pair: pair["gap"] + F.length(pair["hit"]))), span),
+                lambda found: found["value"].isNotNull()))
 
         return F.when(F.size(hits) == 0, F.array().cast(_SPANS)).otherwise(let(F.split(text, pattern, -1), walk))
 
@@ -76,8 +74,9 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     body = F.coalesce(F.col(text), F.lit(""))
     found = [find_spans(body, k, *rule) for k, rule in enumerate([*PATTERNS.values(), MIXED])]
     rows = materialize(docs.select(
-        *keep, F.xxhash64(F.col(repository)).alias("repository"), F.xxhash64(F.col(owner)).alias("owner"),
-        F.concat(*found).alias("found")).withColumn("_row", F.monotonically_increasing_id()))
+        F.struct(*keep).alias("kept"), F.xxhash64(F.col(repository)).alias("repository"),
+        F.xxhash64(F.col(owner)).alias("owner"), F.concat(*found).alias("found")).withColumn(
+        "_row", F.monotonically_increasing_id()))
     hits = rows.where(F.size("found") > 0).select("_row", "repository", "owner", F.inline("found"))
     known = materialize(ownership(hits))
     live = (F.col("n_owners") < example_owners) & (F.col("n_repositories") < example_repositories)
@@ -85,9 +84,9 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     spans = judged.groupBy("_row").agg(F.sort_array(F.collect_list(
         F.struct("start", "kind", "end", live.alias("live")))).alias("spans"))
     empty = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>")
-    joined = rows.drop("found", "repository", "owner").join(spans, "_row", "left").select(
-        *keep, F.coalesce("spans", empty).alias("spans"))
-    return joined.select(*keep, F.filter("spans", lambda s: s["kind"] < len(PATTERNS)).alias("base"), "spans")
+    joined = rows.select("_row", "kept").join(spans, "_row", "left").select("kept", F.coalesce("spans", empty).alias("all"))
+    return joined.select(*[F.col("kept")[c].alias(c) for c in keep],
+                         F.filter("all", lambda s: s["kind"] < len(PATTERNS)).alias("base"), F.col("all").alias("spans"))
 
 
 def span_text(spans: Column) -> Column:
