@@ -23,8 +23,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in one of the labelled languages; texts without letters and noise go."""
-    named = language_id.identify_language(docs, language_model(docs))
+    """Documents written in one of the labelled languages; texts without letters and noise go.
+
+    Without any labelled text there is nothing to tell languages by, and all documents stay.
+    """
+    model = language_model(docs)
+    if model is None:
+        return docs
+    named = language_id.identify_language(docs, model)
     sure = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return named.where(sure).select(*docs.columns)
 
@@ -48,7 +54,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents in training sequences of 1,024 tokens."""
-    return packing.pack(docs, ranks_file())
+    return packing.pack(docs, ranks_file(), limits=packing.Limits(segments=1024))
 
 
 STAGES = [
