@@ -23,6 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ramify.functions.points import segment_length
 from ramify.functions.text import positive_zero
 from ramify.operators.joins import split_join
 from ramify.operators.points import geometry_links, largest_parent
@@ -125,6 +126,13 @@ def geometry_components(segments: DataFrame) -> DataFrame:
 
 # Depth ------------------------------------------------------------------------------------
 
+def depth_of_chains(parents: DataFrame) -> DataFrame:
+    """(id, depth): steps up to the end of each chain of ``parents`` (id, parent); null if it runs into a ring."""
+    state = parents.select("id", F.col("parent").alias("anc"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("acc"))
+    done = _pointer_jump(state, _chain_rounds(parents.count()))
+    return done.select("id", F.when(F.col("anc").isNull(), F.col("acc")).cast("int").alias("depth"))
+
+
 def depth_from_root(segments: DataFrame) -> DataFrame:
     """(id, depth): fewest daughter links from any top segment; null when no top reaches it.
 
@@ -138,11 +146,8 @@ def depth_from_root(segments: DataFrame) -> DataFrame:
     links = _freeze(daughter_links(segments))
     shared = not links.groupBy("dst").count().where(F.col("count") > 1).isEmpty()
     if not shared:
-        state = segments.select("id").join(links.select(F.col("dst").alias("id"), F.col("src").alias("anc")),
-                                           "id", "left").select(
-            "id", "anc", F.when(F.col("anc").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("acc"))
-        done = _pointer_jump(state, _chain_rounds(segments.count()))
-        return done.select("id", F.when(F.col("anc").isNull(), F.col("acc")).cast("int").alias("depth"))
+        return depth_of_chains(segments.select("id").join(
+            links.select(F.col("dst").alias("id"), F.col("src").alias("parent")), "id", "left"))
     frontier = _freeze(segments.select("id").join(links.select(F.col("dst").alias("id")), "id", "left_anti")
                        .select("id", F.lit(0).alias("depth")))
     levels = [frontier]
@@ -383,11 +388,6 @@ def reference_cycles(segments: DataFrame) -> DataFrame:
 
 # Path length ------------------------------------------------------------------------------
 
-def segment_length() -> Column:
-    """Distance between a segment's points, computed in double precision."""
-    return F.sqrt(sum(((F.col(f"e{c}").cast("double") - F.col(f"s{c}").cast("double")) ** 2 for c in "xyz"), F.lit(0.0)))
-
-
 def path_length_to_root(segments: DataFrame) -> DataFrame:
     """(id, path_length): own length plus every length up the chosen-parent chain.
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ramify.functions.points import complete, point_key
+from ramify.functions.points import complete, point_key, segment_length
 from ramify.functions.text import float32_text
 from ramify.operators.segments import SEGMENT_SET_SQL
 from ramify.session import materialize, shuffle_partitions
@@ -192,6 +192,24 @@ def node_dictionary(segments: DataFrame, buckets: int | None = None) -> DataFram
     return ranked.select("ex", "ey", "ez", F.concat(F.lit("@"), F.col("_r").cast("string")).alias("label"))
 
 
+def point_graph(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(nodes, edges): the network as a graph in which every distinct point is one node.
+
+    ``nodes`` has label, x, y and z, labelled as in :func:`node_dictionary` over start and end
+    points together. ``edges`` has id, from_node, to_node and length, one row per segment;
+    a point with a null coordinate is no node and has a null label.
+    """
+    ends = segments.select("ex", "ey", "ez").union(segments.select("sx", "sy", "sz"))
+    nodes = materialize(node_dictionary(ends).select("label", F.col("ex").alias("x"), F.col("ey").alias("y"),
+                                                     F.col("ez").alias("z")))
+    edges = segments.select("id", segment_length().alias("length"), *point_key(["sx", "sy", "sz"], ["s1", "s2", "s3"]),
+                            *point_key(["ex", "ey", "ez"], ["e1", "e2", "e3"]))
+    for side, name in (("s", "from_node"), ("e", "to_node")):
+        key = [f"{side}{i}" for i in (1, 2, 3)]
+        edges = edges.join(nodes.toDF(name, *key), key, "left")
+    return nodes, edges.select("id", "from_node", "to_node", "length")
+
+
 # Reference SQL (DuckDB) over the segment set `s`.
 NUMBERED_CTE = """, numbered AS (
   SELECT *, (row_number() OVER (ORDER BY id) + 1)::BIGINT AS end_node FROM s

@@ -67,9 +67,12 @@ def find_parents(points: DataFrame) -> DataFrame:
     return joined.select("id", "x", "y", "z", F.coalesce("parents", F.array().cast("array<bigint>")).alias("parents"))
 
 
-def parent_table(segments: DataFrame) -> DataFrame:
-    """Per segment, the sorted distinct ids of segments whose end point is its start point."""
-    ends = segments.select("id", F.col("ex").alias("x"), F.col("ey").alias("y"), F.col("ez").alias("z"))
+def parent_table(segments: DataFrame, network: DataFrame | None = None) -> DataFrame:
+    """Per segment, the sorted distinct ids of segments whose end point is its start point.
+
+    ``network`` holds the possible parents if ``segments`` is only a part of it.
+    """
+    ends = (segments if network is None else network).select("id", F.col("ex").alias("x"), F.col("ey").alias("y"), F.col("ez").alias("z"))
     by_point = _ids_per_point(ends)
     starts = segments.select("id", *point_key(["sx", "sy", "sz"], _KEY))
     joined = starts.join(by_point, _KEY, "left")

@@ -105,15 +105,16 @@ def replace_daughters(segments: DataFrame, packed: DataFrame) -> DataFrame:
                          *[c for c in joined.columns if c not in SEGMENT_COLUMNS])
 
 
-def clean_daughters(segments: DataFrame, slots: int = 3) -> DataFrame:
+def clean_daughters(segments: DataFrame, slots: int = 3, known: DataFrame | None = None) -> DataFrame:
     """Keep only daughters that are segment ids, sorted ascending and padded into d1..d4.
 
     Only the first ``slots`` slots are read, so with the default 3 a valid
     daughter in slot 4 is lost; pass ``slots=4`` to keep it. Repeats and
-    self references are kept. Every other column is unchanged.
+    self references are kept. Every other column is unchanged. ``known`` holds the
+    valid ids if ``segments`` is only a part of the network.
     """
     pairs = explode_daughters(segments, slots)
-    kept = split_join(pairs, _ids_as(segments, "daughter"), "daughter", "left_semi")
+    kept = split_join(pairs, _ids_as(segments if known is None else known, "daughter"), "daughter", "left_semi")
     packed = kept.groupBy("id").agg(F.array_sort(F.collect_list("daughter")).alias("_kids"))
     others = [c for c in segments.columns if c not in SLOT_COLUMNS]
     joined = segments.select(*others).join(packed, "id", "left")

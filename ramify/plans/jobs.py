@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ramify.operators import branches, graph, ingest, numbering, points, profiles, references, segments, versions
+from ramify.operators import (ancestry, branches, crossings, graph, ingest, numbering, points, profiles, references, repairs,
+                              segments, timelines, versions)
 from ramify.plans import pipelines
 from ramify.session import checkpoint_dir
 from ramify.sources import tables, text_io
@@ -384,3 +385,46 @@ def simplify_network(spark, tables_dir):
 def broken_joins(spark, tables_dir, within: float = 0.25):
     """Latest segments that narrowly miss the end of their parent."""
     return points.broken_joins(merge_export_updates(spark, tables_dir), within)
+
+
+def references_as_of(spark, tables_dir):
+    """Every delivered daughter reference with the version of its daughter in force at that moment."""
+    prepared = ingest.ingest_export(tables.lines(spark, tables_dir))
+    return timelines.references_as_of(prepared, tables.manifest(spark, tables_dir))
+
+
+def length_quantiles(spark, tables_dir, target: str | None = None):
+    """Length quantiles per order and month, from summaries per month of arrival stored as a table."""
+    manifest = tables.manifest(spark, tables_dir)
+    summaries = timelines.length_summaries(ingest.ingest_export(tables.lines(spark, tables_dir)), manifest)
+    path = text_io.write_table(summaries, _target(spark, target))
+    return timelines.length_quantiles(spark.read.parquet(path), manifest)
+
+
+def point_graph(spark, tables_dir):
+    """The network as a true graph: an edge per segment between the nodes at its two points."""
+    return numbering.point_graph(_segment_set(spark, tables_dir))[1]
+
+
+def repair_network(spark, tables_dir):
+    """The latest network with broken joins closed and bad daughter references dropped."""
+    return repairs.repair_network(merge_export_updates(spark, tables_dir))
+
+
+def affected_segments(spark, tables_dir, since: str = "2026-01-01 00:00:00+00:00"):
+    """Segments whose daughter or parent list changed through the files received from ``since`` on."""
+    prepared, manifest = ingest.ingest_export(tables.lines(spark, tables_dir)), tables.manifest(spark, tables_dir)
+    before = manifest.where(F.col("received_at") < F.lit(since).cast("timestamp"))
+    return repairs.affected_segments(versions.merge_export_updates(prepared, before),
+                                     versions.merge_export_updates(prepared, manifest))
+
+
+def common_ancestor(spark, tables_dir):
+    """For segments that end at one point, where upstream their lines part."""
+    s = graph.narrow_copy(_segment_set(spark, tables_dir), "ex", "ey", "ez", "d1", "d2", "d3", "d4")
+    return ancestry.common_ancestor(s, ancestry.pairs_ending_together(s))
+
+
+def crossing_segments(spark, tables_dir):
+    """Segments that cross or touch without sharing an end."""
+    return crossings.crossing_segments(_segment_set(spark, tables_dir))
