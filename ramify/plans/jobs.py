@@ -19,7 +19,7 @@ from ramify.operators import (ancestry, branches, crossings, graph, ingest, numb
                               segments, timelines, versions)
 from ramify.plans import pipelines
 from ramify.session import checkpoint_dir
-from ramify.sources import tables, text_io
+from ramify.sources import clustered, tables, text_io
 
 
 def _segment_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,3 +428,10 @@ def common_ancestor(spark, tables_dir):
 def crossing_segments(spark, tables_dir):
     """Segments that cross or touch without sharing an end."""
     return crossings.crossing_segments(_segment_set(spark, tables_dir))
+
+
+def clustered_export(spark, tables_dir, n: int = 64, target: str | None = None):
+    """Write the segment set by place in n files; returns each segment's file with the file's bounds."""
+    path = clustered.write_clustered(_segment_set(spark, tables_dir), _target(spark, target), n)
+    placed = spark.read.parquet(f"{path}/segments").select("id", "file")
+    return placed.join(F.broadcast(spark.read.parquet(f"{path}/bounds")), "file").select("id", "file", *clustered.BOUNDS)
