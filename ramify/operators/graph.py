@@ -64,6 +64,20 @@ def _pointer_jump(state: DataFrame, rounds: int) -> DataFrame:
     return state
 
 
+def chain_ends(nodes: DataFrame) -> DataFrame:
+    """(id, end): the node without ``up`` that a chain of ``nodes`` (id, up) leads to from each id, perhaps itself.
+
+    The chains must not run into rings. The distance covered doubles in every round.
+    """
+    ends = _freeze(nodes.select("id", F.coalesce("up", "id").alias("end")))
+    while True:
+        further = ends.where("id != end").select(F.col("id").alias("end"), F.col("end").alias("_next"))
+        moved = _freeze(split_join(ends, further, "end", "left"))
+        if moved.where(F.col("_next").isNotNull()).isEmpty():
+            return ends
+        ends = moved.select("id", F.coalesce("_next", "end").alias("end"))
+
+
 def _chain_rounds(n: int) -> int:
     return int(math.ceil(math.log2(max(2, n)))) + 2
 

@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ramify.operators import (ancestry, branches, crossings, graph, ingest, numbering, points, profiles, references, repairs,
-                              segments, timelines, versions)
+from ramify.operators import (ancestry, branches, changes, crossings, graph, ingest, numbering, pieces, points, profiles,
+                              references, repairs, routes, segments, shapes, timelines, versions)
 from ramify.plans import pipelines
 from ramify.session import checkpoint_dir
 from ramify.sources import clustered, tables, text_io
@@ -411,12 +411,36 @@ def repair_network(spark, tables_dir):
     return repairs.repair_network(merge_export_updates(spark, tables_dir))
 
 
-def affected_segments(spark, tables_dir, since: str = "2026-01-01 00:00:00+00:00"):
-    """Segments whose daughter or parent list changed through the files received from ``since`` on."""
+def _before_and_after(spark, tables_dir, since: str) -> tuple[DataFrame, DataFrame]:
+    """The latest versions without the files received from ``since`` on, and with them."""
     prepared, manifest = ingest.ingest_export(tables.lines(spark, tables_dir)), tables.manifest(spark, tables_dir)
     before = manifest.where(F.col("received_at") < F.lit(since).cast("timestamp"))
-    return repairs.affected_segments(versions.merge_export_updates(prepared, before),
-                                     versions.merge_export_updates(prepared, manifest))
+    return versions.merge_export_updates(prepared, before), versions.merge_export_updates(prepared, manifest)
+
+
+def affected_segments(spark, tables_dir, since: str = "2026-01-01 00:00:00+00:00"):
+    """Segments whose daughter or parent list changed through the files received from ``since`` on."""
+    return repairs.affected_segments(*_before_and_after(spark, tables_dir, since))
+
+
+def changed_subtrees(spark, tables_dir, since: str = "2026-01-01 00:00:00+00:00"):
+    """Branches that the files received from ``since`` on changed, by their topmost changed segment."""
+    return changes.changed_subtrees(*_before_and_after(spark, tables_dir, since))
+
+
+def duplicate_branches(spark, tables_dir):
+    """Segments grouped by the shape of the branch below them."""
+    return shapes.duplicate_branches(_segment_set(spark, tables_dir))
+
+
+def route_lengths(spark, tables_dir):
+    """Shortest distance of every point from the places where the network begins."""
+    return routes.route_lengths(_segment_set(spark, tables_dir))
+
+
+def split_network(spark, tables_dir, size: int = 500):
+    """The network in connected pieces of at most ``size`` segments."""
+    return pieces.split_network(_segment_set(spark, tables_dir), size)
 
 
 def common_ancestor(spark, tables_dir):
