@@ -3,19 +3,26 @@
 Every word is predicted from the two words before and the two after it; the sum
 of the conditional log-probabilities is the document's pseudo-log-likelihood.
 
-Words are hashed into slots, and the corpus-wide count of each slot decides the
-classes: the most frequent slots get a class each and the others share the rest.
-The network (position-specific embeddings, one tanh layer, softmax) predicts the
-class, and the slot's share of its class completes the word's probability.
+Every distinct word of the corpus is counted. The commonest words are classes of
+their own. The others are grouped by their ending and divided into cells within
+the group. The network (an embedding per neighbour position and cell, one tanh
+layer) predicts the class, then the cell within its group, and the word's exact
+share of its cell completes the probability. Classes and cells become more as the
+vocabulary grows.
+
+Word counts stay in a Spark table with a row per distinct word. Documents meet it
+in blocks: each distinct word of a block is looked up once, however often it occurs.
 
 Training covers the whole corpus: every word is masked once. The documents are
 shuffled, and each partition trains on its own from the same start, on half of
-the positions. The average of the partitions' weights starts the second half. What the driver holds is one network and one count per slot,
-whatever the size of the corpus.
+the positions. The average of the partitions' weights starts the second half.
+What the driver holds is one network and the list of the commonest words.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,15 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ramify.llm.batches import append_columns, texts_as_bytes
+from ramify.llm.byte_bpe import pack, unpack
 from ramify.session import materialize
 
-SLOT_BITS = 16
-CLASSES = 256
-#: Classes that belong to a single slot each.
-OWN_CLASSES = 192
 HIDDEN = 16
 #: Words on each side that a prediction sees.
 REACH = 2
+#: Bits of a word's id that come from the word; those above them come from its ending.
+WORD_BITS = 48
+#: Words after which a block of documents ends; bounds the memory of a task.
+BLOCK_WORDS = 1 << 22
 #: Training examples that are mixed and held at once.
 BLOCK = 1 << 16
 STEP = 4096
@@ -45,132 +53,212 @@ LANES = 16
 _BEFORE_AND_AFTER = [k for k in range(-REACH, REACH + 1) if k]
 
 
-def word_slots(text: bytes | None) -> np.ndarray:
-    """Slot of every word, in order; words are split at ASCII white space and A-Z is lower-cased."""
-    words = (text or b"").lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype("<u2")
+def word_id(word: bytes) -> int:
+    """Signed 64-bit id of a word; words with the same last two bytes agree in the upper bits."""
+    upper = xxhash.xxh3_64_intdigest(word[-2:]) >> WORD_BITS
+    unsigned = upper << WORD_BITS | xxhash.xxh3_64_intdigest(word) & ((1 << WORD_BITS) - 1)
+    return unsigned - (1 << 64) if unsigned >> 63 else unsigned
 
 
-@dataclass
-class Vocabulary:
-    """Class of each slot and the log of the slot's share of its class."""
+@dataclass(frozen=True)
+class Layout:
+    """Numbers of common words, of groups for all others, and of cells in each group."""
 
-    classes: np.ndarray
-    share: np.ndarray
+    common: int
+    groups: int
+    inner: int
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> Vocabulary:
-        order = np.lexsort((np.arange(len(counts)), -counts))
-        classes = np.empty(len(counts), np.int64)
-        classes[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
-        rest = order[OWN_CLASSES:]
-        classes[rest] = OWN_CLASSES + rest % (CLASSES - OWN_CLASSES)
-        smoothed = counts + 1.0
-        return cls(classes, np.log(smoothed / np.bincount(classes, smoothed, CLASSES)[classes]).astype(np.float32))
+    def for_vocabulary(cls, distinct_words: int) -> Layout:
+        """All three grow with the logarithm of the vocabulary."""
+        bits = max(1, distinct_words.bit_length())
+        return cls(6 * bits, 2 * bits, 4 * bits)
 
+    @property
+    def cells(self) -> int:
+        return self.common + self.groups * self.inner
 
-@dataclass
-class WindowNetwork:
-    """``embed`` has a table per neighbour position; class ``CLASSES`` stands for the edge of the text."""
 
-    embed: np.ndarray
-    dense: np.ndarray
-    bias: np.ndarray
+def split_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Blocks of documents and their words; words are split at ASCII white space and A-Z is lower-cased.
 
-    @classmethod
-    def fresh(cls, seed: int = 3) -> WindowNetwork:
-        rng = np.random.default_rng(seed)
-        return cls(rng.normal(0, 0.1, (2 * REACH, CLASSES + 1, HIDDEN)).astype(np.float32),
-                   rng.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32), np.zeros(CLASSES, np.float32))
+    A document row has (block, keys, codes, lengths), where codes number the
+    words of the block; a word row has (block, word, code, n).
+    """
+    inputs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    schema = T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("keys", T.ArrayType(inputs.schema["key"].dataType)),
+        T.StructField("codes", T.BinaryType()), T.StructField("lengths", T.BinaryType()),
+        T.StructField("word", T.LongType()), T.StructField("code", T.IntegerType()), T.StructField("n", T.LongType())])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finished() -> pa.RecordBatch:
+            codes, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+            packed, sizes = pack(codes), pack(lengths)
+            # The name follows from the content, so a repeated task gives the same one.
+            name = xxhash.xxh3_64_intdigest(packed + sizes + repr(keys).encode()) >> 1
+            n = len(numbers)
+            first = [pa.array([keys], pa.list_(key_type)), pa.array([packed]), pa.array([sizes])]
+            words = [np.fromiter(map(word_id, numbers), np.int64, n), np.arange(n, dtype=np.int32),
+                     np.bincount(codes, minlength=n).astype(np.int64)]
+            return pa.RecordBatch.from_arrays([
+                pa.array(np.full(n + 1, name, np.int64)), *[pa.concat_arrays([c, pa.nulls(n, c.type)]) for c in first],
+                *[pa.concat_arrays([pa.nulls(1, pa.array(c).type), pa.array(c)]) for c in words]], names=schema.names)
+
+        numbers, keys, texts, size = defaultdict(itertools.count().__next__), [], [], 0
+        for batch in batches:
+            key_type = batch.schema.field(0).type
+            for name, words in zip(batch.column(0).to_pylist(), texts_as_bytes(batch.column(1))):
+                keys.append(name)
+                texts.append(np.fromiter(map(numbers.__getitem__, (words or b"").lower().split()), np.uint32))
+                size += len(texts[-1])
+                if size >= BLOCK_WORDS:
+                    yield finished()
+                    numbers, keys, texts, size = defaultdict(itertools.count().__next__), [], [], 0
+        if keys:
+            yield finished()
+
+    return inputs.mapInArrow(split, schema)
+
+
+def place_words(counts: DataFrame) -> tuple[DataFrame, Layout]:
+    """(word, cell, share) for every row of ``counts``: its cell and the log of its share of the cell's occurrences."""
+    layout = Layout.for_vocabulary(counts.count())
+    commonest = counts.orderBy(F.desc("n"), "word").limit(layout.common).select("word").collect()
+    common = counts.sparkSession.createDataFrame([(r.word, i) for i, r in enumerate(commonest)], "word long, place int")
+    group = F.shiftrightunsigned("word", WORD_BITS) % layout.groups
+    inner = F.col("word").bitwiseAND((1 << WORD_BITS) - 1) % layout.inner
+    cell = F.coalesce("place", layout.common + group * layout.inner + inner).cast("int")
+    # Both broadcast tables are bounded by the layout.
+    placed = counts.join(F.broadcast(common), "word", "left").select("word", "n", cell.alias("cell"))
+    totals = placed.groupBy("cell").agg(F.sum("n").alias("total"))
+    return placed.join(F.broadcast(totals), "cell").select("word", "cell", F.log(F.col("n") / F.col("total")).alias("share")), layout
+
+
+def tokenize(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Layout]:
+    """(key, cells, share): every document's words as little-endian 16-bit cells, and the sum of their log shares."""
+    blocks = materialize(split_blocks(docs, key, text))
+    words = blocks.where(F.col("word").isNotNull()).select("block", "word", "code", "n")
+    placed, layout = place_words(materialize(words.groupBy("word").agg(F.sum("n").alias("n"))))
+    found = words.join(placed, "word").select(F.col("block").alias("home"), "code", "cell", "share")
+
+    def assemble(documents: pa.Table, known: pa.Table) -> pa.Table:
+        codes = known["code"].to_numpy()
+        cell, share = np.zeros(codes.max(initial=-1) + 1, "<u2"), np.zeros(codes.max(initial=-1) + 1)
+        cell[codes], share[codes] = known["cell"].to_numpy(), known["share"].to_numpy()
+        parts = []
+        for i in range(len(documents)):
+            ends = np.cumsum(unpack(documents["lengths"][i].as_py()), dtype=np.int64)
+            own = np.split(unpack(documents["codes"][i].as_py()), ends[:-1])
+            parts.append(pa.table([documents["keys"][i].values, pa.array([cell[c].tobytes() for c in own], pa.binary()),
+                                   pa.array([share[c].sum() for c in own], pa.float64())], names=["key", "cells", "share"]))
+        return pa.concat_tables(parts)
+
+    result = T.StructType([T.StructField("key", docs.select(key).schema[0].dataType), T.StructField("cells", T.BinaryType()),
+                           T.StructField("share", T.DoubleType())])
+    documents = blocks.where(F.col("keys").isNotNull()).select("block", "keys", "codes", "lengths")
+    tokens = documents.groupBy("block").cogroup(found.groupBy("home")).applyInArrow(assemble, result)
+    return tokens.withColumnRenamed("key", key), layout
+
+
+def log_softmax(z: np.ndarray) -> np.ndarray:
+    z -= z.max(axis=1, keepdims=True)
+    z -= np.log(np.exp(z).sum(axis=1, keepdims=True))
+    return z
 
-    def hidden(self, context: np.ndarray) -> np.ndarray:
-        total = self.embed[0].take(context[:, 0], axis=0)
-        for k in range(1, 2 * REACH):
-            total += self.embed[k].take(context[:, k], axis=0)
-        return np.tanh(total, out=total)
 
-    def log_softmax(self, hidden: np.ndarray) -> np.ndarray:
-        z = hidden @ self.dense
-        z += self.bias
-        z -= z.max(axis=1, keepdims=True)
-        z -= np.log(np.exp(z).sum(axis=1, keepdims=True))
-        return z
+class WindowNetwork:
+    """``embed`` has a table per neighbour position; the cell after the last one stands for the edge of the text."""
+
+    def __init__(self, layout: Layout, weights: np.ndarray | None = None):
+        self.layout = layout
+        shapes = [(2 * REACH * (layout.cells + 1), HIDDEN), (HIDDEN, layout.common + layout.groups),
+                  (layout.common + layout.groups,), (HIDDEN, layout.inner), (layout.groups, layout.inner)]
+        ends = np.cumsum([0, *[int(np.prod(s)) for s in shapes]])
+        if weights is None:
+            weights = np.random.default_rng(3).normal(0, 0.1, ends[-1])
+        self.weights = [weights[a:b].reshape(s).astype(np.float32) for a, b, s in zip(ends, ends[1:], shapes)]
+        self.embed, self.outer, self.outer_bias, self.inner, self.inner_bias = self.weights
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([self.embed.ravel(), self.dense.ravel(), self.bias])
+        return np.concatenate([w.ravel() for w in self.weights])
 
-    @classmethod
-    def from_flat(cls, weights: np.ndarray) -> WindowNetwork:
-        shapes = [(2 * REACH, CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
-        ends = np.cumsum([0, *[int(np.prod(s)) for s in shapes]])
-        return cls(*[weights[a:b].reshape(s).astype(np.float32) for a, b, s in zip(ends, ends[1:], shapes)])
+    def rows(self, context: np.ndarray) -> np.ndarray:
+        """Row of ``embed`` for each neighbour."""
+        return context + np.arange(2 * REACH) * (self.layout.cells + 1)
+
+    def hidden(self, rows: np.ndarray) -> np.ndarray:
+        total = self.embed.take(rows[:, 0], axis=0)
+        for k in range(1, 2 * REACH):
+            total += self.embed.take(rows[:, k], axis=0)
+        return np.tanh(total, out=total)
+
+    def predict(self, hidden: np.ndarray, target: np.ndarray) -> tuple:
+        """Log-chances of all classes, the target's class, which targets are grouped, and the same within their groups."""
+        grouped = np.flatnonzero(target >= self.layout.common)
+        group, cell = np.divmod(target[grouped] - self.layout.common, self.layout.inner)
+        known = target.copy()
+        known[grouped] = self.layout.common + group
+        return (log_softmax(hidden @ self.outer + self.outer_bias), known, grouped,
+                log_softmax(hidden[grouped] @ self.inner + self.inner_bias[group]), group, cell)
+
+    def log_chance(self, context: np.ndarray, target: np.ndarray) -> float:
+        """Summed log-probability of the target cells."""
+        outer, known, _, inner, _, cell = self.predict(self.hidden(self.rows(context)), target)
+        return (outer[np.arange(len(known)), known].sum(dtype=np.float64)
+                + inner[np.arange(len(cell)), cell].sum(dtype=np.float64))
 
     def learn(self, examples: np.ndarray, memory: list[np.ndarray], rate: float = 0.1, batch: int = 256) -> None:
         """One pass of Adagrad over rows of (neighbours, target); ``memory`` holds the squared gradients."""
         for start in range(0, len(examples), batch):
             part = examples[start:start + batch]
-            context, target = part[:, :-1], part[:, -1]
-            hidden = self.hidden(context)
-            error = np.exp(self.log_softmax(hidden))
-            error[np.arange(len(part)), target] -= 1
-            error /= len(part)
-            back = (error @ self.dense.T) * (1 - hidden * hidden)
-            embed = np.zeros_like(self.embed)
-            for k in range(2 * REACH):
-                np.add.at(embed[k], context[:, k], back)
-            for weights, grad, seen in zip((self.embed, self.dense, self.bias),
-                                           (embed, hidden.T @ error, error.sum(0)), memory):
+            rows = self.rows(part[:, :-1])
+            hidden = self.hidden(rows)
+            outer, known, grouped, inner, group, cell = self.predict(hidden, part[:, -1])
+            outer, inner = np.exp(outer, out=outer), np.exp(inner, out=inner)
+            outer[np.arange(len(part)), known] -= 1
+            inner[np.arange(len(cell)), cell] -= 1
+            outer /= len(part)
+            inner /= len(part)
+            back = outer @ self.outer.T
+            back[grouped] += inner @ self.inner.T
+            back *= 1 - hidden * hidden
+            members = (group == np.arange(self.layout.groups)[:, None]).astype(np.float32)
+            grads = [hidden.T @ outer, outer.sum(0), hidden[grouped].T @ inner, members @ inner]
+            # Only the embeddings of this batch's neighbours change.
+            order = np.argsort(rows, axis=None)
+            sorted_rows = rows.ravel()[order]
+            starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
+            touched, grad = sorted_rows[starts], np.add.reduceat(back[order // (2 * REACH)], starts)
+            seen = memory[0][touched] + grad * grad
+            memory[0][touched] = seen
+            self.embed[touched] -= rate * grad / np.sqrt(seen + 1e-8)
+            for weights, grad, seen in zip(self.weights[1:], grads, memory[1:]):
                 seen += grad * grad
                 weights -= rate * grad / np.sqrt(seen + 1e-8)
 
 
-def neighbours(classes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Classes of the words around each position, then the position's own."""
-    padded = np.concatenate([np.full(REACH, CLASSES), classes, np.full(REACH, CLASSES)])
-    return np.stack([padded[positions + REACH + k] for k in [*_BEFORE_AND_AFTER, 0]], axis=1)
-
-
-def tokenize(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, slots): every document's words as little-endian 16-bit slots."""
-    def compute(batch: pa.RecordBatch) -> list:
-        column = batch.column(batch.schema.get_field_index(text))
-        return [pa.array([word_slots(t).tobytes() for t in texts_as_bytes(column)], pa.binary())]
-
-    return append_columns(docs.select(key, text), T.StructType([T.StructField("slots", T.BinaryType())]), compute,
-                          without=(text,))
-
-
-def slot_counts(tokens: DataFrame) -> np.ndarray:
-    """Occurrences of every slot over all documents."""
-    def count(batches):
-        total = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
-            for slots in batch.column(0).to_pylist():
-                np.add.at(total, np.frombuffer(slots, "<u2"), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["slot", "n"])
-
-    found = tokens.select("slots").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    table, counts = found.toArrow(), np.zeros(1 << SLOT_BITS, np.int64)
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
-    return counts
+def neighbours(cells: np.ndarray, positions: np.ndarray, edge: int) -> np.ndarray:
+    """Cells of the words around each position, then the position's own; ``edge`` lies beyond both ends."""
+    around = positions[:, None] + np.array([*_BEFORE_AND_AFTER, 0])
+    inside = (around >= 0) & (around < len(cells))
+    return np.where(inside, cells.take(around, mode="clip").astype(np.int64), edge)
 
 
 def mixed(tokens: DataFrame) -> DataFrame:
-    """(slots): the words of every document, shuffled so that each partition has some of all kinds."""
+    """(cells): the words of every document, shuffled so that each partition has some of all kinds."""
     # Copies of a text have equal hashes; the partition they come from spreads them.
-    marked = tokens.select("slots", F.xxhash64("slots").alias("mix"), F.spark_partition_id().alias("origin"))
-    return marked.repartition("mix", "origin").select("slots")
+    marked = tokens.select("cells", F.xxhash64("cells").alias("mix"), F.spark_partition_id().alias("origin"))
+    return marked.repartition("mix", "origin").select("cells")
 
 
-def targets(documents: Iterable[bytes], classes: np.ndarray, turn: int, turns: int) -> Iterator[np.ndarray]:
+def targets(documents: Iterable[bytes], edge: int, turn: int, turns: int) -> Iterator[np.ndarray]:
     """Neighbours and target of every ``turns``-th position from ``turn`` on, in blocks of bounded size."""
     held, size = [], 0
-    for slots in documents:
-        own = classes[np.frombuffer(slots, "<u2")]
+    for document in documents:
+        own = np.frombuffer(document, "<u2")
         for start in range(turn, len(own), turns * BLOCK):
-            held.append(neighbours(own, np.arange(start, min(start + turns * BLOCK, len(own)), turns)))
+            held.append(neighbours(own, np.arange(start, min(start + turns * BLOCK, len(own)), turns), edge))
             size += len(held[-1])
             if size >= BLOCK:
                 yield np.concatenate(held)
@@ -179,21 +267,21 @@ def targets(documents: Iterable[bytes], classes: np.ndarray, turn: int, turns: i
         yield np.concatenate(held)
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, turns: int = 2) -> WindowNetwork:
+def train(documents: DataFrame, layout: Layout, turns: int = 2) -> WindowNetwork:
     """Train in every partition of ``documents`` and average, weighted by examples, after each turn.
 
     Each turn masks its own share of the positions, so all turns together mask every word once.
     """
-    network, classes = WindowNetwork.fresh(), vocabulary.classes
+    network = WindowNetwork(layout)
     documents = materialize(documents)
     for turn in range(turns):
         start = network.flat()
 
         def learn(batches, start=start, turn=turn):
-            own, seen = WindowNetwork.from_flat(start), 0
-            memory = [np.zeros_like(w) for w in (own.embed, own.dense, own.bias)]
-            rows = (slots.as_py() for batch in batches for slots in batch.column(0))
-            for part in targets(rows, classes, turn, turns):
+            own, seen = WindowNetwork(layout, start), 0
+            memory = [np.zeros_like(w) for w in own.weights]
+            rows = (cells.as_py() for batch in batches for cells in batch.column(0))
+            for part in targets(rows, layout.cells, turn, turns):
                 own.learn(np.random.default_rng(1).permutation(part), memory)
                 seen += len(part)
             if seen:
@@ -210,38 +298,35 @@ def train(documents: DataFrame, vocabulary: Vocabulary, turns: int = 2) -> Windo
         trained = materialize(documents.mapInArrow(learn, "n long, weights binary"))
         sums = trained.coalesce(LANES).mapInArrow(add_up, "n long, weights binary").collect()
         if sums:
-            network = WindowNetwork.from_flat(
-                sum(np.frombuffer(r.weights, np.float64) for r in sums) / sum(r.n for r in sums))
+            network = WindowNetwork(layout, sum(np.frombuffer(r.weights, np.float64) for r in sums) / sum(r.n for r in sums))
     return network
 
 
-def score(tokens: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> DataFrame:
-    """``tokens`` without the slots, plus n_words, log_likelihood and mean_log_likelihood."""
-    added = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
-                          T.StructField("mean_log_likelihood", T.DoubleType())])
+def score(tokens: DataFrame, network: WindowNetwork) -> DataFrame:
+    """``tokens`` without cells and share, plus log_likelihood, mean_log_likelihood and n_words."""
+    added = T.StructType([T.StructField("log_likelihood", T.DoubleType()),
+                          T.StructField("mean_log_likelihood", T.DoubleType()), T.StructField("n_words", T.LongType())])
 
     def compute(batch: pa.RecordBatch) -> list:
-        documents = [np.frombuffer(s, "<u2") for s in batch.column(batch.schema.get_field_index("slots")).to_pylist()]
-        lengths, totals = np.array([len(d) for d in documents], np.int64), np.zeros(len(documents))
-        for i, slots in enumerate(documents):
-            own = vocabulary.classes[slots]
+        documents = [np.frombuffer(c, "<u2") for c in batch.column(batch.schema.get_field_index("cells")).to_pylist()]
+        lengths = np.array([len(d) for d in documents], np.int64)
+        totals = batch.column(batch.schema.get_field_index("share")).to_numpy().copy()
+        for i, own in enumerate(documents):
             for start in range(0, len(own), STEP):
-                rows = neighbours(own, np.arange(start, min(start + STEP, len(own))))
-                chances = network.log_softmax(network.hidden(rows[:, :-1]))
-                totals[i] += chances[np.arange(len(rows)), rows[:, -1]].sum(dtype=np.float64)
-            totals[i] += vocabulary.share[slots].sum(dtype=np.float64)
+                rows = neighbours(own, np.arange(start, min(start + STEP, len(own))), network.layout.cells)
+                totals[i] += network.log_chance(rows[:, :-1], rows[:, -1])
         mean = pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
-        return [pa.array(lengths), pa.array(totals), mean]
+        return [pa.array(totals), mean, pa.array(lengths)]
 
-    return append_columns(tokens, added, compute, without=("slots",))
+    return append_columns(tokens, added, compute, without=("cells", "share"))
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_words, log_likelihood, mean_log_likelihood) for every row of ``docs``.
+    """(key, log_likelihood, mean_log_likelihood, n_words) for every row of ``docs``.
 
     The network is trained on the same table. A null text and one without words
     have 0 words, log-likelihood 0 and a null mean.
     """
-    tokens = materialize(tokenize(docs, key, text))
-    vocabulary = Vocabulary.from_counts(slot_counts(tokens))
-    return score(tokens, vocabulary, train(mixed(tokens), vocabulary))
+    tokens, layout = tokenize(docs, key, text)
+    tokens = materialize(tokens)
+    return score(tokens, train(mixed(tokens), layout))

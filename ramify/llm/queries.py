@@ -85,7 +85,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, n_words, log_likelihood, mean_log_likelihood) of every document."""
+    """(doc_id, log_likelihood, mean_log_likelihood, n_words) of every document."""
     return pseudo_likelihood.score_documents(load_table(spark, folder, "documents"))
 
 

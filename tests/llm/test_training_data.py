@@ -1,7 +1,8 @@
+import itertools
 import os
 import random
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -143,10 +144,38 @@ def test_context_makes_words_likelier_than_their_frequency(spark):
 def test_every_word_is_a_training_target_once():
     lengths = [0, 1, 5, 31, 200_000]
     documents = [np.arange(n).astype("<u2").tobytes() for n in lengths]
-    classes = np.arange(1 << pseudo_likelihood.SLOT_BITS)
-    seen = np.concatenate([part for turn in range(2) for part in pseudo_likelihood.targets(documents, classes, turn, 2)])
+    seen = np.concatenate([part for turn in range(2) for part in pseudo_likelihood.targets(documents, 1 << 16, turn, 2)])
     expected = np.concatenate([np.arange(n) % (1 << 16) for n in lengths])
     assert sorted(seen[:, -1]) == sorted(expected)
+    first = seen[(seen[:, -1] == 0) & (seen[:, 2] == 1)]  # the documents' first words, where another one follows
+    assert (first[:, :2] == 1 << 16).any()
+
+
+def test_shares_come_from_exact_word_counts(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "BLOCK_WORDS", 500)  # several blocks per task
+    rng = random.Random(19)
+    texts = [*ODD_TEXTS, *[sentence(rng, 50) for _ in range(100)], *["Common words and " + sentence(rng, 3)] * 40]
+    split = [(t or "").encode().lower().split() for t in texts]
+    counts = Counter(itertools.chain.from_iterable(split))
+    tokens, layout = pseudo_likelihood.tokenize(documents(spark, texts), "doc_id", "text")
+    rows = {r.doc_id: r for r in tokens.collect()}
+    cells = {word: cell for i, words in enumerate(split) for word, cell in zip(words, np.frombuffer(rows[i].cells, "<u2"), strict=True)}
+    totals = Counter()
+    for word, n in counts.items():
+        totals[cells[word]] += n
+    for i, words in enumerate(split):
+        assert rows[i].share == pytest.approx(sum(np.log(counts[w] / totals[cells[w]]) for w in words))
+    assert {cells[w] for w, _ in counts.most_common(10)} == set(range(10))
+    assert layout == pseudo_likelihood.Layout.for_vocabulary(len(counts)) and max(cells.values()) < layout.cells
+
+
+def test_network_chances_add_up_to_one_and_grow_with_the_vocabulary():
+    layout = pseudo_likelihood.Layout.for_vocabulary(100)
+    network = pseudo_likelihood.WindowNetwork(layout)
+    context = np.array([[0, 5, layout.cells, 7]])
+    chances = [np.exp(network.log_chance(context, np.array([cell]))) for cell in range(layout.cells)]
+    assert sum(chances) == pytest.approx(1, abs=1e-4)
+    assert pseudo_likelihood.Layout.for_vocabulary(10**9).cells > 4 * layout.cells
 
 
 # Preference pairs --------------------------------------------------------------------------------------------
