@@ -80,16 +80,15 @@ class Layout:
 
 
 def split_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Blocks of documents and their words; words are split at ASCII white space and A-Z is lower-cased.
+    """One row per block of documents; words are split at ASCII white space and A-Z is lower-cased.
 
-    A document row has (block, keys, codes, lengths), where codes number the
-    words of the block; a word row has (block, word, code, n).
+    ``codes`` and ``lengths`` give the documents as numbers of the block's words,
+    ``words`` and ``counts`` the words' ids and how often the block has them.
     """
     inputs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    schema = T.StructType([
-        T.StructField("block", T.LongType()), T.StructField("keys", T.ArrayType(inputs.schema["key"].dataType)),
-        T.StructField("codes", T.BinaryType()), T.StructField("lengths", T.BinaryType()),
-        T.StructField("word", T.LongType()), T.StructField("code", T.IntegerType()), T.StructField("n", T.LongType())])
+    schema = T.StructType([T.StructField("block", T.LongType()),
+                           T.StructField("keys", T.ArrayType(inputs.schema["key"].dataType)),
+                           *[T.StructField(name, T.BinaryType()) for name in ("codes", "lengths", "words", "counts")]])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finished() -> pa.RecordBatch:
@@ -97,13 +96,10 @@ def split_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
             packed, sizes = pack(codes), pack(lengths)
             # The name follows from the content, so a repeated task gives the same one.
             name = xxhash.xxh3_64_intdigest(packed + sizes + repr(keys).encode()) >> 1
-            n = len(numbers)
-            first = [pa.array([keys], pa.list_(key_type)), pa.array([packed]), pa.array([sizes])]
-            words = [np.fromiter(map(word_id, numbers), np.int64, n), np.arange(n, dtype=np.int32),
-                     np.bincount(codes, minlength=n).astype(np.int64)]
-            return pa.RecordBatch.from_arrays([
-                pa.array(np.full(n + 1, name, np.int64)), *[pa.concat_arrays([c, pa.nulls(n, c.type)]) for c in first],
-                *[pa.concat_arrays([pa.nulls(1, pa.array(c).type), pa.array(c)]) for c in words]], names=schema.names)
+            words = np.fromiter(map(word_id, numbers), "<i8", len(numbers)).tobytes()
+            counts = pack(np.bincount(codes, minlength=len(numbers)))
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([keys], pa.list_(key_type)),
+                                               *[pa.array([c]) for c in (packed, sizes, words, counts)]], names=schema.names)
 
         numbers, keys, texts, size = defaultdict(itertools.count().__next__), [], [], 0
         for batch in batches:
@@ -121,31 +117,45 @@ def split_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
     return inputs.mapInArrow(split, schema)
 
 
+def words_of_blocks(blocks: DataFrame) -> DataFrame:
+    """(block, word, code, n): a row for every distinct word of every block."""
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, counts in zip(*[c.to_pylist() for c in batch.columns]):
+                ids = np.frombuffer(words, "<i8")
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(ids), block), "word": ids,
+                                                  "code": np.arange(len(ids), dtype=np.int32),
+                                                  "n": unpack(counts).astype(np.int64)})
+
+    return blocks.select("block", "words", "counts").mapInArrow(unfold, "block long, word long, code int, n long")
+
+
 def place_words(counts: DataFrame) -> tuple[DataFrame, Layout]:
-    """(word, cell, share) for every row of ``counts``: its cell and the log of its share of the cell's occurrences."""
+    """(word, n, cell): ``counts`` with the cell of every word."""
     layout = Layout.for_vocabulary(counts.count())
     commonest = counts.orderBy(F.desc("n"), "word").limit(layout.common).select("word").collect()
     common = counts.sparkSession.createDataFrame([(r.word, i) for i, r in enumerate(commonest)], "word long, place int")
     group = F.shiftrightunsigned("word", WORD_BITS) % layout.groups
     inner = F.col("word").bitwiseAND((1 << WORD_BITS) - 1) % layout.inner
     cell = F.coalesce("place", layout.common + group * layout.inner + inner).cast("int")
-    # Both broadcast tables are bounded by the layout.
-    placed = counts.join(F.broadcast(common), "word", "left").select("word", "n", cell.alias("cell"))
-    totals = placed.groupBy("cell").agg(F.sum("n").alias("total"))
-    return placed.join(F.broadcast(totals), "cell").select("word", "cell", F.log(F.col("n") / F.col("total")).alias("share")), layout
+    return counts.join(F.broadcast(common), "word", "left").select("word", "n", cell.alias("cell")), layout
 
 
 def tokenize(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Layout]:
     """(key, cells, share): every document's words as little-endian 16-bit cells, and the sum of their log shares."""
     blocks = materialize(split_blocks(docs, key, text))
-    words = blocks.where(F.col("word").isNotNull()).select("block", "word", "code", "n")
+    words = words_of_blocks(blocks)
     placed, layout = place_words(materialize(words.groupBy("word").agg(F.sum("n").alias("n"))))
-    found = words.join(placed, "word").select(F.col("block").alias("home"), "code", "cell", "share")
+    totals = np.ones(layout.cells)
+    for r in placed.groupBy("cell").agg(F.sum("n").alias("n")).collect():  # as many rows as the layout has cells
+        totals[r.cell] = r.n
+    found = words.drop("n").join(placed, "word").select(F.col("block").alias("home"), "code", "cell", "n")
 
     def assemble(documents: pa.Table, known: pa.Table) -> pa.Table:
         codes = known["code"].to_numpy()
         cell, share = np.zeros(codes.max(initial=-1) + 1, "<u2"), np.zeros(codes.max(initial=-1) + 1)
-        cell[codes], share[codes] = known["cell"].to_numpy(), known["share"].to_numpy()
+        cell[codes] = known["cell"].to_numpy()
+        share[codes] = np.log(known["n"].to_numpy() / totals[known["cell"].to_numpy()])
         parts = []
         for i in range(len(documents)):
             ends = np.cumsum(unpack(documents["lengths"][i].as_py()), dtype=np.int64)
@@ -156,7 +166,7 @@ def tokenize(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Layout]:
 
     result = T.StructType([T.StructField("key", docs.select(key).schema[0].dataType), T.StructField("cells", T.BinaryType()),
                            T.StructField("share", T.DoubleType())])
-    documents = blocks.where(F.col("keys").isNotNull()).select("block", "keys", "codes", "lengths")
+    documents = blocks.select("block", "keys", "codes", "lengths")
     tokens = documents.groupBy("block").cogroup(found.groupBy("home")).applyInArrow(assemble, result)
     return tokens.withColumnRenamed("key", key), layout
 
@@ -246,10 +256,10 @@ def neighbours(cells: np.ndarray, positions: np.ndarray, edge: int) -> np.ndarra
 
 
 def mixed(tokens: DataFrame) -> DataFrame:
-    """(cells): the words of every document, shuffled so that each partition has some of all kinds."""
+    """``tokens``, shuffled so that each partition has documents of all kinds."""
     # Copies of a text have equal hashes; the partition they come from spreads them.
-    marked = tokens.select("cells", F.xxhash64("cells").alias("mix"), F.spark_partition_id().alias("origin"))
-    return marked.repartition("mix", "origin").select("cells")
+    marked = tokens.select("*", F.xxhash64("cells").alias("_mix"), F.spark_partition_id().alias("_origin"))
+    return marked.repartition("_mix", "_origin").drop("_mix", "_origin")
 
 
 def targets(documents: Iterable[bytes], edge: int, turn: int, turns: int) -> Iterator[np.ndarray]:
@@ -268,12 +278,11 @@ def targets(documents: Iterable[bytes], edge: int, turn: int, turns: int) -> Ite
 
 
 def train(documents: DataFrame, layout: Layout, turns: int = 2) -> WindowNetwork:
-    """Train in every partition of ``documents`` and average, weighted by examples, after each turn.
+    """Train in every partition of ``documents``, rows of cells, and average, weighted by examples, after each turn.
 
     Each turn masks its own share of the positions, so all turns together mask every word once.
     """
     network = WindowNetwork(layout)
-    documents = materialize(documents)
     for turn in range(turns):
         start = network.flat()
 
@@ -328,5 +337,5 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     have 0 words, log-likelihood 0 and a null mean.
     """
     tokens, layout = tokenize(docs, key, text)
-    tokens = materialize(tokens)
-    return score(tokens, train(mixed(tokens), layout))
+    tokens = materialize(mixed(tokens))
+    return score(tokens, train(tokens.select("cells"), layout))
