@@ -171,12 +171,21 @@ def tokenize(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Layout]:
     return tokens.withColumnRenamed("key", key), layout
 
 
-def log_softmax(z: np.ndarray) -> np.ndarray:
+def softmax(z: np.ndarray) -> np.ndarray:
+    """Chances for rows of scores, which are overwritten."""
     z -= z.max(axis=1, keepdims=True)
-    z -= np.log(np.exp(z).sum(axis=1, keepdims=True))
+    np.exp(z, out=z)
+    z /= z.sum(axis=1, keepdims=True)
     return z
 
 
+def log_chances(z: np.ndarray, chosen: np.ndarray) -> float:
+    """Summed log-chance of the chosen column of each row of scores, which are overwritten."""
+    z -= z.max(axis=1, keepdims=True)
+    own = z[np.arange(len(z)), chosen]
+    return (own - np.log(np.exp(z, out=z).sum(axis=1))).sum(dtype=np.float64)
+
+
 class WindowNetwork:
     """``embed`` has a table per neighbour position; the cell after the last one stands for the edge of the text."""
 
@@ -204,28 +213,27 @@ class WindowNetwork:
         return np.tanh(total, out=total)
 
     def predict(self, hidden: np.ndarray, target: np.ndarray) -> tuple:
-        """Log-chances of all classes, the target's class, which targets are grouped, and the same within their groups."""
+        """Scores of all classes, the target's class, which targets are grouped, and scores, group and cell of those."""
         grouped = np.flatnonzero(target >= self.layout.common)
         group, cell = np.divmod(target[grouped] - self.layout.common, self.layout.inner)
         known = target.copy()
         known[grouped] = self.layout.common + group
-        return (log_softmax(hidden @ self.outer + self.outer_bias), known, grouped,
-                log_softmax(hidden[grouped] @ self.inner + self.inner_bias[group]), group, cell)
+        return (hidden @ self.outer + self.outer_bias, known, grouped,
+                hidden[grouped] @ self.inner + self.inner_bias[group], group, cell)
 
     def log_chance(self, context: np.ndarray, target: np.ndarray) -> float:
         """Summed log-probability of the target cells."""
         outer, known, _, inner, _, cell = self.predict(self.hidden(self.rows(context)), target)
-        return (outer[np.arange(len(known)), known].sum(dtype=np.float64)
-                + inner[np.arange(len(cell)), cell].sum(dtype=np.float64))
+        return log_chances(outer, known) + log_chances(inner, cell)
 
-    def learn(self, examples: np.ndarray, memory: list[np.ndarray], rate: float = 0.1, batch: int = 256) -> None:
+    def learn(self, examples: np.ndarray, memory: list[np.ndarray], rate: float = 0.1, batch: int = 1024) -> None:
         """One pass of Adagrad over rows of (neighbours, target); ``memory`` holds the squared gradients."""
         for start in range(0, len(examples), batch):
             part = examples[start:start + batch]
             rows = self.rows(part[:, :-1])
             hidden = self.hidden(rows)
             outer, known, grouped, inner, group, cell = self.predict(hidden, part[:, -1])
-            outer, inner = np.exp(outer, out=outer), np.exp(inner, out=inner)
+            outer, inner = softmax(outer), softmax(inner)
             outer[np.arange(len(part)), known] -= 1
             inner[np.arange(len(cell)), cell] -= 1
             outer /= len(part)
