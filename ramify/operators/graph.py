@@ -29,11 +29,11 @@ from ramify.operators.joins import split_join
 from ramify.operators.points import geometry_links, largest_parent
 from ramify.operators.references import daughter_links
 from ramify.operators.segments import SEGMENT_SET_SQL
-from ramify.session import materialize
+from ramify.session import store
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    return materialize(df)
+    return store(df)
 
 
 def _pointer_jump(state: DataFrame, rounds: int) -> DataFrame:
@@ -45,23 +45,25 @@ def _pointer_jump(state: DataFrame, rounds: int) -> DataFrame:
     shorter chain, so some chain closes in every round until all finite chains
     are closed; a round that closes none proves the chains still open run into
     a cycle, and those keep a non-null ``anc``. ``rounds`` bounds the loop.
+
+    Only open chains take part in a round's join. Closed ones have no ancestor to
+    look up, and rows without a key would all meet in one task.
     """
     state = _freeze(state)
-    still_open = state.where(F.col("anc").isNotNull()).count()
+    closed, moving = state.where("anc is null"), state.where("anc is not null")
+    still_open = moving.count()
     for _ in range(rounds):
         if still_open == 0:
             break
-        t = state.select(F.col("id").alias("_tid"), F.col("anc").alias("_tanc"), F.col("acc").alias("_tacc"))
-        open_ = F.col("anc").isNotNull()
-        state = _freeze(state.join(t, state.anc == t._tid, "left").select(
-            "id",
-            F.when(open_, F.col("_tanc")).alias("anc"),
-            F.when(open_, F.col("acc") + F.col("_tacc")).otherwise(F.col("acc")).alias("acc")))
-        now_open = state.where(F.col("anc").isNotNull()).count()
+        known = closed.unionByName(moving).select(F.col("id").alias("anc"), F.col("anc").alias("_next"), F.col("acc").alias("_more"))
+        moved = _freeze(split_join(moving, known, "anc", "left").select(
+            "id", F.col("_next").alias("anc"), (F.col("acc") + F.col("_more")).alias("acc")))
+        closed, moving = closed.unionByName(moved.where("anc is null")), moved.where("anc is not null")
+        now_open = moving.count()
         if now_open == still_open:
             break
         still_open = now_open
-    return state
+    return closed.unionByName(moving)
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:

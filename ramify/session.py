@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
@@ -71,5 +72,18 @@ def materialize(df):
     return frozen
 
 
+def store(df):
+    """Compute a DataFrame once and cut its lineage by writing it as Parquet and reading it back.
+
+    Iterative jobs pass narrow tables of any size from round to round. As columns they are
+    much smaller and faster to read than checkpointed rows, take no memory between rounds,
+    and tell the next round their size, so joins with what is small become broadcasts.
+    The files lie beside the checkpoints.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fixtures import frame
 from ramify.operators import branches, graph
-from ramify.session import materialize
+from ramify.operators.joins import split_join
+from ramify.session import materialize, store
 
 
 def make_network(seed, n=60, extra=8):
@@ -279,3 +280,26 @@ def test_long_chains_need_few_rounds(spark, monkeypatch):
     found = sizes.where("not impure").agg(F.count("id"), F.sum("size"), F.max("strahler")).first()
     assert tuple(found) == (n, n * (n - 1) // 2, 1)
     assert len(rounds) <= 2 * 15 + 2
+
+
+def test_finished_chains_leave_the_rounds(spark, monkeypatch):
+    """Rows without an ancestor would all have the same empty key and meet in one task."""
+    keyless = []
+
+    def watched(rows, others, key, how="inner"):
+        keyless.append(rows.where(F.col(key).isNull()).count())
+        return split_join(rows, others, key, how)
+
+    monkeypatch.setattr(graph, "split_join", watched)
+    parents = spark.createDataFrame([(1, None)] + [(i, i - 1) for i in range(2, 12)] + [(20, 21), (21, 20)], "id long, parent long")
+    depths = {r.id: r.depth for r in graph.depth_of_chains(parents).collect()}
+    assert depths == {i: i - 1 for i in range(1, 12)} | {20: None, 21: None}
+    assert keyless and not any(keyless)
+
+
+def test_stored_tables_keep_rows_and_tell_their_size(spark):
+    rows = spark.createDataFrame([(1, -0.0, None), (2, float("nan"), ["a", None])], "id long, x double, names array<string>")
+    kept = store(rows)
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, rows.collect()))
+    assert store(rows.limit(0)).collect() == []
+    assert kept._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
