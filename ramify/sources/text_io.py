@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from ramify.operators.ingest import folder_of
 from ramify.schemas import SEGMENT_COLUMNS, SEGMENT_SCHEMA
 from ramify.session import materialize
 
+#: Folders that are renamed at the same time; each waits for the file system.
+RENAMES_AT_ONCE = 8
+
 _SNAPSHOT = re.compile(r"^v(\d{6})(?:-[0-9a-f]+)?$")
 
 
@@ -155,18 +159,26 @@ def write_network_by_folder(network: DataFrame, folder: str) -> str:
 
     Spark's partitioned writer names folders ``folder=net_0000007``, so it writes
     to a staging folder from which each network's folder is renamed into place.
+    Every task moves its own files out of its scratch folder: nobody reads the staging
+    folder before the marker is there, so the files need not appear all at once. The
+    renames, one per network, run side by side.
     """
     spark = network.sparkSession
     path = new_snapshot_path(spark, folder)
     staging = f"{path}/_staging"
-    network_by_folder(network).select("folder", "line").write.partitionBy("folder").text(staging)
+    network_by_folder(network).select("folder", "line").write.partitionBy("folder").option(
+        "mapreduce.fileoutputcommitter.algorithm.version", "2").text(staging)
     fs, staged = _fs(spark, staging)
-    for status in fs.listStatus(staged):
-        name = status.getPath().getName()
-        if name.startswith("folder="):
-            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, name.removeprefix("folder="))
-            if not fs.rename(status.getPath(), target):
-                raise OSError(f"cannot move {name} to {target}")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+    def move(source) -> None:
+        name = source.getName()
+        if name.startswith("folder=") and not fs.rename(source, hadoop_path(path, name.removeprefix("folder="))):
+            raise OSError(f"cannot move {name} to {path}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        for _ in pool.map(move, (status.getPath() for status in fs.listStatus(staged))):
+            pass
     mark_complete(spark, path)
     return path
 
