@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ramify.functions.points import segment_length
 from ramify.functions.slots import slot_array
 from ramify.operators.versions import segment_history, with_arrival
-from ramify.schemas import END_COLUMNS, START_COLUMNS
+from ramify.schemas import END_COLUMNS, START_COLUMNS, VALUE_COLUMNS
+from ramify.session import store
 
 #: Size of a length sketch; its ranks are off by about a third of a percent.
 SKETCH_SIZE = 1024
@@ -23,8 +24,10 @@ def references_as_of(prepared: DataFrame, manifest: DataFrame) -> DataFrame:
 
     The moments at which a daughter is named are sorted together with the starts of its
     versions, and each takes the last version before it. Only distinct moments take part,
-    so a daughter that very many rows name has as many as there are deliveries.
+    so a daughter that very many rows name has as many as there are deliveries. The rows are
+    stored once, since references, moments and versions all come from them.
     """
+    prepared = store(prepared.select("file_id", "line_no", "id", *VALUE_COLUMNS))
     references = with_arrival(prepared, manifest).select(
         "file_id", "line_no", "id", "received_at", *END_COLUMNS, F.posexplode(slot_array(4)).alias("slot", "daughter")).where(
         "daughter != 0")
