@@ -168,3 +168,20 @@ def test_common_ancestors_equal_a_walk_up(spark):
     found = [tuple(r) for r in ancestry.common_ancestor(table, distinct).collect()]
     assert sorted(found, key=repr) == sorted(set(expected), key=repr)
     assert len({r[2] for r in found}) > 5
+
+
+@pytest.mark.parametrize("job", [
+    lambda lines, manifest: pipelines.build_network_from_export(lines, manifest)[0],
+    lambda lines, manifest: timelines.references_as_of(ingest.ingest_export(lines), manifest)])
+def test_export_lines_are_parsed_once(spark, data_root, job):
+    folder = os.path.join(data_root, "sf0.001")
+    lines = tables.load_table(spark, folder, "seg_lines")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job(lines.mapInArrow(counted, lines.schema), tables.manifest(spark, folder)).collect()
+    assert read.value == lines.count()
