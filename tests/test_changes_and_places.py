@@ -170,18 +170,32 @@ def test_common_ancestors_equal_a_walk_up(spark):
     assert len({r[2] for r in found}) > 5
 
 
-@pytest.mark.parametrize("job", [
-    lambda lines, manifest: pipelines.build_network_from_export(lines, manifest)[0],
-    lambda lines, manifest: timelines.references_as_of(ingest.ingest_export(lines), manifest)])
-def test_export_lines_are_parsed_once(spark, data_root, job):
-    folder = os.path.join(data_root, "sf0.001")
+def counted_lines(spark, folder):
+    """The export lines, and a counter of how many were read, each time anew."""
     lines = tables.load_table(spark, folder, "seg_lines")
     read = spark.sparkContext.accumulator(0)
 
-    def counted(batches):
+    def count(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    job(lines.mapInArrow(counted, lines.schema), tables.manifest(spark, folder)).collect()
-    assert read.value == lines.count()
+    return lines.mapInArrow(count, lines.schema), read, lines.count()
+
+
+@pytest.mark.parametrize("job", [
+    lambda lines, manifest: pipelines.build_network_from_export(lines, manifest)[0],
+    lambda lines, manifest: timelines.references_as_of(ingest.ingest_export(lines), manifest)])
+def test_export_lines_are_parsed_once(spark, data_root, job):
+    folder = os.path.join(data_root, "sf0.001")
+    lines, read, n = counted_lines(spark, folder)
+    job(lines, tables.manifest(spark, folder)).collect()
+    assert read.value == n
+
+
+def test_changed_branches_parse_the_lines_once(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    lines, read, n = counted_lines(spark, folder)
+    monkeypatch.setattr(tables, "lines", lambda *_: lines)
+    assert jobs.changed_subtrees(spark, folder).count()
+    assert read.value == n
