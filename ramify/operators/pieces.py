@@ -9,7 +9,7 @@ from ramify.operators.graph import chain_ends, narrow_copy
 from ramify.operators.joins import split_join
 from ramify.operators.references import daughter_links
 from ramify.schemas import SLOT_COLUMNS
-from ramify.session import materialize
+from ramify.session import store
 
 
 def split_network(segments: DataFrame, size: int = 500) -> DataFrame:
@@ -25,17 +25,13 @@ def split_network(segments: DataFrame, size: int = 500) -> DataFrame:
     if size < 1:
         raise ValueError("size must be at least 1")
     segments = narrow_copy(segments, *SLOT_COLUMNS)
-    links = materialize(daughter_links(segments).select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
-    pieces = materialize(segments.select("id", F.lit(1).cast("bigint").alias("n")))
+    one = F.lit(1).cast("bigint")
+    links = store(daughter_links(segments).select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), one.alias("n_a"), one.alias("n_b")).distinct())
+    links = links.where(F.col("n_a") + F.col("n_b") <= size)
     taken, turn = [], 0
-    while True:
-        for end in ("a", "b"):
-            links = split_join(links, pieces.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}")), end)
-        links = materialize(links.where(F.col("n_a") + F.col("n_b") <= size))
-        if links.isEmpty():
-            break
-        asks = links.select("a", "b", "n_a", "n_b").union(links.select("b", "a", "n_b", "n_a")).where(
+    while not links.isEmpty():
+        asks = links.union(links.select("b", "a", "n_b", "n_a")).where(
             (F.xxhash64("a", F.lit(turn)) % 2 == 0) & (F.xxhash64("b", F.lit(turn)) % 2 != 0))
         asks = asks.groupBy(F.col("a").alias("id"), F.col("n_a").alias("n")).agg(
             F.min(F.struct(F.xxhash64("b", "a"), F.col("b").alias("up"), F.col("n_b").alias("n_up"))).alias("_b")).select(
@@ -43,21 +39,22 @@ def split_network(segments: DataFrame, size: int = 500) -> DataFrame:
         # Each one that asks has a segment or more, so no more than ``size`` of them can fit.
         smallest = Window.partitionBy("up").orderBy("n", "id")
         asks = asks.withColumn("_place", F.row_number().over(smallest)).where(F.col("_place") <= size)
-        merged = materialize(asks.withColumn("_sum", F.sum("n").over(smallest.rowsBetween(Window.unboundedPreceding, 0))).where(
-            F.col("_sum") + F.col("n_up") <= size).select("id", "up", "n"))
+        merged = store(asks.withColumn("_sum", F.col("n_up") + F.sum("n").over(
+            smallest.rowsBetween(Window.unboundedPreceding, 0))).where(F.col("_sum") <= size).select("id", "up", "_sum"))
         taken.append(merged.select("id", "up"))
-        grown = merged.groupBy(F.col("up").alias("id")).agg(F.sum("n").alias("_more"))
-        pieces = materialize(pieces.join(merged.select("id"), "id", "left_anti").join(grown, "id", "left").select(
-            "id", (F.col("n") + F.coalesce("_more", F.lit(0))).alias("n")))
-        links = links.select("a", "b")
+        grown = merged.groupBy("up").agg(F.max("_sum").alias("n"))
+        changed = store(merged.select("id", "up").join(grown, "up").select("id", "up", "n").union(grown.select("up", "up", "n")))
         for end in ("a", "b"):
-            links = split_join(links, merged.select(F.col("id").alias(end), "up"), end, "left").withColumn(
-                end, F.coalesce("up", end)).drop("up")
-        links = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            links = split_join(links, changed.withColumnRenamed("id", end), end, "left").withColumns(
+                {end: F.coalesce("up", end), f"n_{end}": F.coalesce("n", f"n_{end}")}).drop("up", "n")
+        swap = F.col("a") > F.col("b")
+        links = store(links.where((F.col("a") != F.col("b")) & (F.col("n_a") + F.col("n_b") <= size)).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(swap, F.col("n_b")).otherwise(F.col("n_a")).alias("n_a"),
+            F.when(swap, F.col("n_a")).otherwise(F.col("n_b")).alias("n_b")).distinct())
         turn += 1
     into = segments.select("id", F.lit(None).cast("bigint").alias("up")).limit(0)
     for merged in taken:
         into = into.union(merged)
-    placed = materialize(chain_ends(segments.select("id").join(into, "id", "left")))
+    placed = store(chain_ends(segments.select("id").join(into, "id", "left")))
     named = placed.groupBy("end").agg(F.min("id").alias("piece"), F.count(F.lit(1)).alias("n_segments"))
     return placed.join(named, "end").select("id", "piece", "n_segments")

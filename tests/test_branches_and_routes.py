@@ -5,9 +5,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import TINY, frame
 from ramify.operators import changes, pieces, routes, shapes
+from ramify.session import store
 
 
 def network(seed, n=60, rings=True):
@@ -168,3 +170,21 @@ def test_pieces_are_connected_and_full(spark, size):
     for i in found:
         for j in near[i]:
             assert found[i].piece == found[j].piece or found[i].n_segments + found[j].n_segments > size
+
+
+def test_finished_pieces_leave_the_rounds(spark, monkeypatch):
+    sizes = []
+
+    def watched(df):
+        kept = store(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(pieces, "store", watched)
+    n = 600
+    chain = spark.range(1, n + 1).select("id", F.when(F.col("id") < n, F.col("id") + 1).otherwise(0).alias("d1"),
+                                         *[F.lit(0).cast("long").alias(c) for c in ("d2", "d3", "d4")])
+    found = pieces.split_network(chain, 20).groupBy("piece", "n_segments").agg(F.count("id").alias("n"), F.max("id").alias("last")).collect()
+    assert sum(r.n for r in found) == n
+    assert all(r.n == r.n_segments <= 20 and r.last - r.piece + 1 == r.n for r in found)
+    assert sum(sizes) < 8 * n
