@@ -172,6 +172,15 @@ def test_pieces_are_connected_and_full(spark, size):
             assert found[i].piece == found[j].piece or found[i].n_segments + found[j].n_segments > size
 
 
+def test_distances_take_few_tasks(spark):
+    """Each round adds a table; these must not all have as many partitions as a shuffle."""
+    nodes = spark.range(60)
+    edges = spark.createDataFrame([(i, i + 1, 1.0) for i in range(59)], "a long, b long, length double")
+    found = routes.shortest_distances(nodes, edges, nodes.where("id = 0"))
+    assert {r.id: r.distance for r in found.collect()} == {i: float(i) for i in range(60)}
+    assert found.rdd.getNumPartitions() < 30
+
+
 def test_finished_pieces_leave_the_rounds(spark, monkeypatch):
     sizes = []
 
