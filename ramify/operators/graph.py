@@ -8,7 +8,8 @@ lost executor costs at most one round. Round counts:
 
 * connected components: alternating large-star / small-star rounds
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
-  O(log^2 n) rounds, edge count never grows;
+  O(log^2 n) rounds, edge count never grows; in a network most links are followed
+  up to the top of their tree before that, O(log height) rounds;
 * depth: one round per tree level (breadth-first frontier);
 * subtree size and Strahler order: tree contraction (Miller and Reif, 1985),
   O(log n) rounds for a tree of n nodes;
@@ -119,6 +120,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "id", F.coalesce("component", "id").alias("component"))
 
 
+def tree_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component) as from ``connected_components``, for ``links`` (id, up) that mostly form trees.
+
+    Each node first follows one of its links up to the top of its tree, which takes about
+    log2(height) rounds with one join each. Only the other links, between different trees, go
+    through the general rounds. A way up that runs into a ring has no top, so its nodes
+    stand for themselves and keep all their links.
+    """
+    links = _freeze(links.where("id != up"))
+    ways = links.groupBy("id").agg(F.min("up").alias("anc"), F.max("up").alias("_other"))
+    # All nodes but the top add 0, so the sum along a way is the id of its top.
+    own = F.when(F.col("anc").isNull(), F.col("id")).otherwise(F.lit(0)).alias("acc")
+    climbed = _pointer_jump(nodes.select("id").join(ways, "id", "left").select("id", "anc", own), _chain_rounds(nodes.count()))
+    in_ring = F.col("anc").isNotNull()
+    tops = _freeze(climbed.select("id", F.when(in_ring, F.col("id")).otherwise(F.col("acc")).alias("top"), in_ring.alias("in_ring")))
+    unused = links.join(ways.where("anc != _other").select("id").unionByName(tops.where("in_ring").select("id")), "id", "left_semi")
+    between = _freeze(split_join(unused.join(tops.select("id", F.col("top").alias("src")), "id"),
+                                 tops.select(F.col("id").alias("up"), F.col("top").alias("dst")), "up")
+                      .where("src != dst").select("src", "dst").distinct())
+    trees = tops.groupBy("top").agg(F.min("id").alias("component"))
+    if not between.isEmpty():
+        joined = connected_components(trees.select(F.col("top").alias("id")), between).select(
+            F.col("id").alias("top"), F.col("component").alias("group"))
+        grouped = _freeze(trees.join(joined, "top"))
+        smallest = grouped.groupBy("group").agg(F.min("component").alias("component"))
+        trees = split_join(grouped.select("top", "group"), smallest, "group").select("top", "component")
+    return split_join(tops, trees, "top").select("id", "component")
+
+
 def narrow_copy(segments: DataFrame, *cols: str) -> DataFrame:
     """Materialise the id and the given columns once, so later rounds never recompute the input plan."""
     return _freeze(segments.select("id", *cols))
@@ -131,13 +161,13 @@ _POINTS = ("sx", "sy", "sz", "ex", "ey", "ez")
 def reference_components(segments: DataFrame) -> DataFrame:
     """Components of the undirected daughter-reference graph (valid references, four slots)."""
     segs = narrow_copy(segments, *_SLOTS)
-    return connected_components(segs.select("id"), daughter_links(segs))
+    return tree_components(segs.select("id"), daughter_links(segs).select(F.col("dst").alias("id"), F.col("src").alias("up")))
 
 
 def geometry_components(segments: DataFrame) -> DataFrame:
     """Components of the geometric graph (a segment touches each segment ending at its start)."""
     segs = narrow_copy(segments, *_POINTS)
-    return connected_components(segs.select("id"), geometry_links(segs))
+    return tree_components(segs.select("id"), geometry_links(segs).select(F.col("src").alias("id"), F.col("dst").alias("up")))
 
 
 # Depth ------------------------------------------------------------------------------------

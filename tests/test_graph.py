@@ -303,3 +303,16 @@ def test_stored_tables_keep_rows_and_tell_their_size(spark):
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, rows.collect()))
     assert store(rows.limit(0)).collect() == []
     assert kept._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
+def test_only_links_between_trees_take_part_in_the_general_rounds(spark, monkeypatch):
+    """Made-up network: two long chains with one link between them, a ring with a branch, and a single segment."""
+    links_left, search = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda nodes, edges: links_left.append(edges.count()) or search(nodes, edges))
+    daughters = {i: [i + 1] for i in [*range(1, 40), *range(101, 120)]} | {40: [110], 120: [], 300: []}
+    daughters |= {200: [201], 201: [202], 202: [200, 203], 203: []}
+    table = spark.createDataFrame([(i, *(d + [0] * 4)[:4]) for i, d in daughters.items()],
+                                  "id long, d1 long, d2 long, d3 long, d4 long")
+    found = {r.id: r.component for r in graph.reference_components(table).collect()}
+    assert found == {i: 1 if i < 200 else 200 if i < 300 else 300 for i in daughters}
+    assert links_left == [5]
