@@ -218,6 +218,7 @@ def depth_from_root(segments: DataFrame) -> DataFrame:
 
 def depth_profile(segments: DataFrame) -> DataFrame:
     """(a1, max_depth, mean_depth, n_unreached) per network: how deep it is and what no top reaches."""
+    segments = narrow_copy(segments, "a1", *_SLOTS)
     depths = segments.select("id", positive_zero("a1").alias("a1")).join(depth_from_root(segments), "id")
     return depths.groupBy("a1").agg(F.max("depth").alias("max_depth"), F.avg("depth").alias("mean_depth"),
                                     F.count_if(F.col("depth").isNull()).alias("n_unreached"))

@@ -316,3 +316,15 @@ def test_only_links_between_trees_take_part_in_the_general_rounds(spark, monkeyp
     found = {r.id: r.component for r in graph.reference_components(table).collect()}
     assert found == {i: 1 if i < 200 else 200 if i < 300 else 300 for i in daughters}
     assert links_left == [5]
+
+
+def test_depth_profile_reads_the_segments_once(spark):
+    table, read = frame(spark, make_network(1)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert graph.depth_profile(table.mapInArrow(counted, table.schema)).count()
+    assert read.value == 60
