@@ -46,7 +46,8 @@ WORD_BITS = 48
 BLOCK_WORDS = 1 << 22
 #: Training examples that are mixed and held at once.
 BLOCK = 1 << 16
-STEP = 4096
+#: Words that are scored at once.
+STEP = 1024
 #: Networks that are averaged together before the driver sees them.
 LANES = 16
 
@@ -171,33 +172,41 @@ def tokenize(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Layout]:
     return tokens.withColumnRenamed("key", key), layout
 
 
-def softmax(z: np.ndarray) -> np.ndarray:
-    """Chances for rows of scores, which are overwritten."""
-    z -= z.max(axis=1, keepdims=True)
-    np.exp(z, out=z)
-    z /= z.sum(axis=1, keepdims=True)
-    return z
+def log_chances(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-chance of the chosen row in each column of scores, which are overwritten.
+
+    Scores have a column per target, so that steps over all classes run along the memory.
+    """
+    z -= z.max(axis=0)
+    own = z[chosen, np.arange(len(chosen))]
+    return own - np.log(np.exp(z, out=z).sum(axis=0))
 
 
-def log_chances(z: np.ndarray, chosen: np.ndarray) -> float:
-    """Summed log-chance of the chosen column of each row of scores, which are overwritten."""
-    z -= z.max(axis=1, keepdims=True)
-    own = z[np.arange(len(z)), chosen]
-    return (own - np.log(np.exp(z, out=z).sum(axis=1))).sum(dtype=np.float64)
+def errors(z: np.ndarray, chosen: np.ndarray, examples: int) -> np.ndarray:
+    """Chance of every row minus 1 for the chosen one, as a share of ``examples``; the scores are overwritten."""
+    z -= z.max(axis=0)
+    np.exp(z, out=z)
+    z *= 1 / (examples * z.sum(axis=0))
+    z[chosen, np.arange(len(chosen))] -= np.float32(1 / examples)
+    return z
 
 
 class WindowNetwork:
-    """``embed`` has a table per neighbour position; the cell after the last one stands for the edge of the text."""
+    """``embed`` has a table per neighbour position; the cell after the last one stands for the edge of the text.
+
+    ``outer`` leads to the classes and ``inner`` to the cells of a group. Their last rows are the biases:
+    one row for all classes, and one for each group.
+    """
 
     def __init__(self, layout: Layout, weights: np.ndarray | None = None):
         self.layout = layout
-        shapes = [(2 * REACH * (layout.cells + 1), HIDDEN), (HIDDEN, layout.common + layout.groups),
-                  (layout.common + layout.groups,), (HIDDEN, layout.inner), (layout.groups, layout.inner)]
+        shapes = [(2 * REACH * (layout.cells + 1), HIDDEN), (HIDDEN + 1, layout.common + layout.groups),
+                  (HIDDEN + layout.groups, layout.inner)]
         ends = np.cumsum([0, *[int(np.prod(s)) for s in shapes]])
         if weights is None:
             weights = np.random.default_rng(3).normal(0, 0.1, ends[-1])
         self.weights = [weights[a:b].reshape(s).astype(np.float32) for a, b, s in zip(ends, ends[1:], shapes)]
-        self.embed, self.outer, self.outer_bias, self.inner, self.inner_bias = self.weights
+        self.embed, self.outer, self.inner = self.weights
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
@@ -212,19 +221,22 @@ class WindowNetwork:
             total += self.embed.take(rows[:, k], axis=0)
         return np.tanh(total, out=total)
 
-    def predict(self, hidden: np.ndarray, target: np.ndarray) -> tuple:
-        """Scores of all classes, the target's class, which targets are grouped, and scores, group and cell of those."""
+    def inputs(self, hidden: np.ndarray, target: np.ndarray) -> tuple:
+        """Inputs of ``outer`` and the target's class, which targets are grouped, and inputs of ``inner`` and the cell of those."""
         grouped = np.flatnonzero(target >= self.layout.common)
         group, cell = np.divmod(target[grouped] - self.layout.common, self.layout.inner)
         known = target.copy()
         known[grouped] = self.layout.common + group
-        return (hidden @ self.outer + self.outer_bias, known, grouped,
-                hidden[grouped] @ self.inner + self.inner_bias[group], group, cell)
+        member = (group[:, None] == np.arange(self.layout.groups)).astype(np.float32)
+        return (np.concatenate([hidden, np.ones((len(hidden), 1), np.float32)], axis=1), known, grouped,
+                np.concatenate([hidden.take(grouped, axis=0), member], axis=1), cell)
 
-    def log_chance(self, context: np.ndarray, target: np.ndarray) -> float:
-        """Summed log-probability of the target cells."""
-        outer, known, _, inner, _, cell = self.predict(self.hidden(self.rows(context)), target)
-        return log_chances(outer, known) + log_chances(inner, cell)
+    def log_chance(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log-probability of each target cell."""
+        seen, known, grouped, seen_inside, cell = self.inputs(self.hidden(self.rows(context)), target)
+        chance = log_chances(self.outer.T @ seen.T, known)
+        chance[grouped] += log_chances(self.inner.T @ seen_inside.T, cell)
+        return chance
 
     def learn(self, examples: np.ndarray, memory: list[np.ndarray], rate: float = 0.1, batch: int = 1024) -> None:
         """One pass of Adagrad over rows of (neighbours, target); ``memory`` holds the squared gradients."""
@@ -232,28 +244,39 @@ class WindowNetwork:
             part = examples[start:start + batch]
             rows = self.rows(part[:, :-1])
             hidden = self.hidden(rows)
-            outer, known, grouped, inner, group, cell = self.predict(hidden, part[:, -1])
-            outer, inner = softmax(outer), softmax(inner)
-            outer[np.arange(len(part)), known] -= 1
-            inner[np.arange(len(cell)), cell] -= 1
-            outer /= len(part)
-            inner /= len(part)
-            back = outer @ self.outer.T
-            back[grouped] += inner @ self.inner.T
+            seen, known, grouped, seen_inside, cell = self.inputs(hidden, part[:, -1])
+            outer = errors(self.outer.T @ seen.T, known, len(part))
+            inner = errors(self.inner.T @ seen_inside.T, cell, len(part))
+            back = outer.T @ self.outer[:HIDDEN].T
+            back[grouped] += inner.T @ self.inner[:HIDDEN].T
             back *= 1 - hidden * hidden
-            members = (group == np.arange(self.layout.groups)[:, None]).astype(np.float32)
-            grads = [hidden.T @ outer, outer.sum(0), hidden[grouped].T @ inner, members @ inner]
+            grads = [(outer @ seen).T, (inner @ seen_inside).T]
             # Only the embeddings of this batch's neighbours change.
             order = np.argsort(rows, axis=None)
             sorted_rows = rows.ravel()[order]
-            starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
-            touched, grad = sorted_rows[starts], np.add.reduceat(back[order // (2 * REACH)], starts)
-            seen = memory[0][touched] + grad * grad
-            memory[0][touched] = seen
-            self.embed[touched] -= rate * grad / np.sqrt(seen + 1e-8)
-            for weights, grad, seen in zip(self.weights[1:], grads, memory[1:]):
-                seen += grad * grad
-                weights -= rate * grad / np.sqrt(seen + 1e-8)
+            starts = np.flatnonzero(np.concatenate([[True], sorted_rows[1:] != sorted_rows[:-1]]))
+            touched, by_row = sorted_rows[starts], back.take(order // (2 * REACH), axis=0)
+            # As complex numbers, two columns are added at a time.
+            grad = np.add.reduceat(by_row.view(np.complex64), starts).view(np.float32)
+            squares = memory[0].take(touched, axis=0) + grad * grad
+            memory[0][touched] = squares
+            self.embed[touched] = self.embed.take(touched, axis=0) - rate * grad / np.sqrt(squares + 1e-8)
+            for weights, grad, squares in zip(self.weights[1:], grads, memory[1:]):
+                squares += grad * grad
+                weights -= rate * grad / np.sqrt(squares + 1e-8)
+
+    def log_likelihoods(self, documents: list[np.ndarray]) -> np.ndarray:
+        """Summed log-probability of the cells of each document."""
+        # Edges between the documents keep them apart, so that short ones share the steps.
+        edge = np.full(REACH, self.layout.cells, "<u2")
+        joined = np.concatenate([edge, *[part for own in documents for part in (own, edge)]])
+        words, owners = np.flatnonzero(joined != self.layout.cells), np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+        totals = np.zeros(len(documents))
+        for start in range(0, len(words), STEP):
+            rows = neighbours(joined, words[start:start + STEP], self.layout.cells)
+            own = owners[start:start + STEP]
+            totals[own[0]:own[-1] + 1] += np.bincount(own - own[0], self.log_chance(rows[:, :-1], rows[:, -1]))
+        return totals
 
 
 def neighbours(cells: np.ndarray, positions: np.ndarray, edge: int) -> np.ndarray:
@@ -327,11 +350,7 @@ def score(tokens: DataFrame, network: WindowNetwork) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list:
         documents = [np.frombuffer(c, "<u2") for c in batch.column(batch.schema.get_field_index("cells")).to_pylist()]
         lengths = np.array([len(d) for d in documents], np.int64)
-        totals = batch.column(batch.schema.get_field_index("share")).to_numpy().copy()
-        for i, own in enumerate(documents):
-            for start in range(0, len(own), STEP):
-                rows = neighbours(own, np.arange(start, min(start + STEP, len(own))), network.layout.cells)
-                totals[i] += network.log_chance(rows[:, :-1], rows[:, -1])
+        totals = batch.column(batch.schema.get_field_index("share")).to_numpy() + network.log_likelihoods(documents)
         mean = pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
         return [pa.array(totals), mean, pa.array(lengths)]
 

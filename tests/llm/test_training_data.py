@@ -178,6 +178,19 @@ def test_network_chances_add_up_to_one_and_grow_with_the_vocabulary():
     assert pseudo_likelihood.Layout.for_vocabulary(10**9).cells > 4 * layout.cells
 
 
+def test_documents_scored_together_do_not_see_each_other(monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "STEP", 7)  # steps end within documents
+    layout = pseudo_likelihood.Layout.for_vocabulary(100)
+    network = pseudo_likelihood.WindowNetwork(layout)
+    documents = [np.arange(n).astype("<u2") for n in (0, 1, 2, 30, 0, 3)]
+    expected = []
+    for own in documents:
+        around = pseudo_likelihood.neighbours(own, np.arange(len(own)), layout.cells)
+        expected.append(sum(network.log_chance(row[None, :-1], row[-1:])[0] for row in around))
+    assert network.log_likelihoods(documents) == pytest.approx(expected, rel=1e-5)
+    assert network.log_likelihoods([documents[0]]) == [0]
+
+
 # Preference pairs --------------------------------------------------------------------------------------------
 
 def test_pairs_share_the_prompt_and_mask_all_but_the_assistant(spark):
